@@ -303,3 +303,42 @@ def export_dashboard_json(spark: SparkSession, source_dir: str) -> DataFrame:
     full_build(spark, source_dir, store, version)
     doc = store.read(SNAPSHOT_TABLE, version).withColumnRenamed("value", "document")
     return doc.select(F.get_json_object("document", "$.latest_month").alias("latest_month"), "document")
+
+
+# ---------------------------------------------------------------- validated loading
+
+
+def _load_job(spark: SparkSession, source_dir: str, table: str, loader) -> DataFrame:
+    """Accepted rows of one source; its quarantine is stored (one version per input) alongside."""
+    path = _source_paths(source_dir)[table]
+    store = warehouse_store(spark, "loads")
+    version = input_fingerprint(spark, [path])
+    result = loader(read_raw(spark, path, table))
+    name = QUARANTINE_TABLES[table]
+    if store.lookup(name, version) is None:
+        store.write(name, version, result.quarantine)
+    if table == "raw_monthly_lifecycle_metrics" and store.lookup("repeated_account_months", version) is None:
+        from recurwise.sources.loaders import repeated_account_months
+
+        store.write("repeated_account_months", version, repeated_account_months(result.accepted))
+    return result.accepted
+
+
+def load_raw_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts with their declared schema; rows without an account id are quarantined."""
+    return _load_job(spark, source_dir, "raw_accounts", load_accounts)
+
+
+def load_raw_monthly_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Panel rows with a valid month and an account id; the rest are quarantined, repeats counted."""
+    return _load_job(spark, source_dir, "raw_monthly_lifecycle_metrics", load_monthly_metrics)
+
+
+def load_raw_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices that can be placed in an account-month; the rest are quarantined."""
+    return _load_job(spark, source_dir, "raw_invoices", load_invoices)
+
+
+def load_raw_marketing_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend lines with a valid month; the rest are quarantined."""
+    return _load_job(spark, source_dir, "raw_marketing_spend", load_marketing_spend)
