@@ -49,7 +49,7 @@ def round_ratio_decimal(
     two = F.lit(2).cast("decimal(1,0)")
     q = _floor_div((two * a + b).cast(_INT), (two * b).cast(_INT))
     negative = (num < 0) != (den < 0)
-    signed = F.when(negative, -q).otherwise(q)
+    signed = q * F.when(negative, F.lit(-1)).otherwise(F.lit(1)).cast("decimal(1,0)")
     if places > 0:
         value = (signed * F.lit(f"{10 ** -places:.{places}f}").cast(f"decimal({places},{places})")).cast(
             f"decimal(38,{places})"
@@ -75,3 +75,29 @@ def round_ratio(
 def round_decimal(col: Column, places: int) -> Column:
     """Round an exact decimal half away from zero, then hand it out as double."""
     return F.round(col, places).cast("double")
+
+
+# Exact for 2*|n|*10^k + |d| below 2^53: every operand and the integral quotient
+# are exact doubles, and `%` on longs is exact.
+_FAST_LIMIT = 10**11
+
+
+def round_count_ratio(num: Column, den: Column, places: int) -> Column:
+    """Exact half-away-from-zero ratio of two integral (bigint) columns, as ``decimal(38, places)``.
+
+    A per-row hot path (seat utilization): long arithmetic when both values
+    are below 10^11 in magnitude, the exact decimal path otherwise.
+    """
+    n, d = F.abs(num).cast("bigint"), F.abs(den).cast("bigint")
+    x = F.lit(2) * n * F.lit(10**places) + d
+    y = F.lit(2) * d
+    q = ((x - x % y) / y).cast("bigint")
+    sign = F.when((num < 0) != (den < 0), F.lit(-1)).otherwise(F.lit(1))
+    fast = (q * sign).cast(f"decimal(38,{places})") / F.lit(10**places)
+    fast = fast.cast(f"decimal(38,{places})")
+    small = (n < _FAST_LIMIT) & (d < _FAST_LIMIT)
+    return (
+        F.when(num.isNull() | den.isNull() | (den == 0), F.lit(None).cast(f"decimal(38,{places})"))
+        .when(small, fast)
+        .otherwise(round_ratio_decimal(num, den, places))
+    )

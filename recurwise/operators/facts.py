@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurwise.functions.months import date_month_index, is_valid_month, month_of
-from recurwise.functions.rounding import round_ratio_decimal
+from recurwise.functions.rounding import round_count_ratio
 
 # Published column order and types of the account-month fact.
 HEALTH_COLUMNS: list[tuple[str, str]] = [
@@ -128,7 +128,7 @@ def build_health(
         "active_seats",
         F.when(
             F.col("seats_purchased") != 0,
-            round_ratio_decimal(F.col("active_seats"), F.col("seats_purchased"), 4),
+            round_count_ratio(F.col("active_seats"), F.col("seats_purchased"), 4),
         ).alias("utilization_pct"),
         "feature_adoption_pct",
         "support_tickets",

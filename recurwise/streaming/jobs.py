@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from recurwise.config import DEFAULT, Thresholds
 from recurwise.functions.months import is_valid_month, month_of
-from recurwise.functions.rounding import round_ratio, round_ratio_decimal
+from recurwise.functions.rounding import round_count_ratio, round_ratio
 from recurwise.operators import marts
 from recurwise.sources.schemas import MONTHLY_METRICS
 from recurwise.sources.store import TableStore
@@ -195,7 +195,7 @@ def start_renewal_buckets(
         "utilization_pct",
         F.when(
             F.col("seats_purchased") != 0,
-            round_ratio_decimal(F.col("active_seats"), F.col("seats_purchased"), 4),
+            round_count_ratio(F.col("active_seats"), F.col("seats_purchased"), 4),
         ),
     )
     signals = marts.renewal_signals_exact(rows, cfg)
@@ -360,7 +360,7 @@ def read_account_history(store: TableStore) -> DataFrame:
         "utilization_pct",
         F.when(
             F.col("seats_purchased") != 0,
-            round_ratio_decimal(F.col("active_seats"), F.col("seats_purchased"), 4),
+            round_count_ratio(F.col("active_seats"), F.col("seats_purchased"), 4),
         ),
     )
 
