@@ -7,7 +7,7 @@ last in either direction" for the watchlists.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,13 @@ def desc_nulls_smallest(name: str) -> Column:
 
 def sort_nulls_last(name: str, ascending: bool) -> Column:
     return F.col(name).asc_nulls_last() if ascending else F.col(name).desc_nulls_last()
+
+
+def spread_sort(df: DataFrame, *order: Column) -> DataFrame:
+    """Global sort whose identical keys still spread over range partitions.
+
+    Rows that tie on every key (repeated copies) get a last, unique key, so
+    a large group of copies is split across sort tasks instead of landing in
+    one; the order of true ties is immaterial.
+    """
+    return df.withColumn("_spread", F.monotonically_increasing_id()).orderBy(*order, F.col("_spread")).drop("_spread")

@@ -84,7 +84,7 @@ def valid_panel(metrics: DataFrame) -> DataFrame:
 def build_health(
     accounts: DataFrame,
     metrics: DataFrame,
-    invoices: DataFrame,
+    invoices: DataFrame | None,
     with_invoices: bool = True,
 ) -> DataFrame:
     """The exact-typed account-month fact.
@@ -93,13 +93,17 @@ def build_health(
     rows stay).  Account attributes come from an inner join; utilization is
     active / purchased seats to 4 places (null for 0 or missing seats);
     ``prior_*`` is the account's previous row in month order, gaps skipped.
-
-    Plan shape: panel and accounts are shuffled once on ``account_id``; the
-    lag window reuses that partitioning, so it adds no exchange.  The monthly
-    invoice aggregate is joined afterwards on (account, month); its own
-    aggregation exchange already has that partitioning.  Each account has at
-    most one row per month (plus rare exact copies), so no window partition
-    grows with the data.
+    Of repeated copies of an account-month the first takes the previous
+    month's values and later copies the copy's own.
+
+    Plan shape, chosen so that no task ever holds a hot group: the panel is
+    first reduced to distinct account-months (a partial aggregation, so even
+    a group of copies holding a large share of all rows collapses map-side
+    to one row per task), the lag window runs over those distinct rows (an
+    account has one per month), and the result is joined back to the panel
+    rows on (account, month), where adaptive execution splits any skewed
+    partition.  Accounts and monthly invoice measures are joined on the
+    narrow distinct side, sharing its exchanges.
     """
     acc = accounts.select(
         "account_id",
@@ -110,10 +114,36 @@ def build_health(
         "signup_date",
         "initial_arr_usd",
     ).filter(F.col("account_id").isNotNull())
-    panel = valid_panel(metrics).filter(F.col("account_id").isNotNull())
-    joined = panel.join(acc, "account_id", "inner")
+    panel = (
+        valid_panel(metrics)
+        .filter(F.col("account_id").isNotNull())
+        .withColumn("_rid", F.monotonically_increasing_id())
+    )
+    months = panel.groupBy("account_id", "metric_month").agg(
+        F.max("arr_usd").alias("_arr"),
+        F.max("active_seats").alias("_seats"),
+        F.min("_rid").alias("_first_rid"),
+    )
     w = Window.partitionBy("account_id").orderBy("metric_month")
-    fact = joined.select(
+    lagged = months.join(acc, "account_id", "inner").select(
+        "account_id",
+        "metric_month",
+        "account_name",
+        "region",
+        "segment",
+        "acquisition_channel",
+        "signup_date",
+        "initial_arr_usd",
+        "_first_rid",
+        F.lag("_arr").over(w).alias("_prev_arr"),
+        F.lag("_seats").over(w).alias("_prev_seats"),
+    )
+    if with_invoices:
+        inv = invoice_monthly_exact(invoices).withColumnRenamed("invoice_month", "metric_month")
+        lagged = lagged.join(inv, ["account_id", "metric_month"], "left")
+    first = F.col("_rid") == F.col("_first_rid")
+    rows = panel.join(lagged, ["account_id", "metric_month"], "inner")
+    cols = [
         "metric_month",
         "account_id",
         "account_name",
@@ -134,22 +164,19 @@ def build_health(
         "support_tickets",
         "csat_score",
         "renewal_due_in_days",
-        F.lag("arr_usd").over(w).alias("prior_arr_usd"),
-        F.lag("active_seats").over(w).alias("prior_active_seats"),
-    )
-    if not with_invoices:
-        return fact
-    inv = invoice_monthly_exact(invoices).withColumnRenamed("invoice_month", "metric_month")
-    out = fact.join(inv, ["account_id", "metric_month"], "left")
-    zero_dec = F.lit(0).cast("decimal(28,2)")
-    return out.select(
-        *[c for c in fact.columns if c not in ("prior_arr_usd", "prior_active_seats")],
-        F.coalesce(F.col("invoiced_amount_usd"), zero_dec).alias("invoiced_amount_usd"),
-        F.coalesce(_mean("discount_sum", "discount_n"), F.lit(0.0)).alias("avg_discount_pct"),
-        F.coalesce(_mean("days_sum", "days_n"), F.lit(0.0)).alias("avg_days_to_pay"),
-        "prior_arr_usd",
-        "prior_active_seats",
-    )
+    ]
+    if with_invoices:
+        zero_dec = F.lit(0).cast("decimal(28,2)")
+        cols += [
+            F.coalesce(F.col("invoiced_amount_usd"), zero_dec).alias("invoiced_amount_usd"),
+            F.coalesce(_mean("discount_sum", "discount_n"), F.lit(0.0)).alias("avg_discount_pct"),
+            F.coalesce(_mean("days_sum", "days_n"), F.lit(0.0)).alias("avg_days_to_pay"),
+        ]
+    cols += [
+        F.when(first, F.col("_prev_arr")).otherwise(F.col("arr_usd")).alias("prior_arr_usd"),
+        F.when(first, F.col("_prev_seats")).otherwise(F.col("active_seats")).alias("prior_active_seats"),
+    ]
+    return rows.select(*cols)
 
 
 def present_health(health: DataFrame) -> DataFrame:

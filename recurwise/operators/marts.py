@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from recurwise.config import DEFAULT, Thresholds
 from recurwise.functions.months import date_month_index, is_valid_month, month_index, month_of
+from recurwise.functions.ordering import spread_sort
 from recurwise.functions.rounding import round_decimal, round_ratio
 
 # ---------------------------------------------------------------- cohorts
@@ -439,6 +440,9 @@ def at_risk_accounts(health: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
     per task), so nothing is collected to the driver.
     """
     latest = health.agg(F.max("metric_month")).scalar()
-    return at_risk_rows(health, latest, cfg).orderBy(
-        F.col("risk_score").desc_nulls_last(), F.col("arr_usd").desc_nulls_last()
+    return spread_sort(
+        at_risk_rows(health, latest, cfg),
+        F.col("risk_score").desc_nulls_last(),
+        F.col("arr_usd").desc_nulls_last(),
+        F.col("account_id").asc_nulls_last(),
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recurwise.config import DEFAULT, Thresholds
+from recurwise.functions.ordering import spread_sort
 from recurwise.operators import facts
 from recurwise.plans.warehouse import MART_EXPORTS, STORED_TABLES, Warehouse
 from recurwise.sources import exports
@@ -153,7 +154,9 @@ def build_from_sources(
         df = marts[t]
         order = _mart_order[t]
         if order is None:
-            df = df.orderBy(F.col("risk_score").desc_nulls_last(), F.col("arr_usd").desc_nulls_last(), F.col("account_id"))
+            df = spread_sort(
+                df, F.col("risk_score").desc_nulls_last(), F.col("arr_usd").desc_nulls_last(), F.col("account_id")
+            )
         else:
             df = df.orderBy(*order)
         n = store.lookup(t, version).row_count

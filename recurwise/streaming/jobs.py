@@ -269,6 +269,7 @@ HISTORY_ROW = T.StructType(
         *[T.StructField(n, t) for n, t in _HISTORY_FIELDS],
         T.StructField("prior_arr_usd", T.DecimalType(18, 2)),
         T.StructField("prior_active_seats", T.LongType()),
+        T.StructField("copies", T.LongType()),
     ]
 )
 _STATE = T.StructType([T.StructField("rows", T.StringType())])
@@ -289,43 +290,57 @@ def _to_json(v):
 def _account_history(key, batches, state):
     """Merge an account's new panel rows into its history; emit rows whose previous-row values changed.
 
-    The history is ordered by month, repeated copies of a month by arrival.
-    A late row changes the previous-row values of the rows after it; those
-    rows are emitted again under the same (month, copy) key, replacing their
-    earlier version when the log is folded.
+    Identical copies of an account-month within a micro-batch are counted
+    into one entry, so the history holds one entry per distinct row, however
+    many copies are delivered.  Entries are ordered by month, then
+    arrival.  An entry's first copy takes the previous entry's values; its
+    other copies take their own.  Each entry is logged as up to two rows
+    keyed (month, copy_no): the first copy, and the rest with their count.
+    A late row changes the previous-row values of the entries after it; those
+    are logged again under the same keys, replacing the earlier version when
+    the log is folded.
     """
     (account_id,) = key
     hist = json.loads(state.get[0]) if state.exists else []
     seq = max((r["_seq"] for r in hist), default=-1) + 1
-    for pdf in batches:
+    arrived: dict[str, dict] = {}
+    for pdf in batches:  # Arrow-sized chunks; identical copies are counted, never held
         for rec in pdf.to_dict("records"):
             row = {n: _to_json(rec.get(n)) for n, _ in _HISTORY_FIELDS}
             row["metric_month"] = rec["metric_month"]
+            sig = json.dumps(row, sort_keys=True)
+            if sig in arrived:
+                arrived[sig]["_n"] += 1
+                continue
+            row["_n"] = 1
             row["_seq"] = seq
             row["_emitted"] = None
             seq += 1
+            arrived[sig] = row
             hist.append(row)
     hist.sort(key=lambda r: (r["metric_month"], r["_seq"]))
     out = []
     prev = None
-    copies: dict[str, int] = {}
+    entries: dict[str, int] = {}
     for r in hist:
         prior = (prev["arr_usd"], prev["active_seats"]) if prev else (None, None)
-        copy_no = copies.get(r["metric_month"], 0)
-        copies[r["metric_month"]] = copy_no + 1
-        sig = [prior[0], prior[1], copy_no]
+        i = entries.get(r["metric_month"], 0)
+        entries[r["metric_month"]] = i + 1
+        sig = [prior[0], prior[1], i]
         if r["_emitted"] != sig:
             r["_emitted"] = sig
-            out.append(
-                {
-                    "account_id": account_id,
-                    "metric_month": r["metric_month"],
-                    "copy_no": copy_no,
-                    **{n: r[n] for n, _ in _HISTORY_FIELDS},
-                    "prior_arr_usd": prior[0],
-                    "prior_active_seats": prior[1],
-                }
-            )
+            base = {"account_id": account_id, "metric_month": r["metric_month"], **{n: r[n] for n, _ in _HISTORY_FIELDS}}
+            out.append({**base, "copy_no": 2 * i, "prior_arr_usd": prior[0], "prior_active_seats": prior[1], "copies": 1})
+            if r["_n"] > 1:
+                out.append(
+                    {
+                        **base,
+                        "copy_no": 2 * i + 1,
+                        "prior_arr_usd": r["arr_usd"],
+                        "prior_active_seats": r["active_seats"],
+                        "copies": r["_n"] - 1,
+                    }
+                )
         prev = r
     state.update((json.dumps(hist),))
     if out:
@@ -354,9 +369,9 @@ def start_account_history(
 
 
 def read_account_history(store: TableStore) -> DataFrame:
-    """Current history rows: the account-month fact without invoice measures, exact types."""
+    """Current history rows (one per first copy, one per group of further copies, with ``copies``)."""
     cur = latest_per_key(store, "account_history_changes", HISTORY_ROW, HISTORY_KEYS)
-    return cur.withColumn(
+    return cur.filter(F.col("copies") > 0).withColumn(
         "utilization_pct",
         F.when(
             F.col("seats_purchased") != 0,
@@ -366,8 +381,40 @@ def read_account_history(store: TableStore) -> DataFrame:
 
 
 def read_revenue_bridge(store: TableStore) -> DataFrame:
-    return marts.revenue_bridge(read_account_history(store))
+    """The bridge from the folded history, each row weighted by its number of copies."""
+    hist = read_account_history(store)
+    m = hist.select(
+        "metric_month",
+        "copies",
+        *[c.alias(n) for n, c in _movement_columns()],
+    )
+    w = F.col("copies").cast("decimal(20,0)")
+    agg = m.groupBy("metric_month").agg(*[F.sum(F.col(n) * w).alias(n) for n in marts.MOVEMENTS + ["arr_usd"]])
+    return agg.select(
+        "metric_month",
+        *[F.round(F.col(n), 2).cast("double").alias(n) for n in marts.MOVEMENTS],
+        F.round(F.col("arr_usd"), 2).cast("double").alias("ending_arr_usd"),
+    ).orderBy("metric_month")
+
+
+def _movement_columns():
+    p = F.coalesce(F.col("prior_arr_usd"), F.lit(0).cast("decimal(18,2)"))
+    a = F.col("arr_usd")
+    zero = F.lit(0).cast("decimal(18,2)")
+    return [
+        ("new_arr_usd", F.when((p == 0) & (a > 0), a).otherwise(zero)),
+        ("expansion_arr_usd", F.when((a > p) & (p > 0), a - p).otherwise(zero)),
+        ("contraction_arr_usd", F.when((p > a) & (a > 0), p - a).otherwise(zero)),
+        ("churn_arr_usd", F.when((p > 0) & (a == 0), p).otherwise(zero)),
+        ("arr_usd", a),
+    ]
 
 
 def read_at_risk_accounts(store: TableStore, cfg: Thresholds = DEFAULT) -> DataFrame:
-    return marts.at_risk_accounts(read_account_history(store), cfg)
+    """The latest-month risk list; counted copies are expanded back into rows (only in that month)."""
+    hist = read_account_history(store)
+    latest = hist.agg(F.max("metric_month")).scalar()
+    rows = hist.filter(F.col("metric_month") == latest).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))
+    )
+    return marts.at_risk_accounts(rows, cfg)
