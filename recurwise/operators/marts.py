@@ -437,7 +437,7 @@ def at_risk_accounts(health: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
     """Every active account of the latest fact month with its risk score, riskiest first.
 
     The latest month is a scalar subquery (a global max, partially aggregated
-    per task), so nothing is collected to the driver.
+    per task), so nothing is collected to the Spark driver.
     """
     latest = health.agg(F.max("metric_month")).scalar()
     return spread_sort(

@@ -7,7 +7,7 @@ afterwards.  Writers never delete or overwrite: a job stopped mid-write
 leaves an attempt folder that no commit names, so readers never see partial
 output, and a rerun simply writes a new attempt.  Readers resolve a table to
 its latest committed attempt.  The commit log is a handful of rows per build;
-it is the only thing read on the driver.
+it is the only thing read on the Spark driver.
 """
 
 from __future__ import annotations
