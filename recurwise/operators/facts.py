@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurwise.functions.months import date_month_index, is_valid_month, month_of
@@ -179,6 +179,24 @@ def build_health(
     return rows.select(*cols)
 
 
+def latest_fact_month(accounts: DataFrame, metrics: DataFrame) -> Column:
+    """The largest month among fact rows, as a scalar subquery, without building the fact.
+
+    Fact rows are the valid panel rows of known accounts, so this reads two
+    panel columns, keeps each account's largest valid month (map-side
+    combine: one row per account and task), keeps known accounts and takes
+    the global maximum.
+    """
+    per_account = (
+        valid_panel(metrics)
+        .filter(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(F.max("metric_month").alias("metric_month"))
+    )
+    known = accounts.select("account_id").filter(F.col("account_id").isNotNull())
+    return per_account.join(known, "account_id", "left_semi").agg(F.max("metric_month")).scalar()
+
+
 def present_health(health: DataFrame) -> DataFrame:
     """The fact in its published column order and types."""
     return health.select(*[F.col(c).cast(t).alias(c) for c, t in HEALTH_COLUMNS])

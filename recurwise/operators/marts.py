@@ -433,13 +433,16 @@ def at_risk_rows(health: DataFrame, latest_month: Column, cfg: Thresholds = DEFA
     )
 
 
-def at_risk_accounts(health: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
+def at_risk_accounts(health: DataFrame, cfg: Thresholds = DEFAULT, latest: Column | None = None) -> DataFrame:
     """Every active account of the latest fact month with its risk score, riskiest first.
 
     The latest month is a scalar subquery (a global max, partially aggregated
-    per task), so nothing is collected to the Spark driver.
+    per task), so nothing is collected to the Spark driver.  Callers that
+    build the fact on the fly pass ``facts.latest_fact_month`` instead, which
+    answers from two panel columns rather than a second pass over the fact.
     """
-    latest = health.agg(F.max("metric_month")).scalar()
+    if latest is None:
+        latest = health.agg(F.max("metric_month")).scalar()
     return spread_sort(
         at_risk_rows(health, latest, cfg),
         F.col("risk_score").desc_nulls_last(),

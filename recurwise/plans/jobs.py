@@ -19,6 +19,27 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse.from_dir(spark, source_dir)
 
 
+def _marts(spark: SparkSession, source_dir: str, *names: str) -> Warehouse:
+    """A warehouse whose named marts are computed once and read back from the checkpoint folder.
+
+    Used by queries that read a mart more than once (scalar subqueries for
+    the latest month, fallbacks, several sections), so the fact is derived
+    once per query instead of once per read.
+    """
+    return _wh(spark, source_dir).materialize(*names)
+
+
+_ALL_REPORT_MARTS = (
+    "region_scorecard",
+    "segment_performance",
+    "cohort_retention",
+    "channel_efficiency",
+    "at_risk_accounts",
+    "renewal_buckets",
+    "revenue_bridge",
+)
+
+
 # ---------------------------------------------------------------- account-month layer
 
 
@@ -105,7 +126,7 @@ def check_negative_movements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_segment_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_segment_coverage(_wh(spark, source_dir).segment_performance)
+    return checks.check_segment_coverage(_marts(spark, source_dir, "segment_performance").segment_performance)
 
 
 def check_intervention_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,11 +134,15 @@ def check_intervention_counts(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def quality_check_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).quality_check_summary
+    return _marts(
+        spark, source_dir, "cohort_retention", "revenue_bridge", "segment_performance", "renewal_buckets"
+    ).quality_check_summary
 
 
 def revenue_bridge_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).revenue_bridge_reconciliation
+    return _marts(
+        spark, source_dir, "revenue_bridge", "region_scorecard", "segment_performance", "renewal_buckets"
+    ).revenue_bridge_reconciliation
 
 
 def duplicate_account_months(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,7 +162,7 @@ def best_cohorts(spark: SparkSession, source_dir: str, offset: int = 6) -> DataF
 
 
 def region_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return questions.region_exposure(_wh(spark, source_dir).region_scorecard)
+    return questions.region_exposure(_marts(spark, source_dir, "region_scorecard").region_scorecard)
 
 
 def efficient_channels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,39 +174,39 @@ def accounts_to_review(spark: SparkSession, source_dir: str, n: int = 25) -> Dat
 
 
 def segment_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return questions.segment_exposure(_wh(spark, source_dir).segment_performance)
+    return questions.segment_exposure(_marts(spark, source_dir, "segment_performance").segment_performance)
 
 
 def renewal_interventions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return questions.renewal_interventions(_wh(spark, source_dir).renewal_buckets)
+    return questions.renewal_interventions(_marts(spark, source_dir, "renewal_buckets").renewal_buckets)
 
 
 # ---------------------------------------------------------------- reports
 
 
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).executive_kpis
+    return _marts(spark, source_dir, "revenue_bridge", "region_scorecard", "segment_performance").executive_kpis
 
 
 def region_watchlist(spark: SparkSession, source_dir: str, n: int = 6) -> DataFrame:
-    return reports.region_watchlist(_wh(spark, source_dir).region_scorecard, n)
+    return reports.region_watchlist(_marts(spark, source_dir, "region_scorecard").region_scorecard, n)
 
 
 def segment_watchlist(spark: SparkSession, source_dir: str, n: int = 6) -> DataFrame:
-    wh = _wh(spark, source_dir)
+    wh = _marts(spark, source_dir, "segment_performance", "region_scorecard")
     return reports.segment_watchlist(wh.segment_performance, wh.region_scorecard, n)
 
 
 def cohort_focus(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
-    return reports.cohort_focus(_wh(spark, source_dir).cohort_retention, n)
+    return reports.cohort_focus(_marts(spark, source_dir, "cohort_retention").cohort_retention, n)
 
 
 def channel_focus(spark: SparkSession, source_dir: str, n: int = 8) -> DataFrame:
-    return reports.channel_focus(_wh(spark, source_dir).channel_efficiency, n)
+    return reports.channel_focus(_marts(spark, source_dir, "channel_efficiency").channel_efficiency, n)
 
 
 def renewal_focus(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
-    wh = _wh(spark, source_dir)
+    wh = _marts(spark, source_dir, "renewal_buckets", "region_scorecard")
     return reports.renewal_focus(wh.renewal_buckets, wh.region_scorecard, n)
 
 
@@ -190,15 +215,15 @@ def risk_queue(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
 
 
 def best_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.best_channel(_wh(spark, source_dir).channel_efficiency)
+    return reports.best_channel(_marts(spark, source_dir, "channel_efficiency").channel_efficiency)
 
 
 def headline_findings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).headline_findings
+    return _marts(spark, source_dir, *_ALL_REPORT_MARTS).headline_findings
 
 
 def dashboard_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dashboard_snapshot
+    return _marts(spark, source_dir, *_ALL_REPORT_MARTS).dashboard_snapshot
 
 
 # ---------------------------------------------------------------- approximate counts

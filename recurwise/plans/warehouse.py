@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recurwise.config import DEFAULT, Thresholds
 from recurwise.operators import approx, checks, facts, marts, questions, reports
 from recurwise.sources.loaders import Sources, read_sources
+from recurwise.sources.store import shared_dir
 
 # Stored table name -> Warehouse attribute holding its rows.
 STORED_TABLES: dict[str, str] = {
@@ -129,7 +130,10 @@ class Warehouse:
 
     @cached_property
     def at_risk_accounts(self) -> DataFrame:
-        return marts.at_risk_accounts(self.health, self.cfg)
+        latest = None
+        if self.fact is None:
+            latest = facts.latest_fact_month(self.sources.accounts, self.sources.metrics)
+        return marts.at_risk_accounts(self.health, self.cfg, latest)
 
     # -- checks ---------------------------------------------------------------
     @cached_property
@@ -173,6 +177,28 @@ class Warehouse:
             self.revenue_bridge,
         )
 
+    def materialize(self, *names: str) -> "Warehouse":
+        """Compute the named marts once, from one pass over the fact, and cut their lineage.
+
+        Report queries read their marts several times (scalar subqueries for
+        the latest month, totals, fallbacks).  The fact is persisted while the
+        marts are built, each mart is checkpointed into the shared checkpoint
+        folder (reliable, survives executor loss) and the fact is released;
+        later reads hit the small checkpointed marts only.
+        """
+        shared_dir(self.sources.accounts.sparkSession)
+        if self.fact is None and len(names) > 1:
+            self.persist_fact()
+            owned = True
+        else:
+            owned = False
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        if owned and self.fact is not None:
+            self.fact.unpersist()
+            self.fact = None
+        return self
+
     def stored(self, table: str) -> DataFrame:
         """Rows of a stored table by its stored name (``vw_*`` / ``mart_*``)."""
         return getattr(self, STORED_TABLES[table])

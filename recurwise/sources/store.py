@@ -41,10 +41,11 @@ def shared_dir(spark: SparkSession) -> str:
     made and set for this session; on a cluster a missing setting is an error,
     since a machine-local folder would not survive the loss of an executor.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if d:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(d)
         return d.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
