@@ -81,6 +81,22 @@ def valid_panel(metrics: DataFrame) -> DataFrame:
     return metrics.filter(is_valid_month("metric_month"))
 
 
+# Repeated copies of one account-month are regenerated in chunks of this many
+# rows, each chunk in its own task, so a huge group of copies never lands in one.
+COPY_CHUNK = 100_000
+
+_PANEL_VALUES = [
+    "arr_usd",
+    "active_flag",
+    "seats_purchased",
+    "active_seats",
+    "feature_adoption_pct",
+    "support_tickets",
+    "csat_score",
+    "renewal_due_in_days",
+]
+
+
 def build_health(
     accounts: DataFrame,
     metrics: DataFrame,
@@ -96,14 +112,21 @@ def build_health(
     Of repeated copies of an account-month the first takes the previous
     month's values and later copies the copy's own.
 
-    Plan shape, chosen so that no task ever holds a hot group: the panel is
-    first reduced to distinct account-months (a partial aggregation, so even
-    a group of copies holding a large share of all rows collapses map-side
-    to one row per task), the lag window runs over those distinct rows (an
-    account has one per month), and the result is joined back to the panel
-    rows on (account, month), where adaptive execution splits any skewed
-    partition.  Accounts and monthly invoice measures are joined on the
-    narrow distinct side, sharing its exchanges.
+    Plan shape, chosen so that no task ever holds a hot group:
+
+    * copies collapse first: the panel is aggregated to one row per
+      (account, month) with its copy count, with map-side partial
+      aggregation, so even a group of copies holding a large share of all
+      rows reaches the shuffle as one row per task;
+    * the lag window runs over a narrow projection of those distinct rows
+      (an account has one per month), sharing its exchange with the
+      accounts join; invoice measures join on (account, month), sharing the
+      invoice aggregate's exchange, and the distinct rows join back without
+      another exchange;
+    * each group yields its first copy directly; further copies (rare) are
+      regenerated in chunks of ``COPY_CHUNK`` rows, one task per chunk.
+
+    Everything is deterministic: no row ids, no dependence on task order.
     """
     acc = accounts.select(
         "account_id",
@@ -114,69 +137,81 @@ def build_health(
         "signup_date",
         "initial_arr_usd",
     ).filter(F.col("account_id").isNotNull())
-    panel = (
-        valid_panel(metrics)
-        .filter(F.col("account_id").isNotNull())
-        .withColumn("_rid", F.monotonically_increasing_id())
-    )
-    months = panel.groupBy("account_id", "metric_month").agg(
-        F.max("arr_usd").alias("_arr"),
-        F.max("active_seats").alias("_seats"),
-        F.min("_rid").alias("_first_rid"),
+    panel = valid_panel(metrics).filter(F.col("account_id").isNotNull())
+    distinct = panel.groupBy("account_id", "metric_month").agg(
+        F.max(F.struct(*_PANEL_VALUES)).alias("_v"),
+        F.count(F.lit(1)).alias("_copies"),
     )
     w = Window.partitionBy("account_id").orderBy("metric_month")
-    lagged = months.join(acc, "account_id", "inner").select(
-        "account_id",
-        "metric_month",
-        "account_name",
-        "region",
-        "segment",
-        "acquisition_channel",
-        "signup_date",
-        "initial_arr_usd",
-        "_first_rid",
-        F.lag("_arr").over(w).alias("_prev_arr"),
-        F.lag("_seats").over(w).alias("_prev_seats"),
+    lagged = (
+        distinct.select("account_id", "metric_month", F.col("_v.arr_usd").alias("_a"), F.col("_v.active_seats").alias("_s"))
+        .join(acc, "account_id", "inner")
+        .select(
+            "account_id",
+            "metric_month",
+            "account_name",
+            "region",
+            "segment",
+            "acquisition_channel",
+            "signup_date",
+            "initial_arr_usd",
+            F.lag("_a").over(w).alias("_prev_arr"),
+            F.lag("_s").over(w).alias("_prev_seats"),
+        )
     )
     if with_invoices:
         inv = invoice_monthly_exact(invoices).withColumnRenamed("invoice_month", "metric_month")
         lagged = lagged.join(inv, ["account_id", "metric_month"], "left")
-    first = F.col("_rid") == F.col("_first_rid")
-    rows = panel.join(lagged, ["account_id", "metric_month"], "inner")
-    cols = [
-        "metric_month",
-        "account_id",
-        "account_name",
-        "region",
-        "segment",
-        "acquisition_channel",
-        "signup_date",
-        "initial_arr_usd",
-        "arr_usd",
-        "active_flag",
-        "seats_purchased",
-        "active_seats",
-        F.when(
-            F.col("seats_purchased") != 0,
-            round_count_ratio(F.col("active_seats"), F.col("seats_purchased"), 4),
-        ).alias("utilization_pct"),
-        "feature_adoption_pct",
-        "support_tickets",
-        "csat_score",
-        "renewal_due_in_days",
-    ]
-    if with_invoices:
-        zero_dec = F.lit(0).cast("decimal(28,2)")
-        cols += [
-            F.coalesce(F.col("invoiced_amount_usd"), zero_dec).alias("invoiced_amount_usd"),
-            F.coalesce(_mean("discount_sum", "discount_n"), F.lit(0.0)).alias("avg_discount_pct"),
-            F.coalesce(_mean("days_sum", "days_n"), F.lit(0.0)).alias("avg_days_to_pay"),
+    groups = distinct.join(lagged, ["account_id", "metric_month"], "inner").select(
+        "*", *[F.col(f"_v.{c}").alias(c) for c in _PANEL_VALUES]
+    )
+
+    def rows(df: DataFrame, prior_arr, prior_seats) -> DataFrame:
+        cols = [
+            "metric_month",
+            "account_id",
+            "account_name",
+            "region",
+            "segment",
+            "acquisition_channel",
+            "signup_date",
+            "initial_arr_usd",
+            "arr_usd",
+            "active_flag",
+            "seats_purchased",
+            "active_seats",
+            F.when(
+                F.col("seats_purchased") != 0,
+                round_count_ratio(F.col("active_seats"), F.col("seats_purchased"), 4),
+            ).alias("utilization_pct"),
+            "feature_adoption_pct",
+            "support_tickets",
+            "csat_score",
+            "renewal_due_in_days",
         ]
-    cols += [
-        F.when(first, F.col("_prev_arr")).otherwise(F.col("arr_usd")).alias("prior_arr_usd"),
-        F.when(first, F.col("_prev_seats")).otherwise(F.col("active_seats")).alias("prior_active_seats"),
-    ]
-    return rows.select(*cols)
+        if with_invoices:
+            zero_dec = F.lit(0).cast("decimal(28,2)")
+            cols += [
+                F.coalesce(F.col("invoiced_amount_usd"), zero_dec).alias("invoiced_amount_usd"),
+                F.coalesce(_mean("discount_sum", "discount_n"), F.lit(0.0)).alias("avg_discount_pct"),
+                F.coalesce(_mean("days_sum", "days_n"), F.lit(0.0)).alias("avg_days_to_pay"),
+            ]
+        cols += [prior_arr.alias("prior_arr_usd"), prior_seats.alias("prior_active_seats")]
+        return df.select(*cols)
+
+    firsts = rows(groups, F.col("_prev_arr"), F.col("_prev_seats"))
+    extra = F.col("_copies") - 1
+    chunks = (
+        groups.filter(F.col("_copies") > 1)
+        .withColumn(
+            "_chunk",
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((extra - 1) / F.lit(COPY_CHUNK)).cast("bigint"))),
+        )
+        .repartition("account_id", "metric_month", "_chunk")
+    )
+    chunk_rows = F.least(F.lit(COPY_CHUNK).cast("bigint"), extra - F.col("_chunk") * COPY_CHUNK)
+    others = chunks.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("bigint"), chunk_rows)))
+    return firsts.unionByName(rows(others, F.col("arr_usd"), F.col("active_seats")))
 
 
 def latest_fact_month(accounts: DataFrame, metrics: DataFrame) -> Column:
