@@ -23,11 +23,14 @@ def sort_nulls_last(name: str, ascending: bool) -> Column:
     return F.col(name).asc_nulls_last() if ascending else F.col(name).desc_nulls_last()
 
 
-def spread_sort(df: DataFrame, *order: Column) -> DataFrame:
+def spread_sort(df: DataFrame, *order: Column, tie: str = "_copy_no") -> DataFrame:
     """Global sort whose identical keys still spread over range partitions.
 
-    Rows that tie on every key (repeated copies) get a last, unique key, so
-    a large group of copies is split across sort tasks instead of landing in
-    one; the order of true ties is immaterial.
+    Rows that tie on every key (repeated copies) are told apart by the
+    deterministic copy ordinal ``tie``, so a large group of copies is split
+    across sort tasks instead of landing in one.  The ordinal is dropped
+    from the result; when the frame has none, the plain sort is used.
     """
-    return df.withColumn("_spread", F.monotonically_increasing_id()).orderBy(*order, F.col("_spread")).drop("_spread")
+    if tie not in df.columns:
+        return df.orderBy(*order)
+    return df.orderBy(*order, F.col(tie)).drop(tie)

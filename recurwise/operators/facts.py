@@ -126,6 +126,11 @@ def build_health(
     * each group yields its first copy directly; further copies (rare) are
       regenerated in chunks of ``COPY_CHUNK`` rows, one task per chunk.
 
+    The extra ``_copy_no`` column (0 for a group's first copy) is a
+    deterministic ordinal among identical copies; sorts use it as their last
+    key so that a large group of copies still spreads over range partitions.
+    ``present_health`` drops it.
+
     Everything is deterministic: no row ids, no dependence on task order.
     """
     acc = accounts.select(
@@ -196,10 +201,10 @@ def build_health(
                 F.coalesce(_mean("discount_sum", "discount_n"), F.lit(0.0)).alias("avg_discount_pct"),
                 F.coalesce(_mean("days_sum", "days_n"), F.lit(0.0)).alias("avg_days_to_pay"),
             ]
-        cols += [prior_arr.alias("prior_arr_usd"), prior_seats.alias("prior_active_seats")]
+        cols += [prior_arr.alias("prior_arr_usd"), prior_seats.alias("prior_active_seats"), F.col("_copy_no")]
         return df.select(*cols)
 
-    firsts = rows(groups, F.col("_prev_arr"), F.col("_prev_seats"))
+    firsts = rows(groups.withColumn("_copy_no", F.lit(0).cast("bigint")), F.col("_prev_arr"), F.col("_prev_seats"))
     extra = F.col("_copies") - 1
     chunks = (
         groups.filter(F.col("_copies") > 1)
@@ -210,7 +215,9 @@ def build_health(
         .repartition("account_id", "metric_month", "_chunk")
     )
     chunk_rows = F.least(F.lit(COPY_CHUNK).cast("bigint"), extra - F.col("_chunk") * COPY_CHUNK)
-    others = chunks.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("bigint"), chunk_rows)))
+    others = chunks.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("bigint"), chunk_rows))).withColumn(
+        "_copy_no", (F.col("_chunk") * COPY_CHUNK + F.col("_k")).cast("bigint")
+    )
     return firsts.unionByName(rows(others, F.col("arr_usd"), F.col("active_seats")))
 
 

@@ -416,6 +416,7 @@ AT_RISK_COLUMNS = [
 
 def at_risk_rows(health: DataFrame, latest_month: Column, cfg: Thresholds = DEFAULT) -> DataFrame:
     """Active rows of ``latest_month`` with their risk score, published types, unordered."""
+    copy_no = [F.col("_copy_no")] if "_copy_no" in health.columns else []
     return health.filter((F.col("metric_month") == latest_month) & (F.col("active_flag") == 1)).select(
         "metric_month",
         "account_id",
@@ -430,6 +431,7 @@ def at_risk_rows(health: DataFrame, latest_month: Column, cfg: Thresholds = DEFA
         F.col("csat_score").cast("double").alias("csat_score"),
         "renewal_due_in_days",
         risk_score(cfg).cast("double").alias("risk_score"),
+        *copy_no,
     )
 
 

@@ -62,7 +62,7 @@ def _with_invoice_measures(fact: DataFrame, inv: DataFrame) -> DataFrame:
     def mean(s: str, n: str):
         return F.when(F.col(n) > 0, F.col(s).cast("double") / F.col(n))
 
-    cols = [c for c, _ in facts.HEALTH_COLUMNS]
+    cols = [f.name for f in FACT_SCHEMA.fields]
     return out.select(
         *[
             F.coalesce(F.col("invoiced_amount_usd"), F.lit(0).cast("decimal(28,2)")).alias(c)

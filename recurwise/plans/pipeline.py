@@ -75,8 +75,9 @@ def _fact_schema() -> T.StructType:
         avg_days_to_pay=T.DoubleType(),
         prior_arr_usd=T.DecimalType(18, 2),
         prior_active_seats=T.LongType(),
+        _copy_no=T.LongType(),
     )
-    return T.StructType([T.StructField(c, f[c]) for c, _ in facts.HEALTH_COLUMNS])
+    return T.StructType([T.StructField(c, f[c]) for c in [c for c, _ in facts.HEALTH_COLUMNS] + ["_copy_no"]])
 
 
 FACT_SCHEMA = _fact_schema()
@@ -85,7 +86,7 @@ FACT_SCHEMA = _fact_schema()
 def stored_fact(store: TableStore, version: str | None = None) -> DataFrame:
     """The stored exact-typed fact, read with its schema (no partition type inference)."""
     return store.read("vw_account_monthly_health", version, schema=FACT_SCHEMA).select(
-        *[c for c, _ in facts.HEALTH_COLUMNS]
+        *[f.name for f in FACT_SCHEMA.fields]
     )
 
 
@@ -151,14 +152,12 @@ def build_from_sources(
     }
     for t in MART_EXPORTS:
         name = f"export_{t}_csv"
-        df = marts[t]
         order = _mart_order[t]
         if order is None:
-            df = spread_sort(
-                df, F.col("risk_score").desc_nulls_last(), F.col("arr_usd").desc_nulls_last(), F.col("account_id")
-            )
+            # Sorted straight from the stored fact, whose copy ordinal spreads repeated copies over tasks.
+            df = views.at_risk_accounts
         else:
-            df = df.orderBy(*order)
+            df = marts[t].orderBy(*order)
         n = store.lookup(t, version).row_count
         _step(
             store,

@@ -417,4 +417,5 @@ def read_at_risk_accounts(store: TableStore, cfg: Thresholds = DEFAULT) -> DataF
     rows = hist.filter(F.col("metric_month") == latest).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))
     )
-    return marts.at_risk_accounts(rows, cfg)
+    rows = rows.withColumn("_copy_no", F.col("copy_no").cast("bigint") * F.lit(1 << 32) + F.col("_copy"))
+    return marts.at_risk_accounts(rows, cfg, latest)
