@@ -22,8 +22,9 @@ def committer(store: TableStore, table: str) -> Callable[[DataFrame, int], None]
     """A ``foreachBatch`` function appending each batch's rows to ``table`` exactly once."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        # The commit log is read once per store object (on the first batch after a
+        # start or restart) and kept current by the writes; no per-batch log scan.
         version = f"{batch_id:012d}"
-        store.refresh()
         if store.lookup(table, version) is None:
             store.write(table, version, batch)
 
