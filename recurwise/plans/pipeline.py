@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from recurwise.config import DEFAULT, Thresholds
 from recurwise.functions.ordering import spread_sort
-from recurwise.operators import facts
+from recurwise.operators import facts, reports
 from recurwise.plans.warehouse import MART_EXPORTS, STORED_TABLES, Warehouse
 from recurwise.sources import exports
 from recurwise.sources.loaders import (
@@ -140,7 +140,6 @@ def build_from_sources(
         _step(store, table, version, lambda table=table: store.write(table, version, wh.stored(table)), progress)
 
     marts = {t: store.read(t, version) for t in STORED_TABLES if t != fact_name}
-    views = Warehouse(sources, cfg, fact=stored_fact(store, version))
     _mart_order = {
         "mart_cohort_retention": ["cohort_month", "months_since_signup"],
         "mart_revenue_bridge": ["metric_month"],
@@ -155,7 +154,7 @@ def build_from_sources(
         order = _mart_order[t]
         if order is None:
             # Sorted straight from the stored fact, whose copy ordinal spreads repeated copies over tasks.
-            df = views.at_risk_accounts
+            df = wh.at_risk_accounts
         else:
             df = marts[t].orderBy(*order)
         n = store.lookup(t, version).row_count
@@ -167,26 +166,20 @@ def build_from_sources(
             progress,
         )
 
-    snap = Warehouse(
-        sources,
-        cfg,
-        fact=views.health,
+    snapshot = reports.dashboard_snapshot(
+        marts["mart_region_scorecard"],
+        marts["mart_segment_performance"],
+        marts["mart_cohort_retention"],
+        marts["mart_channel_efficiency"],
+        marts["mart_renewal_pipeline"],
+        marts["mart_at_risk_accounts"],
+        marts["mart_revenue_bridge"],
     )
-    for attr, t in [
-        ("region_scorecard", "mart_region_scorecard"),
-        ("segment_performance", "mart_segment_performance"),
-        ("cohort_retention", "mart_cohort_retention"),
-        ("channel_efficiency", "mart_channel_efficiency"),
-        ("renewal_buckets", "mart_renewal_pipeline"),
-        ("at_risk_accounts", "mart_at_risk_accounts"),
-        ("revenue_bridge", "mart_revenue_bridge"),
-    ]:
-        snap.__dict__[attr] = marts[t]
     _step(
         store,
         SNAPSHOT_TABLE,
         version,
-        lambda: store.write(SNAPSHOT_TABLE, version, exports.json_document(snap.dashboard_snapshot).coalesce(1), "text", row_count=1),
+        lambda: store.write(SNAPSHOT_TABLE, version, exports.json_document(snapshot).coalesce(1), "text", row_count=1),
         progress,
     )
     register_stored_views(spark, store, version)
