@@ -12,10 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurwise.llm import line_dedup, mixing, sentencepiece, simhash, toxicity
+from recurwise.llm import code_search, line_dedup, mixing, sentencepiece, sharding, simhash, token_counts, toxicity, vector_search
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 TOXIC_FROM = 0.3
+#: E-mail addresses and telephone-like numbers.
+PERSONAL = r"[\w.+-]{1,64}+@[\w-]+\.[\w.-]+|\+?\b\d[\d ()-]{6,}\d"
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -64,3 +67,30 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     plan = mixing.plan_mix(_read(spark, source_dir, "documents"), weights=(5, 2, 1), max_repeat=3)
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forty shards whose document counts differ by one at most, equal texts together where they fit."""
+    placed = sharding.balanced_shards(_read(spark, source_dir, "documents"), shards=40)
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def nearest_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every twentieth embedding, the ten others whose sign bits differ least."""
+    codes = _read(spark, source_dir, "embeddings").select("vec_id", code_search.sign_code(F.col("embedding")).alias("code"))
+    found = code_search.nearest_codes(codes, F.col("vec_id") % 20 == 0, k=10)
+    return found.select("query_id", "rank", "vec_id", F.col("score").cast("int").alias("bits_apart"))
+
+
+def masked_token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's tokens before and after its e-mail addresses and telephone numbers are masked."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_PAIR_RANKS), "rb") as f:
+        ranks = f.read()
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text")
+    return token_counts.recount(token_counts.masking_edits(docs, PERSONAL, "[masked]"), ranks)
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every hundredth embedding, its ten nearest others by Euclidean distance."""
+    return vector_search.nearest(_read(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
