@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurwise.llm import code_search, line_dedup, mixing, sentencepiece, sharding, simhash, token_counts, toxicity, vector_search
+from recurwise.llm import code_search, language_model, line_dedup, mixing, sentencepiece, sharding, simhash, token_counts, toxicity, vector_search
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
@@ -76,6 +76,13 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's log10 probability by a model of all documents but a held-out seventh."""
+    found = language_model.score(_read(spark, source_dir, "documents"), learn_from=_id_remainder(7) != 2)
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), *columns)
+
+
 def nearest_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every twentieth embedding, the ten others whose sign bits differ least."""
     codes = _read(spark, source_dir, "embeddings").select("vec_id", code_search.sign_code(F.col("embedding")).alias("code"))
