@@ -36,7 +36,8 @@ END, START = np.uint64(1), np.uint64(2)  # ids of a text's end and of what stand
 FREQUENT = 20_000  # words with at least this share (1/n) of all tokens are split over shards; there are at most n
 CHUNK_TOKENS = 1_500_000
 LEAST, STEPS = -12.0, 2900  # 16-bit values: log10 from -12 to 10 in steps of 1/2900
-DOCS = pa.list_(pa.struct([("row", pa.int32()), ("doc_id", pa.int64()), ("learn", pa.bool_())]))
+DOCS = pa.list_(pa.struct([("doc_id", pa.int64()), ("learn", pa.bool_()), ("tokens", pa.int64())]))
+DOCS_SQL = "array<struct<doc_id:long,learn:boolean,tokens:long>>"
 REMEMBERED = 500_000
 
 
@@ -113,21 +114,14 @@ class Corpus:
 class PairTrie:
     """Words, their predecessors, and the smoothed weight of each pair seen in training."""
 
-    def __init__(self, words: np.ndarray, before: np.ndarray, corpus: Corpus, strength: float):
-        order = np.lexsort((before, words))
-        words, before = words[order], before[order]
-        changed = lambda v: np.r_[np.ones(min(1, len(v)), bool), v[1:] != v[:-1]]
-        new_word = changed(words)
-        pair, first = np.flatnonzero(new_word | changed(before)), np.flatnonzero(new_word)
+    def __init__(self, words: np.ndarray, counts: np.ndarray, before: np.ndarray, pairs: tuple[np.ndarray, np.ndarray, np.ndarray], corpus: Corpus, strength: float):
+        """Ascending words with counts, ascending predecessors, and ascending pairs: places of both, and how often."""
         self.corpus, self.strength = corpus, strength
-        self.words, self.counts = Sequence(words[first]), np.diff(np.r_[first, len(words)])
-        befores = np.unique(before)
-        self.befores, self.width = Sequence(befores), np.uint64(len(befores) + 1)
-        owner = np.cumsum(new_word)[pair] - 1
-        place = np.searchsorted(befores, before[pair]).astype(np.uint64)
-        self.pairs = Sequence(owner.astype(np.uint64) * self.width + place)
-        times = np.diff(np.r_[pair, len(words)])
-        weights = times + strength * corpus.word_share(self._whole_counts(words[pair], self.counts[owner]))
+        self.words, self.counts = Sequence(words), counts
+        self.befores, self.width = Sequence(before), np.uint64(len(before) + 1)
+        word, previous, times = pairs
+        self.pairs = Sequence(word.astype(np.uint64) * self.width + previous.astype(np.uint64))
+        weights = times + strength * corpus.word_share(self._whole_counts(words[word], counts[word]))
         self.values = np.rint((np.log10(weights) - LEAST) * STEPS).astype(np.uint16)
 
     def _whole_counts(self, words: np.ndarray, here: np.ndarray) -> np.ndarray:
@@ -138,15 +132,19 @@ class PairTrie:
         at = np.minimum(np.searchsorted(known, words), len(known) - 1)
         return np.where(known[at] == words, self.corpus.frequent_counts[at], here)
 
-    def look_up(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Training count of each word, and log10 of its smoothed weight after the word before it."""
+    def word_counts(self, words: np.ndarray) -> np.ndarray:
+        """Training count of each word."""
+        at = self.words.find(words)
+        return self._whole_counts(words, np.where(at >= 0, np.r_[self.counts, 0][at], 0))
+
+    def weights(self, words: np.ndarray, before: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """log10 of each word's smoothed weight after the word before it."""
         word, previous = self.words.find(words), self.befores.find(before)
-        counts = self._whole_counts(words, np.where(word >= 0, np.r_[self.counts, 0][word], 0))
-        weights = np.log10(self.strength * self.corpus.word_share(counts))
+        out = np.log10(self.strength * self.corpus.word_share(counts))
         both = np.flatnonzero((word >= 0) & (previous >= 0))
         at = self.pairs.find(word[both].astype(np.uint64) * self.width + previous[both].astype(np.uint64))
-        weights[both[at >= 0]] = self.values[at[at >= 0]] / STEPS + LEAST
-        return counts, weights
+        out[both[at >= 0]] = self.values[at[at >= 0]] / STEPS + LEAST
+        return out
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, np.ndarray, np.ndarray]]:
@@ -219,44 +217,58 @@ def score(
             spread = corpus.frequent[at] == words if len(corpus.frequent) else np.zeros(len(words), bool)
             shard = ((words ^ np.where(spread, before, 0).astype(np.uint64)) % np.uint64(shards)).astype(np.int32)
             doc = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((before, words, shard))
+            # By shard, then word, and for frequent words by the one before: neighbours that differ little pack well.
+            room = np.uint64(64 - shards.bit_length())
+            near = np.where(spread, (words >> np.uint64(44) << np.uint64(44)) | (before >> np.uint64(20)), words)
+            order = np.argsort((shard.astype(np.uint64) << room) | (near >> (np.uint64(64) - room)))
             ends = np.searchsorted(shard[order], np.arange(shards + 1))
-            for s in np.flatnonzero(np.diff(ends)):
+            about = [{"doc_id": i, "learn": f, "tokens": n} for i, f, n in zip(ids, learn, sizes.tolist())]
+            flags = np.packbits(np.array(learn, bool)).tobytes()
+            for k, s in enumerate(np.flatnonzero(np.diff(ends))):
                 some = order[ends[s] : ends[s + 1]]
-                present, local = np.unique(doc[some], return_inverse=True)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([int(s)], pa.int32()), pa.array([part + number]),
-                        pa.array([[(int(d), ids[d], learn[d]) for d in present]], DOCS),
-                        *(pa.array([_pack(v)], pa.binary()) for v in (local, words[some], before[some])),
+                        pa.array([int(s)], pa.int32()), pa.array([part + number]), pa.array([len(sizes)], pa.int32()),
+                        pa.array([None if k else about], DOCS),  # once per chunk
+                        *(pa.array([v], pa.binary()) for v in (flags, _pack(doc[some]), _pack(words[some]), _pack(before[some]))),
                     ],
-                    ["shard", "chunk", "docs", "doc", "word", "before"],
+                    ["shard", "chunk", "n_docs", "docs", "learn", "doc", "word", "before"],
                 )
 
     def score_shard(rows: pa.Table) -> pa.Table:
-        docs = rows["docs"].combine_chunks()
-        sizes = docs.value_lengths().to_numpy()
-        docs = docs.flatten()
-        starts = np.r_[0, np.cumsum(sizes)[:-1]]
-        doc = np.concatenate([_unpack(p).astype(np.int64) + at for p, at in zip(rows["doc"].to_pylist(), starts)])
-        words, before = (np.concatenate([_unpack(p) for p in rows[c].to_pylist()]) for c in ("word", "before"))
-        taught = docs.field("learn").to_numpy(zero_copy_only=False)[doc]
-        trie = PairTrie(words[taught], before[taught], corpus, strength)
-        sums = np.zeros((4, len(docs)))
-        for at in range(0, len(words), 1 << 19):
-            w, d = words[at : at + (1 << 19)], doc[at : at + (1 << 19)]
-            counts, weights = trie.look_up(w, before[at : at + (1 << 19)])
-            # Below the line: a word stands before the next token, and before a text's first word stands its start.
-            weights -= np.log10(np.where(w == END, corpus.documents, counts) + strength)
-            for total, values in zip(sums, (np.ones(len(w)), counts > 0, np.log10(counts + 1), weights)):
-                total += np.bincount(d, values, len(docs))
+        """Per chunk of documents, the packed sums over this shard's words."""
+        sizes = rows["n_docs"].to_numpy()
+        starts = np.r_[0, np.cumsum(sizes)]
+        doc = np.concatenate([(_unpack(p) + np.uint64(at)).astype(np.int32) for p, at in zip(rows["doc"], starts)])
+        taught = np.concatenate([np.unpackbits(np.frombuffer(b.as_py(), np.uint8), count=n) for b, n in zip(rows["learn"], sizes)]).astype(bool)[doc]
+        distinct = lambda column: np.unique(np.concatenate([_unpack(p) for p in rows[column]]), return_inverse=True)
+        (words, word), (before, previous) = distinct("word"), distinct("before")
+        pairs, pair = np.unique(word * len(before) + previous, return_inverse=True)
+        del previous
+        pair_word, pair_before = np.divmod(pairs, len(before))
+        times, counts = np.bincount(pair[taught], minlength=len(pairs)), np.bincount(word[taught], minlength=len(words))
+        seen, seen_word = times > 0, counts > 0
+        place = np.cumsum(seen_word) - 1
+        trie = PairTrie(words[seen_word], counts[seen_word], before, (place[pair_word[seen]], pair_before[seen], times[seen]), corpus, strength)
+        counts = trie.word_counts(words)
+        weights = trie.weights(words[pair_word], before[pair_before], counts[pair_word])
+        # Below the line: a word stands before the next token, and before a text's first word stands its start.
+        weights -= np.log10(np.where(words == END, corpus.documents, counts) + strength)[pair_word]
+        sums = np.stack([np.bincount(doc, v, starts[-1]) for v in (counts[word] > 0, np.log10(counts + 1)[word], weights[pair])])
+        packed = [zstandard.compress(sums[:, a:b].tobytes(), 1) for a, b in zip(starts, starts[1:])]
+        return pa.table({"chunk": rows["chunk"], "sums": pa.array(packed, pa.binary()), "docs": rows["docs"]})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        """The documents of one chunk with their sums over all shards."""
+        sums = sum(np.frombuffer(zstandard.decompress(p.as_py()), np.float64).reshape(3, -1) for p in rows["sums"])
+        docs = next(d for d in rows["docs"] if d.is_valid).values
         return pa.table({
-            "chunk": np.repeat(rows["chunk"].to_numpy(), sizes), "row": docs.field("row"), "doc_id": docs.field("doc_id"), "learned": docs.field("learn"),
-            "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64), "base": sums[2], "pair": sums[3],
+            "doc_id": docs.field("doc_id"), "learned": docs.field("learn"), "n_tokens": docs.field("tokens"),
+            "n_known": sums[0].astype(np.int64), "base": sums[1], "pair": sums[2],
         })
 
-    packed = texts.mapInArrow(deal, "shard int, chunk long, docs array<struct<row:int,doc_id:long,learn:boolean>>, doc binary, word binary, before binary")
-    parts = packed.groupBy("shard").applyInArrow(score_shard, "chunk long, row int, doc_id long, learned boolean, n_tokens long, n_known long, base double, pair double")
-    whole = parts.groupBy("chunk", "row", "doc_id", "learned").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "pair")])
+    packed = texts.mapInArrow(deal, f"shard int, chunk long, n_docs int, docs {DOCS_SQL}, learn binary, doc binary, word binary, before binary")
+    parts = packed.groupBy("shard").applyInArrow(score_shard, f"chunk long, sums binary, docs {DOCS_SQL}")
+    whole = parts.groupBy("chunk").applyInArrow(add_up, "doc_id long, learned boolean, n_tokens long, n_known long, base double, pair double")
     base = F.col("base") - F.col("n_tokens") * float(np.log10(corpus.tokens + corpus.words + 1))
     return whole.select("doc_id", "learned", "n_tokens", "n_known", F.lit(corpus.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), F.col("pair").alias("score"))
