@@ -15,6 +15,7 @@ yields exactly if that holds for each neighbouring two, so one path remains.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 import struct
@@ -29,7 +30,7 @@ from recurwise.llm.text import from_bytes, id_and_text, to_bytes
 
 SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6  # piece types in the model file
-REMEMBERED = 600_000  # results kept per task; forgotten ones are computed again
+REMEMBERED = 600_000  # results kept per process; forgotten ones are computed again
 
 
 def _fields(raw: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -77,6 +78,7 @@ class PieceTransducer:
         self.surface[self.unknown] = " ⁇ ".encode()
         for b, i in byte_ids.items():
             self.surface[i] = bytes([b])
+        self.key = hashlib.sha256(repr((pieces, merges, dummy_prefix)).encode()).hexdigest()
         self._paths: dict[str, bytes] = {}
         self._apart: dict[str, dict[str, bool]] = {}
         self._pairs = 0
@@ -98,8 +100,8 @@ class PieceTransducer:
                     raise ValueError("only models with the identity normaliser that keep and mark all spaces are supported")
         return cls(pieces, merges, prefix)
 
-    def __getstate__(self):
-        return self.__dict__ | {"_paths": {}, "_apart": {}, "_pairs": 0}
+    def __reduce__(self):
+        return _once, (self.key, self.__dict__ | {"_paths": {}, "_apart": {}, "_pairs": 0})
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both, best score first, leftmost among equals, ends in these two pieces."""
@@ -210,6 +212,17 @@ class PieceTransducer:
         return text[1:] if self.dummy_prefix and text[:1] == b" " else text
 
 
+_compiled: dict[str, PieceTransducer] = {}
+
+
+def _once(key: str, state: dict) -> PieceTransducer:
+    """The model as first received by this process, so that tasks share what it remembers."""
+    if key not in _compiled:
+        _compiled[key] = PieceTransducer.__new__(PieceTransducer)
+        _compiled[key].__dict__.update(state)
+    return _compiled[key]
+
+
 def load(path: str) -> PieceTransducer:
     """Compile the model file at a path that the Spark driver can read."""
     with open(path, "rb") as f:
