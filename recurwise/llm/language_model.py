@@ -189,7 +189,7 @@ def _totals(texts: DataFrame) -> Corpus:
 
 
 def score(
-    docs: DataFrame, learn_from: Column, strength: float = 100.0, tokens_per_shard: int = 4_000_000,
+    docs: DataFrame, learn_from: Column, strength: float = 300.0, tokens_per_shard: int = 4_000_000,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """``doc_id, learned, n_tokens, n_known, train_tokens, base_score, score`` of every row, from whole texts.
