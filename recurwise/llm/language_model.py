@@ -189,7 +189,7 @@ def _totals(texts: DataFrame) -> Corpus:
 
 
 def score(
-    docs: DataFrame, learn_from: Column, strength: float = 300.0, tokens_per_shard: int = 4_000_000,
+    docs: DataFrame, learn_from: Column, strength: float = 300.0, tokens_per_shard: int = 2_500_000,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """``doc_id, learned, n_tokens, n_known, train_tokens, base_score, score`` of every row, from whole texts.
@@ -241,9 +241,14 @@ def score(
         starts = np.r_[0, np.cumsum(sizes)]
         doc = np.concatenate([(_unpack(p) + np.uint64(at)).astype(np.int32) for p, at in zip(rows["doc"], starts)])
         taught = np.concatenate([np.unpackbits(np.frombuffer(b.as_py(), np.uint8), count=n) for b, n in zip(rows["learn"], sizes)]).astype(bool)[doc]
-        distinct = lambda column: np.unique(np.concatenate([_unpack(p) for p in rows[column]]), return_inverse=True)
-        (words, word), (before, previous) = distinct("word"), distinct("before")
-        pairs, pair = np.unique(word * len(before) + previous, return_inverse=True)
+
+        def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            values, place = np.unique(values, return_inverse=True)
+            return values, place.astype(np.int32)
+
+        words, word = distinct(np.concatenate([_unpack(p) for p in rows["word"]]))
+        before, previous = distinct(np.concatenate([_unpack(p) for p in rows["before"]]))
+        pairs, pair = distinct(word.astype(np.int64) * len(before) + previous)
         del previous
         pair_word, pair_before = np.divmod(pairs, len(before))
         times, counts = np.bincount(pair[taught], minlength=len(pairs)), np.bincount(word[taught], minlength=len(words))
@@ -254,7 +259,7 @@ def score(
         weights = trie.weights(words[pair_word], before[pair_before], counts[pair_word])
         # Below the line: a word stands before the next token, and before a text's first word stands its start.
         weights -= np.log10(np.where(words == END, corpus.documents, counts) + strength)[pair_word]
-        sums = np.stack([np.bincount(doc, v, starts[-1]) for v in (counts[word] > 0, np.log10(counts + 1)[word], weights[pair])])
+        sums = np.stack([np.bincount(doc, v[place], starts[-1]) for v, place in ((counts > 0, word), (np.log10(counts + 1), word), (weights, pair))])
         packed = [zstandard.compress(sums[:, a:b].tobytes(), 1) for a, b in zip(starts, starts[1:])]
         return pa.table({"chunk": rows["chunk"], "sums": pa.array(packed, pa.binary()), "docs": rows["docs"]})
 
