@@ -89,6 +89,35 @@ def revenue_bridge_exact(health: DataFrame) -> DataFrame:
     )
 
 
+def revenue_retention(health: DataFrame) -> DataFrame:
+    """Gross and net revenue retention per month: in total, per region and per segment.
+
+    What accounts with revenue in their previous row kept, without and with
+    expansion.  New and returning accounts don't count, and of repeated copies
+    of an account-month only the first does.
+    """
+    first = health.filter(F.col("_copy_no") == 0)
+    moves = ["opening_arr_usd", "expansion_arr_usd", "contraction_arr_usd", "churn_arr_usd"]
+    p, a, zero = F.coalesce("prior_arr_usd", F.lit(0).cast("decimal(18,2)")), F.col("arr_usd"), F.lit(0).cast("decimal(18,2)")
+    had = first.filter(p > 0).select(
+        "metric_month", "region", "segment", p.alias(moves[0]), F.greatest(a - p, zero).alias(moves[1]),
+        F.when(a > 0, F.greatest(p - a, zero)).otherwise(zero).alias(moves[2]), F.when(a == 0, p).otherwise(zero).alias(moves[3]),
+    )
+    # Months without such accounts still have their groups.
+    none = first.select("metric_month", "region", "segment", *[zero.alias(m) for m in moves]).distinct()
+    kind = lambda name, value: F.struct(F.lit(name).alias("group_type"), value.cast("string").alias("group_value"))
+    groups = F.inline(F.array(kind("total", F.lit(None)), kind("region", F.col("region")), kind("segment", F.col("segment"))))
+    sums = had.unionByName(none).groupBy("metric_month", "region", "segment").agg(*[F.sum(m).alias(m) for m in moves])
+    sums = sums.select("metric_month", groups, *moves).groupBy("metric_month", "group_type", "group_value").agg(*[F.sum(m).alias(m) for m in moves])
+    opening, expansion, contraction, churn = map(F.col, moves)
+    kept = opening - contraction - churn
+    return sums.select(
+        "metric_month", "group_type", "group_value", *[round_decimal(F.col(m), 2).alias(m) for m in moves],
+        round_ratio(kept, opening, 4, 2, 2).alias("gross_revenue_retention_pct"),
+        round_ratio(kept + expansion, opening, 4, 2, 2).alias("net_revenue_retention_pct"),
+    ).orderBy("metric_month", "group_type", "group_value")
+
+
 def revenue_bridge(health: DataFrame) -> DataFrame:
     """Monthly new, expansion, contraction, churn and ending ARR, exact sums to 2 places."""
     return (

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recurwise.operators import approx, checks, facts, questions, reports
+from recurwise.operators import approx, checks, facts, marts, questions, reports
 from recurwise.plans.warehouse import Warehouse
 from recurwise.sources.loaders import read_sources
 
@@ -70,6 +70,10 @@ def arr_movements(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).arr_movements
 
 
+def revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.revenue_retention(_wh(spark, source_dir).health)
+
+
 def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).revenue_bridge
 

@@ -12,6 +12,7 @@ every mart to one scan of the stored fact.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:16]
 
 
+def build_version(fingerprint: str, cfg: Thresholds) -> str:
+    """Version id of a build: its input and its thresholds, so that a change of either builds anew."""
+    return fingerprint if cfg == DEFAULT else f"{fingerprint}-{hashlib.sha256(repr(cfg).encode()).hexdigest()[:8]}"
+
+
 def _source_paths(source_dir: str) -> dict[str, str]:
     return {t: f"{source_dir.rstrip('/')}/{t}.parquet" for t in SOURCE_TABLES}
 
@@ -220,12 +226,12 @@ def full_build(
 ) -> DataFrame:
     """Read the four sources under ``source_dir`` and build every output.
 
-    Rerunning on the same input finds the committed outputs and returns the
+    Rerunning on the same input with the same thresholds finds the committed outputs and returns the
     same counts; a stopped run is finished, not repeated.
     """
     paths = _source_paths(source_dir)
     store = store or warehouse_store(spark)
-    version = version or input_fingerprint(spark, list(paths.values()))
+    version = version or build_version(input_fingerprint(spark, list(paths.values())), cfg)
     raw = {t: read_raw(spark, p, t) for t, p in paths.items()}
     return build_from_sources(spark, raw, store, version, cfg, progress)
 
@@ -259,6 +265,15 @@ def register_sql_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def register_raw_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Name the four source tables as SQL views, every row as stored; returns each view's row count."""
+    counts = []
+    for table, path in _source_paths(source_dir).items():
+        read_raw(spark, path, table).createOrReplaceTempView(table)
+        counts.append(spark.table(table).agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def export_source_csvs(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Write the four sources as CSV (one folder per table, new version per input); returns rows written."""
     paths = _source_paths(source_dir)

@@ -3,7 +3,7 @@
 CSV: a header row, null as an empty field, dates as ``YYYY-MM-DD``, numbers
 in plain notation (doubles are written through a decimal, never with an
 exponent), and quoting for text holding the delimiter, quotes or line
-breaks, so that reading a file back with the declared schema gives the same
+breaks, spaces around text kept, so that reading a file back with the declared schema gives the same
 rows.  Sorted input is written in order: part files follow the range
 partitions of the sort, so reading them in name order gives the sort order.
 """
@@ -22,6 +22,8 @@ CSV_OPTIONS: dict[str, str] = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from recurwise.sources.exports import CSV_OPTIONS
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -136,7 +138,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         if row_count is None:
-            row_count = self.spark.read.format(fmt).options(**(options or {})).load(path).count()
+            row_count = self.spark.read.schema(df.schema).format(fmt).options(**(options or {})).load(path).count()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         record = self.spark.createDataFrame([(table, version, path, fmt, int(row_count), now)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.commits_path}/{table}/{version}/{attempt}")
@@ -170,5 +172,5 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         if c.format == "csv":
-            reader = reader.option("header", True).option("multiLine", True)
+            reader = reader.options(**CSV_OPTIONS)
         return reader.load(c.path)

@@ -1,8 +1,8 @@
 """Exactly-once change logs for ``foreachBatch`` sinks.
 
 A micro-batch writes the rows it changed as version ``<batch id>`` of a log
-table.  A batch replayed after a failure is skipped when its version is
-already committed.  Folding the log keeps, per key, the row of the highest
+table.  A batch replayed after a failure runs again, which restores
+the stream's state, but is not stored again when its version is already committed.  Folding the log keeps, per key, the row of the highest
 batch id: the current value.  Folding is a group-by on the key (map-side
 ``max_by``), so it scales with the number of keys, not the number of batches.
 """
@@ -27,6 +27,8 @@ def committer(store: TableStore, table: str) -> Callable[[DataFrame, int], None]
         version = f"{batch_id:012d}"
         if store.lookup(table, version) is None:
             store.write(table, version, batch)
+        else:  # its rows are stored, but the stream's state is committed only if the batch runs
+            batch.write.format("noop").mode("overwrite").save()
 
     return commit
 
