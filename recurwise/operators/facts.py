@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recurwise.functions.copies import COPIES, ORDINAL, expand
 from recurwise.functions.months import date_month_index, is_valid_month, month_of
 from recurwise.functions.rounding import round_count_ratio
 
@@ -81,10 +82,6 @@ def valid_panel(metrics: DataFrame) -> DataFrame:
     return metrics.filter(is_valid_month("metric_month"))
 
 
-# Repeated copies of one account-month are regenerated in chunks of this many
-# rows, each chunk in its own task, so a huge group of copies never lands in one.
-COPY_CHUNK = 100_000
-
 _PANEL_VALUES = [
     "arr_usd",
     "active_flag",
@@ -97,41 +94,36 @@ _PANEL_VALUES = [
 ]
 
 
-def build_health(
+def counted_health(
     accounts: DataFrame,
     metrics: DataFrame,
     invoices: DataFrame | None,
     with_invoices: bool = True,
 ) -> DataFrame:
-    """The exact-typed account-month fact.
-
-    One row per panel row with a valid month and a known account (repeated
-    rows stay).  Account attributes come from an inner join; utilization is
-    active / purchased seats to 4 places (null for 0 or missing seats);
-    ``prior_*`` is the account's previous row in month order, gaps skipped.
-    Of repeated copies of an account-month the first takes the previous
-    month's values and later copies the copy's own.
-
-    Plan shape, chosen so that no task ever holds a hot group:
-
-    * copies collapse first: the panel is aggregated to one row per
-      (account, month) with its copy count, with map-side partial
-      aggregation, so even a group of copies holding a large share of all
-      rows reaches the shuffle as one row per task;
-    * the lag window runs over a narrow projection of those distinct rows
-      (an account has one per month), sharing its exchange with the
-      accounts join; invoice measures join on (account, month), sharing the
-      invoice aggregate's exchange, and the distinct rows join back without
-      another exchange;
-    * each group yields its first copy directly; further copies (rare) are
-      regenerated in chunks of ``COPY_CHUNK`` rows, one task per chunk.
-
-    The extra ``_copy_no`` column (0 for a group's first copy) is a
-    deterministic ordinal among identical copies; sorts use it as their last
-    key so that a large group of copies still spreads over range partitions.
-    ``present_health`` drops it.
-
-    Everything is deterministic: no row ids, no dependence on task order.
+    """The exact-typed account-month fact, identical rows counted in ``_copies``.
+
+    It stands for one row per panel row with a valid month and a known account
+    (repeated rows count).  Account attributes come from an inner join;
+    utilization is active / purchased seats to 4 places (null for 0 or missing
+    seats); ``prior_*`` is the account's previous row in month order, gaps
+    skipped.  Of repeated copies of an account-month the first takes the
+    previous month's values and later copies the copy's own, so a group of
+    copies is two rows here: its first copy and all others.
+
+    Plan shape, chosen so that each source is read once and no task ever holds
+    a hot group:
+
+    * copies collapse first, with map-side partial aggregation, so even a
+      group of copies holding a large share of all rows reaches the shuffle
+      as one row per task;
+    * the accounts join and the lag window share one exchange by account (an
+      account has one distinct row per month);
+    * invoice measures, aggregated per account and month, join afterwards.
+
+    ``_copy_no`` is the ordinal of the row's first copy; sorts use it as their
+    last key so that a large group of copies still spreads over range
+    partitions.  Everything is deterministic: no row ids, no dependence on
+    task order.
     """
     acc = accounts.select(
         "account_id",
@@ -143,82 +135,65 @@ def build_health(
         "initial_arr_usd",
     ).filter(F.col("account_id").isNotNull())
     panel = valid_panel(metrics).filter(F.col("account_id").isNotNull())
-    distinct = panel.groupBy("account_id", "metric_month").agg(
-        F.max(F.struct(*_PANEL_VALUES)).alias("_v"),
-        F.count(F.lit(1)).alias("_copies"),
-    )
-    w = Window.partitionBy("account_id").orderBy("metric_month")
-    lagged = (
-        distinct.select("account_id", "metric_month", F.col("_v.arr_usd").alias("_a"), F.col("_v.active_seats").alias("_s"))
-        .join(acc, "account_id", "inner")
-        .select(
-            "account_id",
-            "metric_month",
-            "account_name",
-            "region",
-            "segment",
-            "acquisition_channel",
-            "signup_date",
-            "initial_arr_usd",
-            F.lag("_a").over(w).alias("_prev_arr"),
-            F.lag("_s").over(w).alias("_prev_seats"),
-        )
+    distinct = panel.groupBy("account_id", "metric_month", *_PANEL_VALUES).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("account_id").orderBy("metric_month", *_PANEL_VALUES)
+    rows = distinct.join(acc, "account_id", "inner").select(
+        "*", F.lag("arr_usd").over(w).alias("_prev_arr"), F.lag("active_seats").over(w).alias("_prev_seats")
     )
+    measures: list[str | Column] = []
     if with_invoices:
         inv = invoice_monthly_exact(invoices).withColumnRenamed("invoice_month", "metric_month")
-        lagged = lagged.join(inv, ["account_id", "metric_month"], "left")
-    groups = distinct.join(lagged, ["account_id", "metric_month"], "inner").select(
-        "*", *[F.col(f"_v.{c}").alias(c) for c in _PANEL_VALUES]
-    )
-
-    def rows(df: DataFrame, prior_arr, prior_seats) -> DataFrame:
-        cols = [
-            "metric_month",
-            "account_id",
-            "account_name",
-            "region",
-            "segment",
-            "acquisition_channel",
-            "signup_date",
-            "initial_arr_usd",
-            "arr_usd",
-            "active_flag",
-            "seats_purchased",
-            "active_seats",
-            F.when(
-                F.col("seats_purchased") != 0,
-                round_count_ratio(F.col("active_seats"), F.col("seats_purchased"), 4),
-            ).alias("utilization_pct"),
-            "feature_adoption_pct",
-            "support_tickets",
-            "csat_score",
-            "renewal_due_in_days",
+        rows = rows.join(inv, ["account_id", "metric_month"], "left")
+        measures = [
+            F.coalesce(F.col("invoiced_amount_usd"), F.lit(0).cast("decimal(28,2)")).alias("invoiced_amount_usd"),
+            F.coalesce(_mean("discount_sum", "discount_n"), F.lit(0.0)).alias("avg_discount_pct"),
+            F.coalesce(_mean("days_sum", "days_n"), F.lit(0.0)).alias("avg_days_to_pay"),
         ]
-        if with_invoices:
-            zero_dec = F.lit(0).cast("decimal(28,2)")
-            cols += [
-                F.coalesce(F.col("invoiced_amount_usd"), zero_dec).alias("invoiced_amount_usd"),
-                F.coalesce(_mean("discount_sum", "discount_n"), F.lit(0.0)).alias("avg_discount_pct"),
-                F.coalesce(_mean("days_sum", "days_n"), F.lit(0.0)).alias("avg_days_to_pay"),
-            ]
-        cols += [prior_arr.alias("prior_arr_usd"), prior_seats.alias("prior_active_seats"), F.col("_copy_no")]
-        return df.select(*cols)
-
-    firsts = rows(groups.withColumn("_copy_no", F.lit(0).cast("bigint")), F.col("_prev_arr"), F.col("_prev_seats"))
-    extra = F.col("_copies") - 1
-    chunks = (
-        groups.filter(F.col("_copies") > 1)
-        .withColumn(
-            "_chunk",
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((extra - 1) / F.lit(COPY_CHUNK)).cast("bigint"))),
+
+    def part(copies: Column, ordinal: int, prior_arr: str, prior_seats: str) -> Column:
+        return F.struct(
+            F.col(prior_arr).alias("prior_arr_usd"),
+            F.col(prior_seats).alias("prior_active_seats"),
+            F.lit(ordinal).cast("bigint").alias(ORDINAL),
+            copies.cast("bigint").alias(COPIES),
         )
-        .repartition("account_id", "metric_month", "_chunk")
+
+    first = part(F.lit(1), 0, "_prev_arr", "_prev_seats")
+    others = part(F.col("_n") - 1, 1, "arr_usd", "active_seats")
+    utilization = F.when(
+        F.col("seats_purchased") != 0, round_count_ratio(F.col("active_seats"), F.col("seats_purchased"), 4)
     )
-    chunk_rows = F.least(F.lit(COPY_CHUNK).cast("bigint"), extra - F.col("_chunk") * COPY_CHUNK)
-    others = chunks.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("bigint"), chunk_rows))).withColumn(
-        "_copy_no", (F.col("_chunk") * COPY_CHUNK + F.col("_k")).cast("bigint")
+    return rows.select(
+        "metric_month",
+        "account_id",
+        "account_name",
+        "region",
+        "segment",
+        "acquisition_channel",
+        "signup_date",
+        "initial_arr_usd",
+        "arr_usd",
+        "active_flag",
+        "seats_purchased",
+        "active_seats",
+        utilization.alias("utilization_pct"),
+        "feature_adoption_pct",
+        "support_tickets",
+        "csat_score",
+        "renewal_due_in_days",
+        *measures,
+        F.inline(F.when(F.col("_n") > 1, F.array(first, others)).otherwise(F.array(first))),
     )
-    return firsts.unionByName(rows(others, F.col("arr_usd"), F.col("active_seats")))
+
+
+def build_health(
+    accounts: DataFrame,
+    metrics: DataFrame,
+    invoices: DataFrame | None,
+    with_invoices: bool = True,
+) -> DataFrame:
+    """The exact-typed fact with a row per panel row (see ``counted_health``)."""
+    return expand(counted_health(accounts, metrics, invoices, with_invoices))
 
 
 def latest_fact_month(accounts: DataFrame, metrics: DataFrame) -> Column:
@@ -240,8 +215,8 @@ def latest_fact_month(accounts: DataFrame, metrics: DataFrame) -> Column:
 
 
 def present_health(health: DataFrame) -> DataFrame:
-    """The fact in its published column order and types."""
-    return health.select(*[F.col(c).cast(t).alias(c) for c, t in HEALTH_COLUMNS])
+    """The fact in its published column order and types, a row per panel row."""
+    return expand(health).select(*[F.col(c).cast(t).alias(c) for c, t in HEALTH_COLUMNS])
 
 
 def account_monthly_health(accounts: DataFrame, metrics: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The seven marts and their building blocks.
 
-Every function takes the exact-typed fact (``facts.build_health``) or a raw
-source and returns a lazy DataFrame in its published column types.  Internal
+Every function takes the exact-typed fact (``facts.counted_health`` or the
+plain rows of ``facts.build_health``) or a raw source and returns a lazy DataFrame in its published column types.  Internal
 ``*_exact`` variants keep decimals for operators that build on them.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurwise.config import DEFAULT, Thresholds
+from recurwise.functions.copies import count_columns, expand, number, total
 from recurwise.functions.months import date_month_index, is_valid_month, month_index, month_of
 from recurwise.functions.ordering import spread_sort
 from recurwise.functions.rounding import round_decimal, round_ratio
@@ -69,6 +70,7 @@ def arr_movements_exact(health: DataFrame) -> DataFrame:
         F.when((p > a) & (a > 0), p - a).otherwise(zero).alias("contraction_arr_usd"),
         F.when((p > 0) & (a == 0), p).otherwise(zero).alias("churn_arr_usd"),
         a.alias("arr_usd"),
+        *count_columns(health),
     )
 
 
@@ -77,15 +79,16 @@ MOVEMENTS = ["new_arr_usd", "expansion_arr_usd", "contraction_arr_usd", "churn_a
 
 def arr_movements(health: DataFrame) -> DataFrame:
     """ARR movements per fact row, as doubles (losses are positive)."""
-    m = arr_movements_exact(health)
+    m = expand(arr_movements_exact(health))
     return m.select(
         "metric_month", "account_id", *[F.col(c).cast("double").alias(c) for c in MOVEMENTS + ["arr_usd"]]
     )
 
 
 def revenue_bridge_exact(health: DataFrame) -> DataFrame:
-    return arr_movements_exact(health).groupBy("metric_month").agg(
-        *[F.sum(c).alias(c) for c in MOVEMENTS], F.sum("arr_usd").alias("ending_arr_usd")
+    m = arr_movements_exact(health)
+    return m.groupBy("metric_month").agg(
+        *[total(m, c).alias(c) for c in MOVEMENTS], total(m, "arr_usd").alias("ending_arr_usd")
     )
 
 
@@ -96,7 +99,7 @@ def revenue_retention(health: DataFrame) -> DataFrame:
     expansion.  New and returning accounts don't count, and of repeated copies
     of an account-month only the first does.
     """
-    first = health.filter(F.col("_copy_no") == 0)
+    first = health.filter(F.col("_copy_no") == 0)  # in a counted frame this row stands for one
     moves = ["opening_arr_usd", "expansion_arr_usd", "contraction_arr_usd", "churn_arr_usd"]
     p, a, zero = F.coalesce("prior_arr_usd", F.lit(0).cast("decimal(18,2)")), F.col("arr_usd"), F.lit(0).cast("decimal(18,2)")
     had = first.filter(p > 0).select(
@@ -130,17 +133,17 @@ def revenue_bridge(health: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- scorecards
 
 
-def _engagement_sums() -> list[Column]:
+def _engagement_sums(rows: DataFrame) -> list[Column]:
     """Sums and counts behind the four engagement means (non-null values only)."""
     return [
-        F.sum("utilization_pct").alias("_util_sum"),
-        F.count("utilization_pct").alias("_util_n"),
-        F.sum("feature_adoption_pct").alias("_adopt_sum"),
-        F.count("feature_adoption_pct").alias("_adopt_n"),
-        F.sum("csat_score").alias("_csat_sum"),
-        F.count("csat_score").alias("_csat_n"),
-        F.sum("support_tickets").alias("_tickets_sum"),
-        F.count("support_tickets").alias("_tickets_n"),
+        total(rows, "utilization_pct").alias("_util_sum"),
+        number(rows, "utilization_pct").alias("_util_n"),
+        total(rows, "feature_adoption_pct").alias("_adopt_sum"),
+        number(rows, "feature_adoption_pct").alias("_adopt_n"),
+        total(rows, "csat_score").alias("_csat_sum"),
+        number(rows, "csat_score").alias("_csat_n"),
+        total(rows, "support_tickets").alias("_tickets_sum"),
+        number(rows, "support_tickets").alias("_tickets_n"),
     ]
 
 
@@ -163,13 +166,14 @@ def scorecard(health: DataFrame, dim: str, ratio_name: str, cfg: Thresholds = DE
     """
     agg = health.groupBy("metric_month", dim).agg(
         F.countDistinct(F.when(F.col("active_flag") == 1, F.col("account_id"))).alias("active_accounts"),
-        F.round(F.sum("arr_usd"), 2).alias("_arr"),
-        *_engagement_sums(),
+        F.round(total(health, "arr_usd"), 2).alias("_arr"),
+        *_engagement_sums(health),
         F.round(
-            F.sum(
+            total(
+                health,
                 F.when(F.col("renewal_due_in_days") <= cfg.exposure_days, F.col("arr_usd")).otherwise(
                     F.lit(0).cast("decimal(18,2)")
-                )
+                ),
             ),
             2,
         ).alias("_exposure"),
@@ -347,12 +351,13 @@ def renewal_signals_exact(health: DataFrame, cfg: Thresholds = DEFAULT) -> DataF
         "renewal_due_in_days",
         renewal_window(F.col("renewal_due_in_days"), cfg).alias("renewal_window"),
         intervention_flag(cfg).alias("intervention_flag"),
+        *count_columns(health),
     )
 
 
 def renewal_signals(health: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
     """Renewal window and intervention flag for every active fact row."""
-    s = renewal_signals_exact(health, cfg)
+    s = expand(renewal_signals_exact(health, cfg))
     return s.select(
         "metric_month",
         "account_id",
@@ -375,14 +380,14 @@ BUCKET_KEYS = ["metric_month", "region", "segment", "renewal_window"]
 
 def renewal_buckets(health: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
     """Renewal planning buckets per month, region, segment and window (active rows only)."""
+    signals = renewal_signals_exact(health, cfg)
     return (
-        renewal_signals_exact(health, cfg)
-        .groupBy(*BUCKET_KEYS)
+        signals.groupBy(*BUCKET_KEYS)
         .agg(
             F.countDistinct("account_id").alias("accounts_due"),
-            F.round(F.sum("arr_usd"), 2).alias("_arr"),
-            *_engagement_sums(),
-            F.sum("intervention_flag").alias("intervention_accounts"),
+            F.round(total(signals, "arr_usd"), 2).alias("_arr"),
+            *_engagement_sums(signals),
+            total(signals, "intervention_flag").alias("intervention_accounts"),
         )
         .select(
             *BUCKET_KEYS,
@@ -423,7 +428,8 @@ def risk_score(cfg: Thresholds = DEFAULT) -> Column:
 
 def risk_scores(health: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
     """Risk score of every fact row (all months and flags, repeats kept)."""
-    return health.select("metric_month", "account_id", risk_score(cfg).cast("double").alias("risk_score"))
+    scored = health.select("metric_month", "account_id", risk_score(cfg).cast("double").alias("risk_score"), *count_columns(health))
+    return expand(scored).select("metric_month", "account_id", "risk_score")
 
 
 AT_RISK_COLUMNS = [
@@ -445,8 +451,7 @@ AT_RISK_COLUMNS = [
 
 def at_risk_rows(health: DataFrame, latest_month: Column, cfg: Thresholds = DEFAULT) -> DataFrame:
     """Active rows of ``latest_month`` with their risk score, published types, unordered."""
-    copy_no = [F.col("_copy_no")] if "_copy_no" in health.columns else []
-    return health.filter((F.col("metric_month") == latest_month) & (F.col("active_flag") == 1)).select(
+    rows = health.filter((F.col("metric_month") == latest_month) & (F.col("active_flag") == 1)).select(
         "metric_month",
         "account_id",
         "account_name",
@@ -460,8 +465,9 @@ def at_risk_rows(health: DataFrame, latest_month: Column, cfg: Thresholds = DEFA
         F.col("csat_score").cast("double").alias("csat_score"),
         "renewal_due_in_days",
         risk_score(cfg).cast("double").alias("risk_score"),
-        *copy_no,
+        *count_columns(health),
     )
+    return expand(rows)
 
 
 def at_risk_accounts(health: DataFrame, cfg: Thresholds = DEFAULT, latest: Column | None = None) -> DataFrame:

@@ -55,11 +55,11 @@ class Warehouse:
     # -- fact ---------------------------------------------------------------
     @cached_property
     def health(self) -> DataFrame:
-        """Exact-typed account-month fact (decimals inside)."""
+        """Exact-typed account-month fact (decimals inside), identical rows counted unless stored."""
         if self.fact is not None:
             return self.fact
         s = self.sources
-        return facts.build_health(s.accounts, s.metrics, s.invoices)
+        return facts.counted_health(s.accounts, s.metrics, s.invoices)
 
     def persist_fact(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
         """Keep the fact across the many marts of one build (spills to disk when large)."""
