@@ -72,7 +72,7 @@ class ToxicityModel:
     def _logit(self, sentence: str) -> float:
         known = self._known.get
         total = self.bias
-        for w in WORD.findall(sentence):
+        for w in dict.fromkeys(WORD.findall(sentence)):  # once each, as in training
             v = known(w)
             total += self._word(w) if v is None else v
         return min(total, 30.0)
