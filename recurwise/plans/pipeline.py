@@ -12,8 +12,9 @@ every mart to one scan of the stored fact.
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
 from collections.abc import Callable
+from functools import reduce
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     for p in sorted(paths):
         path = jvm.org.apache.hadoop.fs.Path(p)
         fs = path.getFileSystem(conf)
-        for st in sorted(fs.listStatus(path), key=lambda s: s.getPath().toString()):
-            h.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+        found, files = [], fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            found.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}\n")
+        h.update("".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 
@@ -65,6 +69,17 @@ def build_version(fingerprint: str, cfg: Thresholds) -> str:
     return fingerprint if cfg == DEFAULT else f"{fingerprint}-{hashlib.sha256(repr(cfg).encode()).hexdigest()[:8]}"
 
 
+def unfinished_version(store: TableStore, version: str) -> str:
+    """``version`` itself, or with the next free number once builds of it are finished.
+
+    A stopped build is taken up again; a finished one is built anew, which also
+    makes it the latest when other input was built in between.
+    """
+    finished = {v for v, _ in store.committed_paths(BUILD_TABLE)}
+    names = chain([version], (f"{version}-r{n}" for n in count(2)))
+    return next(v for v in names if v not in finished)
+
+
 def _source_paths(source_dir: str) -> dict[str, str]:
     return {t: f"{source_dir.rstrip('/')}/{t}.parquet" for t in SOURCE_TABLES}
 
@@ -226,12 +241,12 @@ def full_build(
 ) -> DataFrame:
     """Read the four sources under ``source_dir`` and build every output.
 
-    Rerunning on the same input with the same thresholds finds the committed outputs and returns the
-    same counts; a stopped run is finished, not repeated.
+    A stopped run on the same input with the same thresholds is finished, not repeated; after a
+    finished one everything is built anew.  With a ``version`` of the caller's, what is committed stays.
     """
     paths = _source_paths(source_dir)
     store = store or warehouse_store(spark)
-    version = version or build_version(input_fingerprint(spark, list(paths.values())), cfg)
+    version = version or unfinished_version(store, build_version(input_fingerprint(spark, list(paths.values())), cfg))
     raw = {t: read_raw(spark, p, t) for t, p in paths.items()}
     return build_from_sources(spark, raw, store, version, cfg, progress)
 

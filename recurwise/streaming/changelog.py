@@ -1,9 +1,12 @@
 """Exactly-once change logs for ``foreachBatch`` sinks.
 
-A micro-batch writes the rows it changed as version ``<batch id>`` of a log
-table.  A batch replayed after a failure runs again, which restores
-the stream's state, but is not stored again when its version is already committed.  Folding the log keeps, per key, the row of the highest
-batch id: the current value.  Folding is a group-by on the key (map-side
+A micro-batch writes the rows it changed as a version of a log table, named
+``<start>-<batch id>-<query id>``.  The query id belongs to the checkpoint, and
+``start`` counts the checkpoints that have fed the log, so a stream begun anew
+never takes its batches for those of an earlier one.  A batch replayed after a
+failure runs again, which restores the stream's state, but is not stored again
+when its version is already committed.  Folding the log keeps, per key, the row
+of the highest version: the current value.  Folding is a group-by on the key (map-side
 ``max_by``), so it scales with the number of keys, not the number of batches.
 """
 
@@ -21,10 +24,20 @@ from recurwise.sources.store import TableStore
 def committer(store: TableStore, table: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's rows to ``table`` exactly once."""
 
+    starts: dict[str, int] = {}
+
+    def start_of(query: str) -> int:
+        if query not in starts:
+            known = [v for v, _ in store.committed_paths(table)]
+            own = [int(v[:6]) for v in known if v.endswith(query)]
+            starts[query] = own[0] if own else 1 + max((int(v[:6]) for v in known), default=0)
+        return starts[query]
+
     def commit(batch: DataFrame, batch_id: int) -> None:
         # The commit log is read once per store object (on the first batch after a
         # start or restart) and kept current by the writes; no per-batch log scan.
-        version = f"{batch_id:012d}"
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        version = f"{start_of(query):06d}-{batch_id:012d}-{query}"
         if store.lookup(table, version) is None:
             store.write(table, version, batch)
         else:  # its rows are stored, but the stream's state is committed only if the batch runs

@@ -57,6 +57,24 @@ def test_stopped_build_restarts_to_same_outputs(spark, scratch):
     assert spark.table("mart_revenue_bridge").count() == 3
 
 
+def test_finished_versions_are_built_anew(spark, scratch):
+    store = TableStore(spark, scratch)
+    done = spark.createDataFrame([("a",)], "version string")
+    assert pipeline.unfinished_version(store, "a") == "a"
+    for version in ("a", "b"):
+        store.write(pipeline.BUILD_TABLE, version, done, "json")
+    assert pipeline.unfinished_version(store, "a") == "a-r2"
+    store.write("mart_revenue_bridge", "a-r2", done)  # begun, not finished
+    assert pipeline.unfinished_version(store, "a") == "a-r2"
+
+
+def test_fingerprint_sees_files_in_partition_folders(spark, scratch):
+    spark.range(4).selectExpr("id", "id % 2 as part").write.partitionBy("part").parquet(f"{scratch}/t")
+    before = pipeline.input_fingerprint(spark, [f"{scratch}/t"])
+    spark.range(1).write.mode("append").parquet(f"{scratch}/t/part=1")
+    assert pipeline.input_fingerprint(spark, [f"{scratch}/t"]) != before
+
+
 def test_mart_csv_keeps_order_and_plain_numbers(spark, scratch):
     src = fixture.write_parquet(spark, f"{scratch}/src")
     store = TableStore(spark, f"{scratch}/wh")

@@ -52,3 +52,15 @@ def test_bucket_and_ingest_streams(spark, scratch):
         q.awaitTermination()
     assert stream.read_metrics_ingest(spark, f"{scratch}/out").count() == 9
     assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 1
+
+
+def test_new_checkpoint_on_an_old_log_loses_nothing(spark, scratch):
+    src = fixture.sources(spark)
+    land, store = f"{scratch}/landing", TableStore(spark, f"{scratch}/store")
+    _land(spark, land, fixture.METRICS[:4], 0)
+    stream.start_renewal_buckets(_stream(spark, land), src.accounts, store, f"{scratch}/first").awaitTermination()
+    _land(spark, land, fixture.METRICS[4:], 1)
+    again = TableStore(spark, f"{scratch}/store")
+    stream.start_renewal_buckets(_stream(spark, land), src.accounts, again, f"{scratch}/second").awaitTermination()
+    expected = marts.renewal_buckets(facts.counted_health(src.accounts, src.metrics, src.invoices))
+    assert not diff_rows(rows_of_spark(stream.read_renewal_buckets(again)), rows_of_spark(expected))
