@@ -1,5 +1,7 @@
 """Streaming jobs stopped and restarted between arrivals end where the batch queries end."""
 
+import os
+
 from recurwise.operators import facts, marts
 from recurwise.sources.schemas import SCHEMAS
 from recurwise.sources.store import TableStore
@@ -64,3 +66,19 @@ def test_new_checkpoint_on_an_old_log_loses_nothing(spark, scratch):
     stream.start_renewal_buckets(_stream(spark, land), src.accounts, again, f"{scratch}/second").awaitTermination()
     expected = marts.renewal_buckets(facts.counted_health(src.accounts, src.metrics, src.invoices))
     assert not diff_rows(rows_of_spark(stream.read_renewal_buckets(again)), rows_of_spark(expected))
+
+
+def test_batch_stored_before_its_checkpoint_commit_runs_again(spark, scratch):
+    src = fixture.sources(spark)
+    land, ckpt, store = f"{scratch}/landing", f"{scratch}/ckpt", TableStore(spark, f"{scratch}/store")
+    _land(spark, land, fixture.METRICS[:4], 0)
+    stream.start_renewal_buckets(_stream(spark, land), src.accounts, store, ckpt).awaitTermination()
+    last = max(int(f) for f in os.listdir(f"{ckpt}/commits") if f.isdigit())
+    for name in (f"{last}", f".{last}.crc"):  # as if the stream had stopped just before writing it
+        os.remove(f"{ckpt}/commits/{name}")
+    _land(spark, land, fixture.METRICS[4:], 1)
+    again = TableStore(spark, f"{scratch}/store")
+    stream.start_renewal_buckets(_stream(spark, land), src.accounts, again, ckpt).awaitTermination()
+    assert len({v for v, _ in again.committed_paths("renewal_bucket_changes")}) == 2
+    expected = marts.renewal_buckets(facts.counted_health(src.accounts, src.metrics, src.invoices))
+    assert not diff_rows(rows_of_spark(stream.read_renewal_buckets(again)), rows_of_spark(expected))
