@@ -94,6 +94,15 @@ _PANEL_VALUES = [
 ]
 
 
+PANEL_COLUMNS = ["account_id", "metric_month", *_PANEL_VALUES]
+
+
+def counted_panel(metrics: DataFrame) -> DataFrame:
+    """Distinct panel rows with a valid month and an account, and in ``_n`` how often each comes."""
+    panel = valid_panel(metrics).filter(F.col("account_id").isNotNull())
+    return panel.groupBy(*PANEL_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def counted_health(
     accounts: DataFrame,
     metrics: DataFrame,
@@ -125,6 +134,13 @@ def counted_health(
     partitions.  Everything is deterministic: no row ids, no dependence on
     task order.
     """
+    return health_of_counted(accounts, counted_panel(metrics), invoices, with_invoices)
+
+
+def health_of_counted(
+    accounts: DataFrame, panel: DataFrame, invoices: DataFrame | None, with_invoices: bool = True
+) -> DataFrame:
+    """``counted_health`` from panel rows that are counted already (see ``counted_panel``)."""
     acc = accounts.select(
         "account_id",
         "account_name",
@@ -134,10 +150,8 @@ def counted_health(
         "signup_date",
         "initial_arr_usd",
     ).filter(F.col("account_id").isNotNull())
-    panel = valid_panel(metrics).filter(F.col("account_id").isNotNull())
-    distinct = panel.groupBy("account_id", "metric_month", *_PANEL_VALUES).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("account_id").orderBy("metric_month", *_PANEL_VALUES)
-    rows = distinct.join(acc, "account_id", "inner").select(
+    rows = panel.join(acc, "account_id", "inner").select(
         "*", F.lag("arr_usd").over(w).alias("_prev_arr"), F.lag("active_seats").over(w).alias("_prev_seats")
     )
     measures: list[str | Column] = []

@@ -262,10 +262,13 @@ def warehouse_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def register_sql_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expose the fact and every mart as named views over ``source_dir``; returns each view's row count.
 
-    Registration is lazy: each view is the mart's plan.  The counts are
-    global aggregates unioned into one small frame.
+    The fact is derived once and kept in the shared checkpoint folder; each
+    view is a mart's plan over it.  The counts are global aggregates unioned
+    into one small frame.
     """
+    shared_dir(spark)
     wh = Warehouse.from_dir(spark, source_dir)
+    wh = Warehouse(wh.sources, wh.cfg, fact=wh.health.checkpoint())
     parts = []
     for table, attr in STORED_TABLES.items():
         getattr(wh, attr).createOrReplaceTempView(table)

@@ -157,9 +157,10 @@ class TableStore:
         """(version, path) of every committed version of ``table``, latest attempt each."""
         return [(v, c.path) for (t, v), c in self._index().items() if t == table]
 
-    def read_all(self, table: str, schema: T.StructType) -> DataFrame:
-        """Rows of every committed version of ``table`` in one scan, with a ``_version`` column."""
-        paths = [p for _, p in self.committed_paths(table)]
+    def read_all(self, table: str, schema: T.StructType, versions: list[str]) -> DataFrame:
+        """Rows of these committed versions of ``table`` in one scan, with a ``_version`` column."""
+        wanted = set(versions)
+        paths = [p for v, p in self.committed_paths(table) if v in wanted]
         if not paths:
             return self.spark.createDataFrame([], schema).withColumn("_version", F.lit(None).cast("string"))
         return (

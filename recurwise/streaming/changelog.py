@@ -6,8 +6,10 @@ A micro-batch writes the rows it changed as a version of a log table, named
 never takes its batches for those of an earlier one.  A batch replayed after a
 failure runs again, which restores the stream's state, but is not stored again
 when its version is already committed.  Folding the log keeps, per key, the row
-of the highest version: the current value.  Folding is a group-by on the key (map-side
-``max_by``), so it scales with the number of keys, not the number of batches.
+of the highest version: the current value.  At intervals the folded rows are
+stored as a version of their own, ``<newest version>-folded``, and reading
+starts from the last of those, so its cost follows the number of keys and not
+that of all batches.  One stream at a time feeds a log.
 """
 
 from __future__ import annotations
@@ -21,7 +23,11 @@ from pyspark.sql import types as T
 from recurwise.sources.store import TableStore
 
 
-def committer(store: TableStore, table: str) -> Callable[[DataFrame, int], None]:
+FOLDED = "-folded"
+FOLD_EVERY = 100  # batches
+
+
+def committer(store: TableStore, table: str, keys: list[str], fold_every: int = FOLD_EVERY) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's rows to ``table`` exactly once."""
 
     starts: dict[str, int] = {}
@@ -29,7 +35,7 @@ def committer(store: TableStore, table: str) -> Callable[[DataFrame, int], None]
     def start_of(query: str) -> int:
         if query not in starts:
             known = [v for v, _ in store.committed_paths(table)]
-            own = [int(v[:6]) for v in known if v.endswith(query)]
+            own = [int(v[:6]) for v in known if query in v]
             starts[query] = own[0] if own else 1 + max((int(v[:6]) for v in known), default=0)
         return starts[query]
 
@@ -42,14 +48,31 @@ def committer(store: TableStore, table: str) -> Callable[[DataFrame, int], None]
             store.write(table, version, batch)
         else:  # its rows are stored, but the stream's state is committed only if the batch runs
             batch.write.format("noop").mode("overwrite").save()
+        if (batch_id + 1) % fold_every == 0:
+            fold(store, table, batch.schema, keys)
 
     return commit
 
 
+def live_versions(store: TableStore, table: str) -> list[str]:
+    """The versions that hold the current rows: the last folded one and what came after it."""
+    versions = sorted(v for v, _ in store.committed_paths(table))
+    start = max((i for i, v in enumerate(versions) if v.endswith(FOLDED)), default=0)
+    return versions[start:]
+
+
+def fold(store: TableStore, table: str, schema: T.StructType, keys: list[str]) -> None:
+    """Store the current rows as one version, from which later reads start; nothing is deleted."""
+    rows = latest_per_key(store, table, schema, keys)
+    live = live_versions(store, table)
+    if len(live) > 1:
+        store.write(table, live[-1] + FOLDED, rows.select(*schema.names))
+
+
 def latest_per_key(store: TableStore, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """Current rows of a change log: the last written row of every key."""
     store.refresh()
-    log = store.read_all(table, schema)
+    log = store.read_all(table, schema, live_versions(store, table))
     values = [f.name for f in schema.fields if f.name not in keys]
     folded = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_version")).alias("_row"))
     return folded.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])

@@ -5,33 +5,31 @@ Each ``start_*`` function takes a streaming DataFrame of raw source rows
 returns the started ``StreamingQuery``; ``read_*`` returns the current result
 as the matching batch query defines it.  Aggregations keep their running
 state in Spark's state store (no watermark, so late rows still update old
-months); the revenue bridge and risk list need each account's previous row,
-so they keep a small per-account history with ``applyInPandasWithState``.
+months).  The revenue bridge and risk list need each account's previous row:
+their stream counts distinct panel rows, and reading derives the rest.
 """
 
 from __future__ import annotations
 
-import json
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from recurwise.config import DEFAULT, Thresholds
 from recurwise.functions.months import is_valid_month, month_of
 from recurwise.functions.rounding import round_count_ratio, round_ratio
-from recurwise.operators import marts
+from recurwise.operators import facts, marts
 from recurwise.sources.schemas import MONTHLY_METRICS
 from recurwise.sources.store import TableStore
 from recurwise.streaming.changelog import committer, latest_per_key
 
 
-def _start(df: DataFrame, store: TableStore, table: str, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
-    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(committer(store, table))
+def _start(
+    df: DataFrame, store: TableStore, table: str, checkpoint: str, available_now: bool, keys: list[str]
+) -> StreamingQuery:
+    w = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    w = w.foreachBatch(committer(store, table, keys))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
@@ -99,7 +97,7 @@ def start_invoice_monthly(
             F.count("days_to_pay").alias("days_n"),
         )
     )
-    return _start(agg, store, "invoice_monthly_changes", checkpoint, "update", available_now)
+    return _start(agg, store, "invoice_monthly_changes", checkpoint, available_now, INVOICE_KEYS)
 
 
 def read_invoice_monthly(store: TableStore) -> DataFrame:
@@ -131,7 +129,7 @@ SPEND_STATE = T.StructType(
 
 
 def start_marketing_rollup(spend: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(marts.marketing_rollup_exact(spend), store, "marketing_rollup_changes", checkpoint, "update", available_now)
+    return _start(marts.marketing_rollup_exact(spend), store, "marketing_rollup_changes", checkpoint, available_now, SPEND_KEYS)
 
 
 def read_marketing_rollup(store: TableStore) -> DataFrame:
@@ -211,7 +209,7 @@ def start_renewal_buckets(
         F.count("support_tickets").alias("tickets_n"),
         F.sum("intervention_flag").alias("flags"),
     )
-    return _start(agg, store, "renewal_bucket_changes", checkpoint, "update", available_now)
+    return _start(agg, store, "renewal_bucket_changes", checkpoint, available_now, BUCKET_PART_KEYS)
 
 
 def read_renewal_buckets(store: TableStore) -> DataFrame:
@@ -241,181 +239,32 @@ def read_renewal_buckets(store: TableStore) -> DataFrame:
     ).orderBy(*marts.BUCKET_KEYS)
 
 
-# ---------------------------------------------------------------- per-account history (bridge, risk)
-
-# Fields kept per panel row in an account's history; decimals travel as text.
-_HISTORY_FIELDS = [
-    ("account_name", T.StringType()),
-    ("region", T.StringType()),
-    ("segment", T.StringType()),
-    ("acquisition_channel", T.StringType()),
-    ("signup_date", T.DateType()),
-    ("initial_arr_usd", T.DecimalType(18, 2)),
-    ("arr_usd", T.DecimalType(18, 2)),
-    ("active_flag", T.IntegerType()),
-    ("seats_purchased", T.LongType()),
-    ("active_seats", T.LongType()),
-    ("feature_adoption_pct", T.DecimalType(9, 4)),
-    ("support_tickets", T.LongType()),
-    ("csat_score", T.DecimalType(5, 2)),
-    ("renewal_due_in_days", T.LongType()),
-]
-HISTORY_KEYS = ["account_id", "metric_month", "copy_no"]
-HISTORY_ROW = T.StructType(
-    [
-        T.StructField("account_id", T.StringType()),
-        T.StructField("metric_month", T.StringType()),
-        T.StructField("copy_no", T.IntegerType()),
-        *[T.StructField(n, t) for n, t in _HISTORY_FIELDS],
-        T.StructField("prior_arr_usd", T.DecimalType(18, 2)),
-        T.StructField("prior_active_seats", T.LongType()),
-        T.StructField("copies", T.LongType()),
-    ]
-)
-_STATE = T.StructType([T.StructField("rows", T.StringType())])
-
-
-def _to_json(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    if isinstance(v, Decimal):
-        return str(v)
-    if hasattr(v, "isoformat"):
-        return v.isoformat()[:10]
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _account_history(key, batches, state):
-    """Merge an account's new panel rows into its history; emit rows whose previous-row values changed.
-
-    Identical copies of an account-month within a micro-batch are counted
-    into one entry, so the history holds one entry per distinct row, however
-    many copies are delivered.  Entries are ordered by month, then
-    arrival.  An entry's first copy takes the previous entry's values; its
-    other copies take their own.  Each entry is logged as up to two rows
-    keyed (month, copy_no): the first copy, and the rest with their count.
-    A late row changes the previous-row values of the entries after it; those
-    are logged again under the same keys, replacing the earlier version when
-    the log is folded.
-    """
-    (account_id,) = key
-    hist = json.loads(state.get[0]) if state.exists else []
-    seq = max((r["_seq"] for r in hist), default=-1) + 1
-    arrived: dict[str, dict] = {}
-    for pdf in batches:  # Arrow-sized chunks; identical copies are counted, never held
-        for rec in pdf.to_dict("records"):
-            row = {n: _to_json(rec.get(n)) for n, _ in _HISTORY_FIELDS}
-            row["metric_month"] = rec["metric_month"]
-            sig = json.dumps(row, sort_keys=True)
-            if sig in arrived:
-                arrived[sig]["_n"] += 1
-                continue
-            row["_n"] = 1
-            row["_seq"] = seq
-            row["_emitted"] = None
-            seq += 1
-            arrived[sig] = row
-            hist.append(row)
-    hist.sort(key=lambda r: (r["metric_month"], r["_seq"]))
-    out = []
-    prev = None
-    entries: dict[str, int] = {}
-    for r in hist:
-        prior = (prev["arr_usd"], prev["active_seats"]) if prev else (None, None)
-        i = entries.get(r["metric_month"], 0)
-        entries[r["metric_month"]] = i + 1
-        sig = [prior[0], prior[1], i]
-        if r["_emitted"] != sig:
-            r["_emitted"] = sig
-            base = {"account_id": account_id, "metric_month": r["metric_month"], **{n: r[n] for n, _ in _HISTORY_FIELDS}}
-            out.append({**base, "copy_no": 2 * i, "prior_arr_usd": prior[0], "prior_active_seats": prior[1], "copies": 1})
-            if r["_n"] > 1:
-                out.append(
-                    {
-                        **base,
-                        "copy_no": 2 * i + 1,
-                        "prior_arr_usd": r["arr_usd"],
-                        "prior_active_seats": r["active_seats"],
-                        "copies": r["_n"] - 1,
-                    }
-                )
-        prev = r
-    state.update((json.dumps(hist),))
-    if out:
-        frame = pd.DataFrame(out)
-        for n, t in list(_HISTORY_FIELDS) + [("prior_arr_usd", T.DecimalType(18, 2))]:
-            if isinstance(t, T.DecimalType):
-                frame[n] = frame[n].map(lambda v: None if v is None else Decimal(v))
-            elif isinstance(t, T.DateType):
-                frame[n] = pd.to_datetime(frame[n]).dt.date
-        yield frame[[f.name for f in HISTORY_ROW.fields]]
-
-
-def start_account_history(
-    panel: DataFrame, accounts: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Keep each account's panel history and log every row with its current previous-row values.
+# ---------------------------------------------------------------- counted panel (bridge, risk)
+
+PANEL_STATE = T.StructType([*[MONTHLY_METRICS[c] for c in facts.PANEL_COLUMNS], T.StructField("_n", T.LongType())])
+
+
+def start_panel_counts(panel: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep every distinct panel row with the number of its copies.
 
-    The state of one account is its own rows (one per month, plus rare
-    copies), so no state grows with the number of accounts in a group.
+    Copies are combined before the shuffle, so an account with a large share
+    of all rows burdens no single task.
     """
-    rows = _valid_known(panel, accounts)
-    hist = rows.groupBy("account_id").applyInPandasWithState(
-        _account_history, HISTORY_ROW, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(hist, store, "account_history_changes", checkpoint, "append", available_now)
+    return _start(facts.counted_panel(panel), store, "panel_count_changes", checkpoint, available_now, facts.PANEL_COLUMNS)
 
 
-def read_account_history(store: TableStore) -> DataFrame:
-    """Current history rows (one per first copy, one per group of further copies, with ``copies``)."""
-    cur = latest_per_key(store, "account_history_changes", HISTORY_ROW, HISTORY_KEYS)
-    return cur.filter(F.col("copies") > 0).withColumn(
-        "utilization_pct",
-        F.when(
-            F.col("seats_purchased") != 0,
-            round_count_ratio(F.col("active_seats"), F.col("seats_purchased"), 4),
-        ),
-    )
+def read_panel_health(store: TableStore, accounts: DataFrame) -> DataFrame:
+    """The counted fact, without invoice measures, of all rows so far.
 
+    Previous-row values are worked out here, so a late row counts for the rows after it.
+    """
+    rows = latest_per_key(store, "panel_count_changes", PANEL_STATE, facts.PANEL_COLUMNS)
+    return facts.health_of_counted(accounts, rows, None, with_invoices=False)
 
-def read_revenue_bridge(store: TableStore) -> DataFrame:
-    """The bridge from the folded history, each row weighted by its number of copies."""
-    hist = read_account_history(store)
-    m = hist.select(
-        "metric_month",
-        "copies",
-        *[c.alias(n) for n, c in _movement_columns()],
-    )
-    w = F.col("copies").cast("decimal(20,0)")
-    agg = m.groupBy("metric_month").agg(*[F.sum(F.col(n) * w).alias(n) for n in marts.MOVEMENTS + ["arr_usd"]])
-    return agg.select(
-        "metric_month",
-        *[F.round(F.col(n), 2).cast("double").alias(n) for n in marts.MOVEMENTS],
-        F.round(F.col("arr_usd"), 2).cast("double").alias("ending_arr_usd"),
-    ).orderBy("metric_month")
-
-
-def _movement_columns():
-    p = F.coalesce(F.col("prior_arr_usd"), F.lit(0).cast("decimal(18,2)"))
-    a = F.col("arr_usd")
-    zero = F.lit(0).cast("decimal(18,2)")
-    return [
-        ("new_arr_usd", F.when((p == 0) & (a > 0), a).otherwise(zero)),
-        ("expansion_arr_usd", F.when((a > p) & (p > 0), a - p).otherwise(zero)),
-        ("contraction_arr_usd", F.when((p > a) & (a > 0), p - a).otherwise(zero)),
-        ("churn_arr_usd", F.when((p > 0) & (a == 0), p).otherwise(zero)),
-        ("arr_usd", a),
-    ]
 
+def read_revenue_bridge(store: TableStore, accounts: DataFrame) -> DataFrame:
+    return marts.revenue_bridge(read_panel_health(store, accounts))
 
-def read_at_risk_accounts(store: TableStore, cfg: Thresholds = DEFAULT) -> DataFrame:
-    """The latest-month risk list; counted copies are expanded back into rows (only in that month)."""
-    hist = read_account_history(store)
-    latest = hist.agg(F.max("metric_month")).scalar()
-    rows = hist.filter(F.col("metric_month") == latest).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))
-    )
-    rows = rows.withColumn("_copy_no", F.col("copy_no").cast("bigint") * F.lit(1 << 32) + F.col("_copy"))
-    return marts.at_risk_accounts(rows, cfg, latest)
+
+def read_at_risk_accounts(store: TableStore, accounts: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
+    return marts.at_risk_accounts(read_panel_health(store, accounts), cfg)

@@ -6,6 +6,7 @@ from recurwise.operators import facts, marts
 from recurwise.sources.schemas import SCHEMAS
 from recurwise.sources.store import TableStore
 from recurwise.streaming import jobs as stream
+from recurwise.streaming.changelog import fold, live_versions
 
 import fixture
 from compare import diff_rows, rows_of_spark
@@ -21,7 +22,7 @@ def _stream(spark, folder):
     return spark.readStream.schema(SCHEMAS[TABLE]).option("maxFilesPerTrigger", 1).parquet(f"{folder}/b*/*.parquet")
 
 
-def test_history_stream_with_late_row_and_restart(spark, scratch):
+def test_panel_counts_with_late_row_and_restart(spark, scratch):
     src = fixture.sources(spark)
     # arrival order puts A1's December row last: a late row that changes January's previous-row values
     late = [r for r in fixture.METRICS if r[:2] == ("2024-12", "A1")]
@@ -30,15 +31,15 @@ def test_history_stream_with_late_row_and_restart(spark, scratch):
     land, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
     _land(spark, land, early[:5], 0)
     _land(spark, land, early[5:], 1)
-    stream.start_account_history(_stream(spark, land), src.accounts, store, ckpt).awaitTermination()
+    stream.start_panel_counts(_stream(spark, land), store, ckpt).awaitTermination()
     _land(spark, land, late, 2)
     _land(spark, land, [fixture.METRICS[2]], 3)  # a re-delivered copy
-    stream.start_account_history(_stream(spark, land), src.accounts, store, ckpt).awaitTermination()
+    stream.start_panel_counts(_stream(spark, land), store, ckpt).awaitTermination()
 
     all_rows = fixture.METRICS + [fixture.METRICS[2]]
     health = facts.build_health(src.accounts, spark.createDataFrame(all_rows, SCHEMAS[TABLE]), src.invoices)
-    assert not diff_rows(rows_of_spark(stream.read_revenue_bridge(store)), rows_of_spark(marts.revenue_bridge(health)))
-    assert not diff_rows(rows_of_spark(stream.read_at_risk_accounts(store)), rows_of_spark(marts.at_risk_accounts(health)))
+    assert not diff_rows(rows_of_spark(stream.read_revenue_bridge(store, src.accounts)), rows_of_spark(marts.revenue_bridge(health)))
+    assert not diff_rows(rows_of_spark(stream.read_at_risk_accounts(store, src.accounts)), rows_of_spark(marts.at_risk_accounts(health)))
 
 
 def test_bucket_and_ingest_streams(spark, scratch):
@@ -82,3 +83,39 @@ def test_batch_stored_before_its_checkpoint_commit_runs_again(spark, scratch):
     assert len({v for v, _ in again.committed_paths("renewal_bucket_changes")}) == 2
     expected = marts.renewal_buckets(facts.counted_health(src.accounts, src.metrics, src.invoices))
     assert not diff_rows(rows_of_spark(stream.read_renewal_buckets(again)), rows_of_spark(expected))
+
+
+def test_folded_log_reads_the_same_from_one_version(spark, scratch):
+    src = fixture.sources(spark)
+    land, ckpt, store = f"{scratch}/landing", f"{scratch}/ckpt", TableStore(spark, f"{scratch}/store")
+    log = "panel_count_changes"
+    for i, rows in enumerate([fixture.METRICS[:3], fixture.METRICS[3:6]]):
+        _land(spark, land, rows, i)
+    stream.start_panel_counts(_stream(spark, land), store, ckpt).awaitTermination()
+    store.refresh()
+    assert len(live_versions(store, log)) == 2
+    fold(store, log, stream.PANEL_STATE, facts.PANEL_COLUMNS)
+    assert len(live_versions(store, log)) == 1
+    _land(spark, land, fixture.METRICS[6:] + fixture.METRICS[:1], 2)  # new rows, and a copy of a folded one
+    again = TableStore(spark, f"{scratch}/store")
+    stream.start_panel_counts(_stream(spark, land), again, ckpt).awaitTermination()
+    again.refresh()
+    assert len(live_versions(again, log)) == 2
+    panel = spark.createDataFrame(fixture.METRICS + fixture.METRICS[:1], SCHEMAS[TABLE])
+    expected = marts.revenue_bridge(facts.counted_health(src.accounts, panel, src.invoices))
+    assert not diff_rows(rows_of_spark(stream.read_revenue_bridge(again, src.accounts)), rows_of_spark(expected))
+
+
+def test_invoice_and_spend_streams(spark, scratch):
+    src = fixture.sources(spark)
+    cases = [
+        ("raw_invoices", src.invoices, stream.start_invoice_monthly, stream.read_invoice_monthly, facts.invoice_monthly),
+        ("raw_marketing_spend", src.spend, stream.start_marketing_rollup, stream.read_marketing_rollup, marts.marketing_rollup),
+    ]
+    for table, rows, start, read, batch in cases:
+        land, store = f"{scratch}/{table}", TableStore(spark, f"{scratch}/store")
+        for i in range(2):  # every row arrives twice, so the second batch updates the first one's groups
+            rows.coalesce(1).write.parquet(f"{land}/b{i}")
+        arriving = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(f"{land}/b*/*.parquet")
+        start(arriving, store, f"{scratch}/checkpoint-{table}").awaitTermination()
+        assert not diff_rows(rows_of_spark(read(store)), rows_of_spark(batch(rows.unionByName(rows))))
