@@ -88,7 +88,7 @@ def nearest(
     """
     clean = vectors.select(F.col(f"`{id_col}`").cast("long").alias("vec_id"), F.col(f"`{vector_col}`").alias("vector"), is_query.alias("asks"))
     clean = clean.where(usable(F.col("vector")) & F.col("vec_id").isNotNull()).dropDuplicates(["vec_id"])
-    lengths = [r[0] for r in clean.select(F.size("vector")).distinct().limit(100).collect()] or [0]
+    lengths = [r[0] for r in clean.select(F.size("vector")).distinct().collect()] or [0]
     parts = []
     for n in lengths:  # a table of embeddings has one length, or a few by mistake
         rows = clean.where(F.size("vector") == n)
