@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -42,6 +43,35 @@ def test_without_free_documents(docs_of):
     assert sum(len(s) > 1 for s in groups.values()) <= 40
 
 
+@pytest.mark.parametrize("alone", [1, 3])
+def test_few_free_documents(docs_of, alone):
+    rows = [(i, f"pair {i // 2}") for i in range(1600)] + [(5000 + i, f"alone {i}") for i in range(alone)]
+    _, groups = check(docs_of, rows, 8)
+    assert sum(len(s) > 1 for s in groups.values()) <= 8
+
+
+def test_common_text_beside_many_groups(docs_of):
+    rows = [(i, "one very common text") for i in range(900)] + [(1000 + i, f"group {i // 3}") for i in range(1500)]
+    rows += [(5000 + i, f"alone {i}") for i in range(240)]
+    _, groups = check(docs_of, rows, 8)
+    assert len(groups.pop("one very common text")) == 3
+    assert not [t for t, s in groups.items() if len(s) > 1]
+
+
+def test_quotas_keep_capacity():
+    rnd = random.Random(4)
+    for _ in range(200):
+        n = rnd.randint(1, 7)
+        room = [rnd.choice([0, 0, 1, 5]) for _ in range(n)]
+        flows = {(a, b): rnd.randint(1, 9) for a in range(n) for b in range(n) if a != b and rnd.random() < 0.4}
+        quota = sharding._quotas(flows, room)
+        assert all(0 < q <= flows[k] for k, q in quota.items())
+        for s in range(n):
+            assert sum(q for (_, b), q in quota.items() if b == s) - sum(q for (a, _), q in quota.items() if a == s) <= room[s]
+    assert sharding._quotas({(0, 1): 2, (1, 2): 2, (2, 0): 1}, [0, 0, 0]) == {(0, 1): 1, (1, 2): 1, (2, 0): 1}
+    assert sharding._quotas({(0, 1): 2, (1, 2): 2}, [0, 0, 1]) == {(0, 1): 1, (1, 2): 1}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a")], [(1, "same")] * 5])
 def test_small_tables(docs_of, rows):
     check(docs_of, rows, 3)
