@@ -8,6 +8,9 @@ word's own count.  The model is therefore split by word: each task counts the
 pairs of its words in the training texts, stores them as a trie and scores
 these words in all texts; sums per document complete the scores.  No task
 holds the whole model, and the texts are shuffled once, as packed hashes.
+Frequent words are split further, by the word before them.  Frequent pairs are
+few: they are counted first and scored where the texts are read, so no word or
+pair makes a task large.
 
 A shard of the trie has two levels, words and the predecessors of each, as
 monotone sequences in the manner of Elias and Fano: leading bits select a
@@ -33,11 +36,11 @@ from recurwise.llm.text import to_bytes
 from recurwise.sources.store import shared_dir
 
 END, START = np.uint64(1), np.uint64(2)  # ids of a text's end and of what stands before its first word
-FREQUENT = 20_000  # words with at least this share (1/n) of all tokens are split over shards; there are at most n
+FREQUENT = 20_000  # words and pairs with at least this share (1/n) of all tokens are frequent; there are at most n of each
 CHUNK_TOKENS = 1_500_000
 LEAST, STEPS = -12.0, 2900  # 16-bit values: log10 from -12 to 10 in steps of 1/2900
-DOCS = pa.list_(pa.struct([("doc_id", pa.int64()), ("learn", pa.bool_()), ("tokens", pa.int64())]))
-DOCS_SQL = "array<struct<doc_id:long,learn:boolean,tokens:long>>"
+DOCS = pa.struct([("doc_id", pa.int64()), ("learn", pa.bool_()), ("tokens", pa.int64()), ("sums", pa.list_(pa.float64()))])
+DOCS_SQL = "array<struct<doc_id:long,learn:boolean,tokens:long,sums:array<double>>>"
 REMEMBERED = 500_000
 
 
@@ -52,6 +55,25 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def _places(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Places of the values in a short ascending array, -1 for others."""
+    if not len(known):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return np.where(known[at] == values, at, -1)
+
+
+def _before(sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What stands before each token of some texts."""
+    before = np.r_[START, words[:-1]]
+    before[np.cumsum(sizes)[:-1]] = START
+    return before
+
+
+def _pair_keys(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return words * np.uint64(0x9E3779B97F4A7C15) + before
+
+
 class Sequence:
     """Ascending distinct 64-bit values, searchable without unpacking."""
 
@@ -95,7 +117,7 @@ class Sequence:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Totals over the training texts; ``frequent`` are the words split over shards, with their counts."""
+    """Totals over the training texts; frequent words and pairs are those of all texts, with their training counts."""
 
     documents: int
     tokens: int
@@ -103,6 +125,10 @@ class Corpus:
     discount: float
     frequent: np.ndarray
     frequent_counts: np.ndarray
+    all_tokens: int
+    pairs: np.ndarray  # ascending keys
+    pair_words: np.ndarray
+    pair_counts: np.ndarray
 
     def word_share(self, counts: np.ndarray) -> np.ndarray:
         """Discounted probability of words; a word never seen gets all that was discounted."""
@@ -126,11 +152,8 @@ class PairTrie:
 
     def _whole_counts(self, words: np.ndarray, here: np.ndarray) -> np.ndarray:
         """Counts over all shards: frequent words are spread over several."""
-        known = self.corpus.frequent
-        if not len(known):
-            return here
-        at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-        return np.where(known[at] == words, self.corpus.frequent_counts[at], here)
+        at = _places(self.corpus.frequent, words)
+        return np.where(at >= 0, np.r_[self.corpus.frequent_counts, 0][at], here)
 
     def word_counts(self, words: np.ndarray) -> np.ndarray:
         """Training count of each word."""
@@ -171,70 +194,111 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, np.
 
 
 def _totals(texts: DataFrame) -> Corpus:
-    """Exact totals over all training texts."""
+    """Exact totals over all training texts, and what is frequent in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, learn, sizes, tokens in _chunks(batches):
-            words, n = np.unique(tokens[np.repeat(np.array(learn, bool), sizes)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
-
-    counts = texts.where("learn").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    once, twice = (F.count_if(F.col("n") == k) for k in (1, 2))
-    documents = F.max(F.when(F.col("word") == int(END), F.col("n")))
-    tokens, words, n1, n2, docs = counts.agg(F.sum("n"), F.count("*"), once, twice, documents).first()
-    frequent = counts.where(F.col("n") >= max(1, (tokens or 0) / FREQUENT)).collect()  # at most FREQUENT rows
-    frequent = np.array(sorted((r.word % 2**64, r.n) for r in frequent), np.uint64).reshape(-1, 2)
+            words, place, total = np.unique(tokens, return_inverse=True, return_counts=True)
+            n = np.bincount(place[np.repeat(np.array(learn, bool), sizes)], minlength=len(words))
+            # A pair that is frequent in all texts is so in some chunks; what the others leave out is less than half its share.
+            keys = _pair_keys(tokens, _before(sizes, tokens))
+            pairs, times = np.unique(keys, return_counts=True)
+            often = times >= len(tokens) / (2 * FREQUENT)
+            none = np.zeros(often.sum(), np.int64)
+            columns = (np.r_[words, pairs[often]].view(np.int64), np.r_[n, none], np.r_[total, times[often]])
+            kind = np.repeat([False, True], [len(words), len(none)])
+            yield pa.RecordBatch.from_arrays([pa.array(kind), *map(pa.array, columns)], ["pair", "id", "n", "total"])
+
+    found = texts.mapInArrow(run, "pair boolean, id long, n long, total long")
+    counts = found.groupBy("pair", "id").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).checkpoint()
+    words = counts.where("not pair")
+    once, twice, seen = (F.count_if(c) for c in (F.col("n") == 1, F.col("n") == 2, F.col("n") > 0))
+    documents = F.max(F.when(F.col("id") == int(END), F.col("n")))
+    tokens, all_tokens, distinct, n1, n2, docs = words.agg(F.sum("n"), F.sum("total"), seen, once, twice, documents).first()
+    often = counts.where(F.col("total") >= max(1, (all_tokens or 0) / FREQUENT)).collect()  # at most FREQUENT words and as many pairs
+    frequent = np.array(sorted((r.id % 2**64, r.n) for r in often if not r.pair), np.uint64).reshape(-1, 2)
+    pairs = np.array(sorted(r.id % 2**64 for r in often if r.pair), np.uint64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, learn, sizes, tokens in _chunks(batches):
+            at = _places(pairs, _pair_keys(tokens, _before(sizes, tokens)))
+            here, first = np.unique(at, return_index=True)
+            n = np.bincount(at[(at >= 0) & np.repeat(np.array(learn, bool), sizes)], minlength=len(pairs))
+            here, first = here[here >= 0], first[here >= 0]
+            yield pa.RecordBatch.from_arrays([pa.array(here), pa.array(tokens[first].view(np.int64)), pa.array(n[here])], ["at", "word", "n"])
+
+    pair_words, pair_counts = np.zeros(len(pairs), np.uint64), np.zeros(len(pairs), np.int64)
+    if len(pairs):
+        for at, word, n in texts.mapInArrow(count, "at long, word long, n long").groupBy("at").agg(F.first("word"), F.sum("n")).collect():
+            pair_words[at], pair_counts[at] = word % 2**64, n
     discount = min(0.95, max(0.1, n1 / (n1 + 2 * n2))) if n1 else 0.5
-    return Corpus(docs or 0, tokens or 0, words, discount, frequent[:, 0].copy(), frequent[:, 1].astype(np.int64))
+    return Corpus(
+        docs or 0, tokens or 0, distinct, discount, frequent[:, 0].copy(), frequent[:, 1].astype(np.int64),
+        all_tokens or 0, pairs, pair_words, pair_counts,
+    )
 
 
-def score(
-    docs: DataFrame, learn_from: Column, strength: float = 300.0, tokens_per_shard: int = 2_500_000,
-    id_col: str = "doc_id", text_col: str = "text",
-) -> DataFrame:
-    """``doc_id, learned, n_tokens, n_known, train_tokens, base_score, score`` of every row, from whole texts.
-
-    Words are runs without ASCII white space with A-Z lower-cased; a text ends
-    with one more token.  ``learn_from`` is a condition on the rows (null:
-    false).  ``base_score`` is the log10 probability by add-one word counts,
-    ``score`` by the pair model.  Null and empty texts are just an end.
-    Repeated rows are scored, and counted, one by one.
-    """
-    shared_dir(docs.sparkSession)
-    texts = docs.select(
-        F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"),
-        F.coalesce(learn_from, F.lit(False)).alias("learn"),
-    )
-    corpus = _totals(texts)
-    shards = max(1, round(corpus.tokens / tokens_per_shard))
+def _deal(texts: DataFrame, corpus: Corpus, shards: int, strength: float) -> DataFrame:
+    """The tokens by shard, packed, and with each chunk's documents their sums over frequent pairs."""
+    counts = np.r_[corpus.frequent_counts, 0][_places(corpus.frequent, corpus.pair_words)]  # a frequent pair's word is frequent
+    weights = np.log10(corpus.pair_counts + strength * corpus.word_share(counts))
+    weights -= np.log10(np.where(corpus.pair_words == END, corpus.documents, counts) + strength)
+    values = np.stack([counts > 0, np.log10(counts + 1), weights])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
         for number, (ids, learn, sizes, words) in enumerate(_chunks(batches)):
-            before = np.r_[START, words[:-1]]
-            before[np.cumsum(sizes)[:-1]] = START
-            at = np.minimum(np.searchsorted(corpus.frequent, words), max(0, len(corpus.frequent) - 1))
-            spread = corpus.frequent[at] == words if len(corpus.frequent) else np.zeros(len(words), bool)
+            before, doc = _before(sizes, words), np.repeat(np.arange(len(sizes)), sizes)
+            pair = _places(corpus.pairs, _pair_keys(words, before))
+            done = pair >= 0
+            sums = np.stack([np.bincount(doc[done], v[pair[done]], len(sizes)) for v in values], axis=1)
+            words, before, doc = words[~done], before[~done], doc[~done]
+            spread = _places(corpus.frequent, words) >= 0
             shard = ((words ^ np.where(spread, before, 0).astype(np.uint64)) % np.uint64(shards)).astype(np.int32)
-            doc = np.repeat(np.arange(len(sizes)), sizes)
             # By shard, then word, and for frequent words by the one before: neighbours that differ little pack well.
             room = np.uint64(64 - shards.bit_length())
             near = np.where(spread, (words >> np.uint64(44) << np.uint64(44)) | (before >> np.uint64(20)), words)
             order = np.argsort((shard.astype(np.uint64) << room) | (near >> (np.uint64(64) - room)))
             ends = np.searchsorted(shard[order], np.arange(shards + 1))
-            about = [{"doc_id": i, "learn": f, "tokens": n} for i, f, n in zip(ids, learn, sizes.tolist())]
+            about = [{"doc_id": i, "learn": f, "tokens": n, "sums": v} for i, f, n, v in zip(ids, learn, sizes.tolist(), sums.tolist())]
             flags = np.packbits(np.array(learn, bool)).tobytes()
-            for k, s in enumerate(np.flatnonzero(np.diff(ends))):
+            filled = np.flatnonzero(np.diff(ends))
+            filled = filled if len(filled) else np.array([number % shards])  # the documents travel even if no token is left
+            carrier = filled[((part >> 32) + number) % len(filled)]  # not the same shard for all chunks
+            for s in filled:
                 some = order[ends[s] : ends[s + 1]]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([int(s)], pa.int32()), pa.array([part + number]), pa.array([len(sizes)], pa.int32()),
-                        pa.array([None if k else about], DOCS),  # once per chunk
+                        pa.array([about if s == carrier else None], pa.list_(DOCS)),  # once per chunk
                         *(pa.array([v], pa.binary()) for v in (flags, _pack(doc[some]), _pack(words[some]), _pack(before[some]))),
                     ],
                     ["shard", "chunk", "n_docs", "docs", "learn", "doc", "word", "before"],
                 )
 
+    return texts.mapInArrow(deal, f"shard int, chunk long, n_docs int, docs {DOCS_SQL}, learn binary, doc binary, word binary, before binary")
+
+
+def score(
+    docs: DataFrame, learn_from: Column, strength: float = 300.0, tokens_per_shard: int = 2_500_000,
+    id_col: str = "doc_id", text_col: str = "text",
+) -> DataFrame:
+    """``doc_id, learned, n_tokens, n_known, train_tokens, base_score, score`` of every row, from whole texts.
+
+    Words are runs without ASCII white space with A-Z lower-cased; a text ends
+    with one more token.  ``learn_from`` is a condition on the rows (null:
+    false).  ``base_score`` is the log10 probability by add-one word counts,
+    ``score`` by the pair model.  Null and empty texts are just an end.
+    Repeated rows are scored, and counted, one by one.
+    """
+    shared_dir(docs.sparkSession)
+    texts = docs.select(
+        F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"),
+        F.coalesce(learn_from, F.lit(False)).alias("learn"),
+    )
+    corpus = _totals(texts)
+    shards = max(1, round(corpus.all_tokens / tokens_per_shard))
+
     def score_shard(rows: pa.Table) -> pa.Table:
         """Per chunk of documents, the packed sums over this shard's words."""
         sizes = rows["n_docs"].to_numpy()
@@ -264,15 +328,16 @@ def score(
         return pa.table({"chunk": rows["chunk"], "sums": pa.array(packed, pa.binary()), "docs": rows["docs"]})
 
     def add_up(rows: pa.Table) -> pa.Table:
-        """The documents of one chunk with their sums over all shards."""
+        """The documents of one chunk with their sums over all shards and frequent pairs."""
         sums = sum(np.frombuffer(zstandard.decompress(p.as_py()), np.float64).reshape(3, -1) for p in rows["sums"])
         docs = next(d for d in rows["docs"] if d.is_valid).values
+        sums = sums + docs.field("sums").flatten().to_numpy().reshape(-1, 3).T
         return pa.table({
             "doc_id": docs.field("doc_id"), "learned": docs.field("learn"), "n_tokens": docs.field("tokens"),
-            "n_known": sums[0].astype(np.int64), "base": sums[1], "pair": sums[2],
+            "n_known": np.rint(sums[0]).astype(np.int64), "base": sums[1], "pair": sums[2],
         })
 
-    packed = texts.mapInArrow(deal, f"shard int, chunk long, n_docs int, docs {DOCS_SQL}, learn binary, doc binary, word binary, before binary")
+    packed = _deal(texts, corpus, shards, strength)
     parts = packed.groupBy("shard").applyInArrow(score_shard, f"chunk long, sums binary, docs {DOCS_SQL}")
     whole = parts.groupBy("chunk").applyInArrow(add_up, "doc_id long, learned boolean, n_tokens long, n_known long, base double, pair double")
     base = F.col("base") - F.col("n_tokens") * float(np.log10(corpus.tokens + corpus.words + 1))

@@ -56,3 +56,14 @@ def test_empty_and_unlearned(docs_of):
     assert language_model.score(docs_of([]), F.lit(True)).count() == 0
     row = language_model.score(docs_of([(1, "a b")]), F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and math.isfinite(row.score)
+
+
+@pytest.mark.parametrize("learn", [True, False])
+def test_frequent_pairs_stay_out_of_shards(docs_of, learn):
+    rnd = random.Random(2)
+    rows = [(i, " ".join(["the"] * 400 + [f"w{rnd.randint(0, 10**6)}" for _ in range(600)])) for i in range(100)] + [(100, "the the the")]
+    texts = docs_of(rows).select("doc_id", "text", F.lit(learn).alias("learn"))
+    tokens = Counter()
+    for r in language_model._deal(texts, language_model._totals(texts), 20, 5.0).collect():
+        tokens[r.shard] += len(language_model._unpack(r.word))
+    assert 50_000 < sum(tokens.values()) < 62_000 and max(tokens.values()) < 4000
