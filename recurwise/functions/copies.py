@@ -50,3 +50,8 @@ def expand(df: DataFrame) -> DataFrame:
         "_row", F.explode(F.sequence(first, F.least(first + CHUNK, F.col(COPIES)) - 1))
     )
     return rows.withColumn(ORDINAL, F.col(ORDINAL) + F.col("_row")).drop(COPIES, "_chunk", "_row")
+
+
+def first_copies(df: DataFrame) -> DataFrame:
+    """Each account-month once: of repeated copies the first, which holds the previous month's values."""
+    return df.filter(F.col(ORDINAL) == 0).drop(*count_columns(df))

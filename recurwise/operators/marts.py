@@ -7,14 +7,17 @@ plain rows of ``facts.build_health``) or a raw source and returns a lazy DataFra
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurwise.config import DEFAULT, Thresholds
-from recurwise.functions.copies import count_columns, expand, number, total
+from recurwise.functions.copies import count_columns, expand, first_copies, number, total
 from recurwise.functions.months import date_month_index, is_valid_month, month_index, month_of
 from recurwise.functions.ordering import spread_sort
-from recurwise.functions.rounding import round_decimal, round_ratio
+from recurwise.functions.rounding import round_decimal, round_ratio, round_ratio_decimal
 
 # ---------------------------------------------------------------- cohorts
 
@@ -400,30 +403,33 @@ def renewal_buckets(health: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
     )
 
 
+def risk_points(cfg: Thresholds = DEFAULT) -> dict[str, Column]:
+    """The parts that add up to the risk score, exact decimals.  Only null tickets make a part null; other nulls add 0."""
+    prior = F.coalesce(F.col("prior_active_seats"), F.lit(0)).cast("decimal(20,0)")
+    seats = F.col("active_seats").cast("decimal(20,0)")
+    zero = F.lit(0).cast("decimal(1,0)")
+    tickets = F.col("support_tickets").cast("decimal(20,0)")
+    return {
+        "seat_loss_points": F.when(prior > seats, F.lit(cfg.risk_seat_loss_weight) * (prior - seats)).otherwise(zero),
+        "ticket_points": F.when(
+            F.col("support_tickets") >= cfg.high_tickets, tickets * F.lit(cfg.risk_high_ticket_weight)
+        ).otherwise(tickets * F.lit(cfg.risk_ticket_weight)),
+        "satisfaction_points": F.when(
+            F.col("csat_score") < F.lit(cfg.low_csat), F.lit(cfg.risk_csat_weight) * (F.lit(cfg.low_csat) - F.col("csat_score"))
+        ).otherwise(zero),
+        "renewal_points": F.when(F.col("renewal_due_in_days") <= cfg.exposure_days, F.lit(cfg.risk_renewal_points)).otherwise(zero),
+        "utilization_points": F.when(
+            F.col("utilization_pct") < F.lit(cfg.low_utilization), F.lit(cfg.risk_low_utilization_points)
+        ).otherwise(zero),
+    }
+
+
 def risk_score(cfg: Thresholds = DEFAULT) -> Column:
     """Additive risk score, exact decimal arithmetic, rounded to 1 place half away from zero.
 
     Null tickets make the score null; any other null input adds 0.
     """
-    prior = F.coalesce(F.col("prior_active_seats"), F.lit(0)).cast("decimal(20,0)")
-    seats = F.col("active_seats").cast("decimal(20,0)")
-    zero = F.lit(0).cast("decimal(1,0)")
-    tickets = F.col("support_tickets").cast("decimal(20,0)")
-    seat_loss = F.when(prior > seats, F.lit(cfg.risk_seat_loss_weight) * (prior - seats)).otherwise(zero)
-    ticket_load = F.when(
-        F.col("support_tickets") >= cfg.high_tickets, tickets * F.lit(cfg.risk_high_ticket_weight)
-    ).otherwise(tickets * F.lit(cfg.risk_ticket_weight))
-    csat = F.when(
-        F.col("csat_score") < F.lit(cfg.low_csat),
-        F.lit(cfg.risk_csat_weight) * (F.lit(cfg.low_csat) - F.col("csat_score")),
-    ).otherwise(zero)
-    renewal = F.when(F.col("renewal_due_in_days") <= cfg.exposure_days, F.lit(cfg.risk_renewal_points)).otherwise(
-        zero
-    )
-    util = F.when(F.col("utilization_pct") < F.lit(cfg.low_utilization), F.lit(cfg.risk_low_utilization_points)).otherwise(
-        zero
-    )
-    return F.round(seat_loss + ticket_load + csat + renewal + util, 1)
+    return F.round(reduce(operator.add, risk_points(cfg).values()), 1)
 
 
 def risk_scores(health: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
@@ -451,7 +457,12 @@ AT_RISK_COLUMNS = [
 
 def at_risk_rows(health: DataFrame, latest_month: Column, cfg: Thresholds = DEFAULT) -> DataFrame:
     """Active rows of ``latest_month`` with their risk score, published types, unordered."""
-    rows = health.filter((F.col("metric_month") == latest_month) & (F.col("active_flag") == 1)).select(
+    return expand(scored_accounts(health.filter(F.col("metric_month") == latest_month), cfg))
+
+
+def scored_accounts(health: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
+    """The same for every month of ``health``, identical rows still counted."""
+    return health.filter(F.col("active_flag") == 1).select(
         "metric_month",
         "account_id",
         "account_name",
@@ -467,7 +478,6 @@ def at_risk_rows(health: DataFrame, latest_month: Column, cfg: Thresholds = DEFA
         risk_score(cfg).cast("double").alias("risk_score"),
         *count_columns(health),
     )
-    return expand(rows)
 
 
 def at_risk_accounts(health: DataFrame, cfg: Thresholds = DEFAULT, latest: Column | None = None) -> DataFrame:
@@ -486,3 +496,28 @@ def at_risk_accounts(health: DataFrame, cfg: Thresholds = DEFAULT, latest: Colum
         F.col("arr_usd").desc_nulls_last(),
         F.col("account_id").asc_nulls_last(),
     )
+
+
+def risk_score_drivers(health: DataFrame, latest: Column, cfg: Thresholds = DEFAULT) -> DataFrame:
+    """The parts of each at-risk account's score, which weighs most, and how far adoption lies behind the segment.
+
+    The segment's mean adoption is that of its scorecard: all rows of the
+    month count.  It is one row per segment, however many accounts.
+    """
+    month = health.filter(F.col("metric_month") == latest)
+    adoption = month.groupBy(F.col("segment").alias("_segment")).agg(*_engagement_sums(month)).select(
+        "_segment", round_ratio_decimal(F.col("_adopt_sum"), F.col("_adopt_n"), 4, num_scale=4).alias("_mean")
+    )
+    parts = risk_points(cfg)
+    largest = F.greatest(*[F.col(p) for p in parts])  # passes nulls over
+    driver = F.coalesce(*[F.when((F.col(p) == largest) & (largest > 0), F.lit(p)) for p in parts])
+    scored = first_copies(month).filter("active_flag = 1").select(
+        "account_id", "segment", "feature_adoption_pct", risk_score(cfg).alias("risk_score"), *[c.alias(p) for p, c in parts.items()]
+    )
+    return scored.join(adoption, F.col("segment").eqNullSafe(F.col("_segment")), "left").select(
+        "account_id",
+        F.col("risk_score").cast("double").alias("risk_score"),
+        *[F.col(p).cast("double").alias(p) for p in parts],
+        driver.alias("main_driver"),
+        (F.col("_mean") - F.col("feature_adoption_pct")).cast("double").alias("adoption_gap_pct"),
+    )

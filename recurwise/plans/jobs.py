@@ -8,9 +8,9 @@ store output (builds, exports, refreshes, streams) live in ``pipeline``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from recurwise.operators import approx, checks, facts, marts, questions, reports
+from recurwise.operators import acquisition, approx, billing, checks, engagement, facts, lifecycle, marts, questions, reports
 from recurwise.plans.warehouse import Warehouse
 from recurwise.sources.loaders import read_sources
 
@@ -230,6 +230,56 @@ def dashboard_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return _marts(spark, source_dir, *_ALL_REPORT_MARTS).dashboard_snapshot
 
 
+# ---------------------------------------------------------------- accounts, cohorts and channels over time
+
+
+def _latest(wh: Warehouse) -> Column:
+    return facts.latest_fact_month(wh.sources.accounts, wh.sources.metrics)
+
+
+def billing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir)
+    return billing.billing_reconciliation(s.accounts, s.metrics, s.invoices)
+
+
+def risk_score_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return lifecycle.risk_score_backtest(wh.health, _latest(wh))
+
+
+def risk_score_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return marts.risk_score_drivers(wh.health, _latest(wh))
+
+
+def activity_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return lifecycle.activity_spells(wh.health, _latest(wh))
+
+
+def account_lifetime_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.account_lifetime_curve(_wh(spark, source_dir).health)
+
+
+def rolling_channel_activation(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return acquisition.rolling_channel_activation(wh.channel_acquisition, wh.channel_activation)
+
+
+def cohort_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return acquisition.cohort_drivers(wh.health, wh.sources.invoices)
+
+
+def channel_first_year_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return acquisition.channel_first_year_value(wh.sources.accounts, wh.health, wh.sources.spend, _latest(wh))
+
+
+def engagement_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return engagement.engagement_percentiles(_wh(spark, source_dir).health)
+
+
 # ---------------------------------------------------------------- approximate counts
 
 
