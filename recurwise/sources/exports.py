@@ -26,6 +26,10 @@ CSV_OPTIONS: dict[str, str] = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Empty text is written as two quote marks and null as nothing.  On reading Spark turns every value that equals
+# `nullValue` into null, so there it is a lone NUL character, and quoted emptiness stays empty text.
+CSV_READ_OPTIONS: dict[str, str] = CSV_OPTIONS | {"nullValue": "\0", "emptyValue": ""}
+
 
 def plain_number(col: Column) -> Column:
     """A double as plain decimal text: no exponent, no trailing zeros."""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from recurwise.sources.exports import CSV_OPTIONS
+from recurwise.sources.exports import CSV_READ_OPTIONS
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -178,5 +178,5 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         if c.format == "csv":
-            reader = reader.options(**CSV_OPTIONS)
+            reader = reader.options(**CSV_READ_OPTIONS)
         return reader.load(c.path)

@@ -41,8 +41,8 @@ def test_retention_agrees_with_the_bridge(spark, data_root):
     assert total.select(columns).orderBy("metric_month").collect() == bridge
 
 
-def test_csv_keeps_spaces_around_text(spark, scratch):
-    texts = [" Western Europe", "Western Europe", "tab\t", None, " ", 'a "b", c']
+def test_csv_keeps_spaces_and_tells_null_from_empty_text(spark, scratch):
+    texts = [" Western Europe", "Western Europe", "tab\t", None, "", "\"\"", " ", 'a "b", c']
     df = spark.createDataFrame(list(enumerate(texts)), "id long, region string")
     store = TableStore(spark, scratch)
     store.write("regions", "1", exports.csv_ready(df), "csv", exports.CSV_OPTIONS)

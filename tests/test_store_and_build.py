@@ -100,7 +100,7 @@ def test_source_csv_round_trip(spark, scratch):
     accounts = fixture.ACCOUNTS + [("A5", 'Quote "Co", Ltd\nSecond line', None, "small", None, None, None)]
     df = spark.createDataFrame(accounts, src.accounts.schema)
     exports.csv_ready(df).write.options(**exports.CSV_OPTIONS).csv(f"{scratch}/acc")
-    back = spark.read.schema(src.accounts.schema).options(**exports.CSV_OPTIONS).csv(f"{scratch}/acc")
+    back = spark.read.schema(src.accounts.schema).options(**exports.CSV_READ_OPTIONS).csv(f"{scratch}/acc")
     assert not diff_rows(rows_of_spark(back), rows_of_spark(df))
 
 
