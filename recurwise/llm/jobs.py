@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurwise.llm import code_search, language_model, line_dedup, mixing, sentencepiece, sharding, simhash, token_counts, toxicity, vector_search
+from recurwise.llm import code_search, language_model, line_dedup, line_rules, mixing, sentencepiece, sharding, simhash, token_counts, toxicity, vector_search
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
@@ -101,3 +101,8 @@ def masked_token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: str
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every hundredth embedding, its ten nearest others by Euclidean distance."""
     return vector_search.nearest(_read(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def line_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's quality figures, and whether enough of it is left once its failing lines are gone."""
+    return line_rules.measure(_read(spark, source_dir, "documents"))
