@@ -26,22 +26,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recurwise.llm.text import to_bytes
 from recurwise.sources.store import shared_dir
 
 END, START = np.uint64(1), np.uint64(2)  # ids of a text's end and of what stands before its first word
 FREQUENT = 20_000  # words and pairs with at least this share (1/n) of all tokens are frequent; there are at most n of each
-CHUNK_TOKENS = 1_500_000
+CHUNK_BYTES = 10_000_000  # of text handled at a time
+LONG_WORD = 128  # bytes
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 LEAST, STEPS = -12.0, 2900  # 16-bit values: log10 from -12 to 10 in steps of 1/2900
 DOCS = pa.struct([("doc_id", pa.int64()), ("learn", pa.bool_()), ("tokens", pa.int64()), ("sums", pa.list_(pa.float64()))])
 DOCS_SQL = "array<struct<doc_id:long,learn:boolean,tokens:long,sums:array<double>>>"
-REMEMBERED = 500_000
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -170,27 +171,61 @@ class PairTrie:
         return out
 
 
+def word_ids(words: pa.StringArray) -> np.ndarray:
+    """64-bit hashes of the words, all of them eight bytes at a time; of very long words by another hash."""
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    data = np.r_[np.frombuffer(words.buffers()[2] or b"", np.uint8), np.zeros(8, np.uint8)]
+    blocks = np.lib.stride_tricks.sliding_window_view(data, 8)
+    size, at, out = np.diff(offsets), np.arange(len(words)), np.zeros(len(words), np.uint64)
+    for done in range(0, LONG_WORD, 8):
+        at = at[size[at] > done]
+        block = np.ascontiguousarray(blocks[offsets[at] + done]).view("<u8").ravel() & LOW_BYTES[np.minimum(size[at] - done, 8)]
+        mixed = (out[at] ^ block ^ np.uint64(done + 1)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        out[at] = mixed ^ mixed >> np.uint64(32)
+    for i in at[size[at] > LONG_WORD]:
+        out[i] = xxhash.xxh64_intdigest(data[offsets[i] : offsets[i + 1]].tobytes())
+    return out
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Token counts per text, and the tokens: word hashes, then the end."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    found = words.flatten()
+    real = pc.greater(pc.binary_length(found), 0).to_numpy(zero_copy_only=False)  # white space at an end leaves empty words
+    counts = np.diff(np.r_[0, np.cumsum(real)][words.offsets.to_numpy() - words.offsets[0].as_py()])
+    ends = np.cumsum(counts + 1) - 1
+    coded = found.dictionary_encode()
+    out = np.full(counts.sum() + len(counts), END, np.uint64)
+    is_word = np.ones(len(out), bool)
+    is_word[ends] = False
+    out[is_word] = word_ids(coded.dictionary)[coded.indices.to_numpy()[real]]
+    return counts + 1, out
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, np.ndarray, np.ndarray]]:
-    """Ids, learn flags, token counts and tokens (word hashes, then the end) of some documents at a time."""
-    known: dict[bytes, int] = {}
-    ids, learn, sizes, tokens, n = [], [], [], [], 0
+    """Ids, learn flags, token counts and tokens of some documents at a time."""
+    waiting: list[pa.RecordBatch] = []
+    size = 0
     for b in batches:
-        for doc, text, flag in zip(b.column(0).to_pylist(), to_bytes(b.column(1)), b.column(2).to_pylist()):
-            words = (text or b"").lower().split()
-            if len(known) > REMEMBERED:
-                known.clear()
-            for w in set(words).difference(known):
-                known[w] = xxhash.xxh64_intdigest(w)
-            tokens.append(np.array([*map(known.__getitem__, words), END], np.uint64))
-            ids.append(doc)
-            learn.append(flag)
-            sizes.append(len(words) + 1)
-            n += len(words) + 1
-            if n >= CHUNK_TOKENS:
-                yield ids, learn, np.array(sizes), np.concatenate(tokens)
-                ids, learn, sizes, tokens, n = [], [], [], [], 0
-    if ids:
-        yield ids, learn, np.array(sizes), np.concatenate(tokens)
+        lengths = np.cumsum(pc.fill_null(pc.binary_length(b.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+        start = 0
+        while start < b.num_rows:
+            before = lengths[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(lengths, before + CHUNK_BYTES - size, "right")))
+            waiting.append(b.slice(start, end - start))
+            size += lengths[min(end, b.num_rows) - 1] - before
+            start = end
+            if size >= CHUNK_BYTES or start < b.num_rows:
+                yield _chunk(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield _chunk(waiting)
+
+
+def _chunk(parts: list[pa.RecordBatch]) -> tuple[list, list, np.ndarray, np.ndarray]:
+    rows = pa.Table.from_batches(parts).combine_chunks()
+    return rows.column(0).to_pylist(), rows.column(2).to_pylist(), *_tokens(rows.column(1).chunk(0))
 
 
 def _totals(texts: DataFrame) -> Corpus:

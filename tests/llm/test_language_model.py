@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,23 @@ def test_against_plain_counts(docs_of, per_shard):
     assert all(abs(a[5] - b[5]) <= 2e-4 * a[1] for a, b in zip(got, want))
 
 
+def test_tokens_are_words_and_ends(monkeypatch):
+    rnd = random.Random(1)
+    texts = [None, "", " ", "\t\x0b a\x0cB\r\nb ", "é É\x85x", "w" * 500 + " " + "w" * 501 + " " + "w" * 500]
+    texts += ["".join(rnd.choice("aAbé \n") for _ in range(rnd.randrange(60))) for _ in range(500)]
+    ids = {}
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 700)
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts), pa.array([True] * len(texts))], ["doc_id", "text", "learn"])
+    seen = []
+    for docs, _, sizes, tokens in language_model._chunks(iter([batch.slice(0, 100), batch.slice(100, 0), batch.slice(100)])):
+        for doc, text in zip(docs, np.split(tokens, np.cumsum(sizes)[:-1])):
+            words = (texts[doc] or "").encode().lower().split()
+            assert len(text) == len(words) + 1 and text[-1] == language_model.END
+            assert all(ids.setdefault(w, t) == t for w, t in zip(words, text))
+            seen.append(doc)
+    assert seen == list(range(len(texts))) and len(set(ids.values())) == len(ids)
+
+
 def test_sequence_finds_members_only():
     rnd = np.random.default_rng(3)
     for top in (300, 10**6, 2**40, 2**64 - 1):
