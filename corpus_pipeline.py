@@ -30,11 +30,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near duplicates stays: the one with the smallest id.
 
-    Rows without an id can't be told apart and stay.
+    Repeated rows of it go too, but another text under the same id stays, as
+    do rows without an id, which can't be told apart.
     """
     found = simhash.near_duplicates(docs, shingle=3, max_bits=3)
     kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("__id")).distinct()
-    one_each = docs.join(kept, F.col("doc_id") == F.col("__id")).drop("__id").dropDuplicates(["doc_id"])
+    one_each = docs.join(kept, F.col("doc_id") == F.col("__id")).withColumn("__text", F.xxhash64("text"))
+    one_each = one_each.dropDuplicates(["__id", "__text"]).drop("__id", "__text")
     return one_each.unionByName(docs.where("doc_id is null"))
 
 
