@@ -6,7 +6,8 @@ together; each part i gets a threshold t_i with ``sum(t_i) = max_bits - parts +
 Two fingerprints within ``max_bits`` must then agree up to t_i bits on some
 part i, so it is enough to probe each part with all values within t_i of the
 fingerprint's own and to verify the full distance.  The thresholds may differ;
-dynamic programming picks those with the least estimated work.
+dynamic programming picks the number of parts and the thresholds with the
+least estimated work.
 
 Equal fingerprints are collapsed before anything is joined, so a text copied
 any number of times costs one probe.
@@ -97,13 +98,14 @@ def group_bits(n: int, both: np.ndarray, parts: int) -> list[list[int]]:
     return groups
 
 
-def allocate_thresholds(n: int, both: np.ndarray, groups: list[list[int]], max_bits: int) -> list[int]:
-    """The thresholds (-1: part not probed) that sum to ``max_bits - parts + 1`` with the least estimated work.
+def allocate_thresholds(n: int, both: np.ndarray, groups: list[list[int]], max_bits: int) -> tuple[float, list[int]]:
+    """The least estimated work, and the thresholds (-1: part not probed) that sum to ``max_bits - parts + 1`` with it.
 
     Work of a part at threshold t: its probes, and the candidates they meet,
     estimated from how often two codes disagree on each of its bits.
     """
-    p = both.diagonal() / max(n, 1)
+    n = max(n, 1)
+    p = both.diagonal() / n
     best = {0: (0.0, [])}
     for part in groups:
         apart = np.array([1.0])  # chance that two codes differ in 0, 1, ... of the part's bits
@@ -118,17 +120,24 @@ def allocate_thresholds(n: int, both: np.ndarray, groups: list[list[int]], max_b
                 if spent + t not in step or cost + w < step[spent + t][0]:
                     step[spent + t] = (cost + w, [*chosen, t])
         best = step
-    return best[max_bits - len(groups) + 1][1]
+    return best[max_bits - len(groups) + 1]
+
+
+def choose_parts(n: int, both: np.ndarray, max_bits: int) -> tuple[list[list[int]], list[int]]:
+    """The grouping of the bits, and its thresholds, that need the least work: few parts for many codes, more for few."""
+    counts = range(min(2, max_bits + 1), max_bits + 2)
+    plans = [(allocate_thresholds(n, both, groups, max_bits), groups) for groups in (group_bits(n, both, k) for k in counts)]
+    (_, thresholds), groups = min(plans, key=lambda p: p[0][0])
+    return groups, thresholds
 
 
-def near_pairs(codes: DataFrame, max_bits: int = 3, parts: int = 3) -> DataFrame:
+def near_pairs(codes: DataFrame, max_bits: int = 3) -> DataFrame:
     """``a, b``: nodes whose distinct fingerprints differ in at most ``max_bits`` bits, from ``codes(node, fingerprint)``.
 
     A pair may come once for each part that finds it.
     """
     n, both = _bit_statistics(codes)
-    groups = group_bits(n, both, parts)
-    thresholds = allocate_thresholds(n, both, groups, max_bits)
+    groups, thresholds = choose_parts(n, both, max_bits)
 
     def signed(mask: int) -> int:
         return mask - (1 << 64) if mask >> 63 else mask
@@ -151,7 +160,7 @@ def near_pairs(codes: DataFrame, max_bits: int = 3, parts: int = 3) -> DataFrame
 
 
 def near_duplicates(
-    docs: DataFrame, shingle: int = 3, max_bits: int = 3, parts: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id, fingerprint, component_id``: the smallest document id that links of close fingerprints lead to.
 
@@ -162,6 +171,6 @@ def near_duplicates(
     shared_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
     codes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
-    linked = connected_components(near_pairs(codes.where("node is not null"), max_bits, parts))
+    linked = connected_components(near_pairs(codes.where("node is not null"), max_bits))
     groups = codes.join(linked, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -37,7 +37,16 @@ def test_components_of_chains_and_loops(spark):
     assert got.count() == len(nodes)
 
 
-def test_all_close_codes_are_found(spark):
+def test_parts_follow_the_number_of_codes():
+    even = np.full((64, 64), 0.25) + np.eye(64) * 0.25  # independent bits, each set in half of the codes
+    parts = [len(simhash.choose_parts(n, even * n, 3)[0]) for n in (0, 10**3, 10**6, 10**10)]
+    assert parts[0] == 4 and parts[-1] == 2 and parts == sorted(parts, reverse=True)
+    for bits in (0, 1, 5):
+        groups, thresholds = simhash.choose_parts(1000, even * 1000, bits)
+        assert sorted(b for g in groups for b in g) == list(range(64)) and sum(thresholds) == bits - len(groups) + 1
+
+
+def test_all_close_codes_are_found(spark, monkeypatch):
     rnd = random.Random(9)
     codes = [rnd.getrandbits(64) for _ in range(150)]
     for c in list(codes):
@@ -46,7 +55,13 @@ def test_all_close_codes_are_found(spark):
     df = spark.createDataFrame([(i, int(c)) for i, c in enumerate(codes.view(np.int64))], "node long, fingerprint long")
     close = np.argwhere(np.triu(np.bitwise_count(codes[:, None] ^ codes[None]) <= 3, 1))
     for parts in (2, 3, 4):
-        got = {tuple(sorted(r)) for r in simhash.near_pairs(df, 3, parts).collect()}
+
+        def choose(n, both, max_bits, parts=parts):
+            groups = simhash.group_bits(n, both, parts)
+            return groups, simhash.allocate_thresholds(n, both, groups, max_bits)[1]
+
+        monkeypatch.setattr(simhash, "choose_parts", choose)
+        got = {tuple(sorted(r)) for r in simhash.near_pairs(df, 3).collect()}
         assert got == {tuple(map(int, p)) for p in close}, parts
 
 
