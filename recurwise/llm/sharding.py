@@ -15,6 +15,8 @@ large part of all documents weighs no more than any other.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,13 +139,27 @@ def _room(state: DataFrame, capacity: list[int]) -> list[int]:
     return [c - load.get(s, 0) for s, c in enumerate(capacity)]
 
 
-def propagate(members: DataFrame, capacity: list[int], rounds: int = 24) -> DataFrame:
+def _apart(state: DataFrame) -> DataFrame:
+    """Groups that are cut, with the number of members outside their best shard."""
+    parts = F.collect_list(F.struct("shard", "n")).alias("parts")  # one per shard at most
+    return state.groupBy("link").agg((F.sum("n") - F.max("n")).alias("apart"), parts).where("apart > 0")
+
+
+def propagate(members: DataFrame, capacity: list[int], patience: int = 4) -> DataFrame:
     """Groups gathered in as few shards as capacity allows: ``link, shard, n`` in and out.
 
-    ``capacity`` has an entry per shard.  Only sums per pair of shards come to the driver.
+    ``capacity`` has an entry per shard.  Ends when no move is admitted, or
+    when ``patience`` rounds on end bring no more members together.  Only sums
+    per pair of shards come to the driver.
     """
     spark, state = members.sparkSession, members.checkpoint()
-    for number in range(rounds):
+    least, idle = None, 0
+    for number in count():
+        apart = _apart(state).agg(F.sum("apart")).first()[0] or 0
+        idle = 0 if least is None or apart < least else idle + 1
+        least = apart if least is None else min(least, apart)
+        if not apart or idle == patience:
+            break
         chance = (F.pmod(F.xxhash64("link", "shard", F.lit(number)), F.lit(1 << 30)) + 1) / float((1 << 30) + 1)
         pick = F.max_by("shard", F.struct(F.log(chance) / F.col("n"), "shard")).alias("to")  # as likely as it has members
         wishes = state.join(state.groupBy("link").agg(pick), "link").where("shard <> to").checkpoint()
@@ -166,25 +182,29 @@ def propagate(members: DataFrame, capacity: list[int], rounds: int = 24) -> Data
 
 
 def _unite(state: DataFrame, capacity: list[int]) -> DataFrame:
-    """Cut groups move whole to a shard with room for them, while there is one."""
+    """Cut groups move whole to a shard with room for them, while there is one, those that lack fewest members first."""
     while True:
-        parts = F.collect_list(F.struct("shard", "n")).alias("parts")  # one per shard at most
-        cut = state.groupBy("link").agg(F.sum("n").alias("n"), parts).where(F.size("parts") > 1)
-        room, change = _room(state, capacity), []
-        for link, _, parts in cut.orderBy("n", "link").limit(AT_ONCE).collect():
-            here = dict(parts)
-            lacking = {s: sum(here.values()) - here.get(s, 0) for s in range(len(room))}
-            to = max((s for s in lacking if room[s] >= lacking[s]), key=lambda s: (room[s] - lacking[s], -s), default=None)
-            if to is not None:
-                for s, n in [*((s, -n) for s, n in here.items() if s != to), (to, lacking[to])]:
-                    room[s] -= n
-                    change.append((link, s, n))
+        cut, room, change, after = _apart(state).checkpoint(), _room(state, capacity), [], (0, "")
+        while len(change) < AT_ONCE:  # a group that lacks more members than any shard has room for can't move
+            further = (F.col("apart") <= max(room)) & (F.struct("apart", "link") > F.struct(F.lit(after[0]).cast("long"), F.lit(after[1])))
+            page = cut.where(further).orderBy("apart", "link").limit(AT_ONCE).collect()
+            for link, apart, parts in page:
+                here = dict(parts)
+                lacking = {s: sum(here.values()) - here.get(s, 0) for s in range(len(room))}
+                to = max((s for s in lacking if room[s] >= lacking[s]), key=lambda s: (room[s] - lacking[s], -s), default=None)
+                if to is not None:
+                    for s, n in [*((s, -n) for s, n in here.items() if s != to), (to, lacking[to])]:
+                        room[s] -= n
+                        change.append((link, s, n))
+                after = (apart, link)
+            if len(page) < AT_ONCE:
+                break
         if not change:
             return state
         state = _changed(state, state.sparkSession.createDataFrame(change, STATE))
 
 
-def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` of every row; shards' counts differ by one at most.
 
     Size is the text's UTF-8 bytes plus 16, a null text having none.  Slots
@@ -203,7 +223,7 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 24, id_col:
     groups, room = rows.groupBy("link").agg(F.count("*").alias("n")).where("n > 1").checkpoint(), list(capacity)
     large = F.col("n") > total / shards / PARTS
     first = _place_large([tuple(r) for r in groups.where(large).collect()], room)
-    others = _unite(propagate(_deal_in_turn(groups.where(~large), room), room, rounds), room)
+    others = _unite(propagate(_deal_in_turn(groups.where(~large), room), room), room)
     state = others.unionByName(docs.sparkSession.createDataFrame(first, STATE)).checkpoint()
     load = dict(state.groupBy("shard").agg(F.sum("n")).collect())
     end, fill = 0, []

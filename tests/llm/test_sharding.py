@@ -58,6 +58,15 @@ def test_common_text_beside_many_groups(docs_of):
     assert not [t for t, s in groups.items() if len(s) > 1]
 
 
+def test_groups_that_do_not_fit_hold_up_no_others(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "AT_ONCE", 2)
+    # Five pairs are cut between full shards.  One large group lacks a single member, and there is room for it.
+    cut = [(f"pair {i}", s, 1) for i in range(5) for s in (0, 1)] + [("large", 1, 1), ("large", 2, 50)]
+    state = sharding._unite(spark.createDataFrame(cut, sharding.STATE), [5, 6, 51])
+    assert [tuple(r) for r in state.where("link = 'large'").collect()] == [("large", 2, 51)]
+    assert sorted(r["sum(n)"] for r in state.groupBy("shard").sum("n").collect())[-1] == 51
+
+
 def test_quotas_keep_capacity():
     rnd = random.Random(4)
     for _ in range(200):
