@@ -24,10 +24,18 @@ FLIPS = [np.array([sum(1 << b for b in bits) for bits in combinations(range(WIDT
 PROBED_TOGETHER = 1 << 20  # segment values looked up at a time
 
 
-def sign_code(vector: Column, bits: int = 64) -> Column:
-    """The signs of a vector's components as one long, first component highest; null unless there are ``bits``."""
-    code = F.aggregate(vector, F.lit(0).cast("long"), lambda c, x: F.shiftleft(c, 1).bitwiseOR(F.when(x > 0, 1).otherwise(0).cast("long")))
-    return F.when(F.size(vector) == bits, code)
+def sign_code(vector: Column) -> Column:
+    """The signs of a vector's components as one long, first component highest.
+
+    Up to 64 components; those that a shorter vector lacks count as not
+    positive, and a longer one is an error.  Vectors that are null or empty or
+    hold null or NaN have no code.
+    """
+    bits = F.aggregate(vector, F.lit(0).cast("long"), lambda c, x: F.shiftleft(c, 1).bitwiseOR(F.when(x > 0, 1).otherwise(0).cast("long")))
+    usable = (F.size(vector) > 0) & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x))
+    too_long = F.raise_error(F.concat(F.lit("vectors of more than 64 components have no sign code: "), F.size(vector).cast("string")))
+    padding = F.greatest(F.lit(0), F.lit(64) - F.size(vector))
+    return F.when(usable, F.when(F.size(vector) > 64, too_long.cast("long")).otherwise(F.call_function("shiftleft", bits, padding)))
 
 
 def _search(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:

@@ -41,13 +41,20 @@ def test_codes_against_brute_force(spark, vectors):
     wide = np.random.default_rng(2).normal(size=(3000, 64))
     wide[500:1500] = wide[500]
     wide[1500:1600] = np.abs(wide[1500:1600])
-    rows = [(int(i), v.tolist()) for i, v in zip(ids, wide)] + [(9000, None), (9020, [1.0]), (None, [1.0] * 64)]
+    rows = [(int(i), v.tolist()) for i, v in zip(ids, wide)] + [(9000, None), (9020, []), (9040, [float("nan")] * 64), (9060, [None] * 64), (None, [1.0] * 64)]
     codes = spark.createDataFrame(rows + rows[:50], "vec_id long, embedding array<double>").select("vec_id", code_search.sign_code(F.col("embedding")).alias("code"))
     got = {tuple(r) for r in code_search.nearest_codes(codes, F.col("vec_id") % 20 == 0, k=10, rows_per_tile=700, queries_per_tile=60).collect()}
     signs = wide > 0
     assert got == nearest(ids, ids[::20], (signs[::20, None] != signs[None]).sum(2), 10)
 
 
+def test_codes_of_other_lengths(spark):
+    codes = lambda *vectors: spark.createDataFrame([(v,) for v in vectors], "v array<double>").select(code_search.sign_code(F.col("v"))).collect()
+    assert [r[0] % 2**64 for r in codes([1.0, -1.0, 2.0], [-1.0] + [1.0] * 63)] == [0b101 << 61, 2**63 - 1]
+    with pytest.raises(Exception, match="more than 64 components"):
+        codes([1.0] * 65)
+
+
 def test_few_rows(spark):
     few = spark.createDataFrame([(0, [1.0] * 64), (20, [-1.0] * 64), (3, [1.0] * 64)], "vec_id long, embedding array<float>")
     asks = F.col("vec_id") % 20 == 0
