@@ -26,6 +26,7 @@ SPREAD = 256  # windows that the members of a large group are ranked in
 LARGE = 1000
 PARTS = 32  # groups of more than this part (1/n) of a shard are placed first; there are at most n per shard
 AT_ONCE = 10_000  # cut groups that the driver finds room for at a time
+PROGRESS = 0.95  # rounds go on while the members apart from their group become fewer than this part
 STATE = "link string, shard int, n long"
 
 
@@ -149,15 +150,17 @@ def propagate(members: DataFrame, capacity: list[int], patience: int = 4) -> Dat
     """Groups gathered in as few shards as capacity allows: ``link, shard, n`` in and out.
 
     ``capacity`` has an entry per shard.  Ends when no move is admitted, or
-    when ``patience`` rounds on end bring no more members together.  Only sums
-    per pair of shards come to the driver.
+    when ``patience`` rounds on end bring hardly more members together.  Only
+    sums per pair of shards come to the driver.
     """
     spark, state = members.sparkSession, members.checkpoint()
     least, idle = None, 0
     for number in count():
         apart = _apart(state).agg(F.sum("apart")).first()[0] or 0
-        idle = 0 if least is None or apart < least else idle + 1
-        least = apart if least is None else min(least, apart)
+        if least is None or apart < PROGRESS * least:
+            least, idle = apart, 0
+        else:
+            idle += 1
         if not apart or idle == patience:
             break
         chance = (F.pmod(F.xxhash64("link", "shard", F.lit(number)), F.lit(1 << 30)) + 1) / float((1 << 30) + 1)
