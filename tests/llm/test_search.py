@@ -43,7 +43,7 @@ def test_codes_against_brute_force(spark, vectors):
     wide[1500:1600] = np.abs(wide[1500:1600])
     rows = [(int(i), v.tolist()) for i, v in zip(ids, wide)] + [(9000, None), (9020, []), (9040, [float("nan")] * 64), (9060, [None] * 64), (None, [1.0] * 64)]
     codes = spark.createDataFrame(rows + rows[:50], "vec_id long, embedding array<double>").select("vec_id", code_search.sign_code(F.col("embedding")).alias("code"))
-    got = {tuple(r) for r in code_search.nearest_codes(codes, F.col("vec_id") % 20 == 0, k=10, rows_per_tile=700, queries_per_tile=60).collect()}
+    got = {tuple(r) for r in code_search.nearest_codes(codes, F.col("vec_id") % 20 == 0, k=10).collect()}
     signs = wide > 0
     assert got == nearest(ids, ids[::20], (signs[::20, None] != signs[None]).sum(2), 10)
 
