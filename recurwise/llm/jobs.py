@@ -95,7 +95,8 @@ def masked_token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: str
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_PAIR_RANKS), "rb") as f:
         ranks = f.read()
     docs = _read(spark, source_dir, "documents").select("doc_id", "text")
-    return token_counts.recount(token_counts.masking_edits(docs, PERSONAL, "[masked]"), ranks)
+    counted = token_counts.recount(token_counts.masking_edits(docs, PERSONAL, "[masked]"), ranks)
+    return counted.select("doc_id", "n_tokens", "n_tokens_edited", "chars_encoded_again")
 
 
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

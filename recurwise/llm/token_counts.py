@@ -5,7 +5,8 @@ summarised in a segment tree: leaves hold the characters and tokens of 64
 pre-tokens, inner nodes their sums.  An edit re-encodes from the leaf it
 touches, with a few characters of context before it, to the first old
 boundary behind it at which the new pre-tokens fall into step again.  Only
-those leaves and the sums above them change.
+those leaves and the sums above them change.  The leaves can be stored beside
+the text, so that the next edits start from them.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ LOOK_AHEAD = 3  # characters behind a pre-token that may decide where it ends
 LEAF = 64
 REMEMBERED = 500_000
 EDITS = "array<struct<start:int,end:int,text:string>>"
+LEAVES = "array<struct<chars:int,tokens:int>>"
 _encoders: dict[int, PreTokenCounter] = {}
 
 
@@ -131,37 +133,68 @@ def apply_edit(counts: PreTokenCounter, tree: CountTree, text: str, start: int,
     return tree.replace(first, behind, counts.leaves(fresh)), text, at - begin
 
 
-def recount(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", edits_col: str = "edits") -> DataFrame:
-    """``doc_id, n_tokens, n_tokens_edited, chars_encoded_again`` of every row.
+def _packed(trees: list[np.ndarray]) -> pa.Array:
+    """The leaves of several trees as ``array<struct<chars:int,tokens:int>>``."""
+    ends = np.cumsum([0, *map(len, trees)]).astype(np.int32)
+    chars, tokens = np.concatenate([np.zeros((0, 2), np.int64), *trees]).astype(np.int32).T
+    return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([pa.array(chars), pa.array(tokens)], ["chars", "tokens"]))
+
+
+def recount(
+    docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", edits_col: str = "edits",
+    leaves_col: str | None = None, with_text: bool = False,
+) -> DataFrame:
+    """``doc_id, n_tokens, n_tokens_edited, chars_encoded, chars_encoded_again, leaves`` of every row.
+
+    With ``with_text`` the edited ``text`` too.  Characters count as encoded for the
+    first count of a text, and as encoded again for its edits.
 
     ``edits`` lists character spans of the text as it is (start, end, new
     text), in ascending order without overlap; null means none.  Spans beyond
     the text's end are cut off there.  A null text counts as empty.
+
+    ``leaves`` describe the edited text.  Stored and given back with it as
+    ``leaves_col``, they spare later edits the encoding of the whole text.
+    Where they are null or don't fit the text's length, they are made anew.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = counter(ranks)
         for b in batches:
-            rows = []
-            for doc, raw, edits in zip(b.column(0).to_pylist(), to_bytes(b.column(1)), b.column(2).to_pylist()):
+            rows, trees, texts = [], [], []
+            stored = b.column(3).to_pylist() if leaves_col else [None] * len(b)
+            for doc, raw, edits, leaves in zip(b.column(0).to_pylist(), to_bytes(b.column(1)), b.column(2).to_pylist(), stored):
                 text = (raw or b"").decode("utf-8", "replace")
-                tree = CountTree(counts.leaves(counts.pattern.findall(text)))
-                before, again, size = tree.tokens, 0, len(text)
+                size = encoded = len(text)
+                if leaves is not None and sum(leaf["chars"] for leaf in leaves) == size:
+                    tree, encoded = CountTree(np.array([(leaf["chars"], leaf["tokens"]) for leaf in leaves], np.int64).reshape(-1, 2)), 0
+                else:
+                    tree = CountTree(counts.leaves(counts.pattern.findall(text)))
+                before, again = tree.tokens, 0
                 for e in reversed(edits or []):  # from the end, so that earlier spans keep their place
                     start, end = min(e["start"], size), min(e["end"], size)
                     tree, text, n = apply_edit(counts, tree, text, start, end, e["text"] or "")
                     again += n
-                rows.append((doc, before, tree.tokens, again))
-            columns = zip(*rows) if rows else [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "n_tokens", "n_tokens_edited", "chars_encoded_again"])
+                rows.append((doc, before, tree.tokens, encoded, again))
+                trees.append(tree.leaves.copy())
+                if with_text:
+                    texts.append(text)
+            columns = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 5)]
+            yield pa.RecordBatch.from_arrays([*columns, _packed(trees), *([pa.array(texts, pa.string())] if with_text else [])], names=names)
 
-    chosen = docs.selectExpr(f"cast(`{id_col}` as long) as doc_id", f"cast(`{text_col}` as string) as text", f"`{edits_col}` as edits")
-    return chosen.mapInArrow(run, "doc_id long, n_tokens long, n_tokens_edited long, chars_encoded_again long")
+    schema = f"doc_id long, n_tokens long, n_tokens_edited long, chars_encoded long, chars_encoded_again long, leaves {LEAVES}" + ", text string" * with_text
+    names = ["doc_id", "n_tokens", "n_tokens_edited", "chars_encoded", "chars_encoded_again", "leaves"] + ["text"] * with_text
+    chosen = [f"cast(`{id_col}` as long) as doc_id", f"cast(`{text_col}` as string) as text", f"`{edits_col}` as edits"]
+    return docs.selectExpr(*chosen, *([f"`{leaves_col}` as leaves"] if leaves_col else [])).mapInArrow(run, schema)
 
 
 def masking_edits(docs: DataFrame, pattern: str, mask: str, text_col: str = "text", edits_col: str = "edits") -> DataFrame:
-    """The rows with a column of edits that put ``mask`` in place of each match of ``pattern``."""
+    """The rows with a column of edits that put ``mask`` in place of each match of ``pattern``.
+
+    A column that already has the name of ``edits_col`` is replaced.
+    """
     find = regex.compile(pattern)
+    docs = docs.drop(edits_col)
     schema = T.StructType([*docs.schema.fields, T.StructField(edits_col, T._parse_datatype_string(EDITS))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from recurwise.llm import token_counts as tc
 
@@ -54,3 +55,22 @@ def test_masked_documents(spark, docs_of, ranks):
     masked = {1: "write to [mail] or [mail] now", 4: "no address", None: "[mail]", 5: "word " * 50_000 + "[mail]"}
     assert got == {(i, count(t or ""), count(masked.get(i, ""))) for i, t in rows}
     assert tc.recount(docs.limit(0), ranks).count() == 0
+
+
+def test_later_edits_start_from_stored_leaves(spark, docs_of, ranks):
+    count = full_count(ranks, "")
+    # Made-up addresses and numbers for the test.
+    texts = {1: "write to jo@example.org " + "or call 555 0100 " * 2000, 2: None, 3: "", 4: "call 555", 5: "no digits"}
+    docs = docs_of(list(texts.items())).withColumn("edits", F.lit("replaced"))
+    first = tc.recount(tc.masking_edits(docs, r"[\w.]+@[\w.]+", "[mail]"), ranks, with_text=True).checkpoint()
+    later = first.withColumn("leaves", F.when(F.col("doc_id") != 4, F.col("leaves")))  # one row lost its leaves
+    again = tc.recount(tc.masking_edits(later, r"call 555(?! 0)|^write", "[x]"), ranks, leaves_col="leaves", with_text=True)
+    got = {r.doc_id: r for r in again.collect()}
+    edited = {i: (t or "").replace("jo@example.org", "[mail]").replace("write", "[x]") for i, t in texts.items()} | {4: "[x]"}
+    assert {i: (r.text, r.n_tokens_edited) for i, r in got.items()} == {i: (t, count(t)) for i, t in edited.items()}
+    assert {i: r.chars_encoded for i, r in got.items()} == {1: 0, 2: 0, 3: 0, 4: len("call 555"), 5: 0}
+    assert 0 < got[1].chars_encoded_again < 2000 and got[5].chars_encoded_again == 0
+    assert sum(leaf.tokens for leaf in got[1].leaves) == count(edited[1])
+    stale = later.withColumn("text", F.concat(F.col("text"), F.lit(" and more"))).withColumn("edits", F.lit(None).cast(tc.EDITS))
+    for r in tc.recount(stale, ranks, leaves_col="leaves", with_text=True).collect():
+        assert r.n_tokens == count(r.text)
