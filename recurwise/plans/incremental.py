@@ -2,9 +2,9 @@
 
 ``upsert_batches`` merges arriving panel and invoice batches into a keyed
 fact (a re-sent panel row replaces its account-month, a re-sent invoice its
-invoice id).  ``refresh_with_late_rows`` appends late panel, invoice and spend
-rows to a stored build and brings every mart back to what a full rebuild
-would give.
+invoice id).  ``refresh_with_late_rows`` adds late panel, invoice and spend
+rows to a full build in the warehouse store, as a new version whose fact,
+marts and exports are what a full rebuild would give.
 
 Both recompute only the accounts a batch touches: an account's previous-row
 values depend on its own rows alone, so its fact rows are rebuilt from its
@@ -26,7 +26,21 @@ from recurwise.config import DEFAULT, Thresholds
 from recurwise.functions.months import is_valid_month
 from recurwise.functions.rounding import round_ratio
 from recurwise.operators import facts, marts
-from recurwise.plans.pipeline import FACT_SCHEMA
+from recurwise.plans.pipeline import (
+    BUILD_TABLE,
+    FACT_SCHEMA,
+    FACT_TABLE,
+    INVOICE_SUMS,
+    QUARANTINE_TABLES,
+    SPEND_SUMS,
+    Progress,
+    publish,
+    store_once,
+    stored_counts,
+    stored_fact,
+)
+from recurwise.plans.warehouse import STORED_TABLES
+from recurwise.sources.loaders import load_accounts, load_invoices, load_marketing_spend, load_monthly_metrics
 from recurwise.sources.schemas import INVOICES, MONTHLY_METRICS
 from recurwise.sources.store import TableStore
 
@@ -138,15 +152,6 @@ def upsert_batches(
 
 # ---------------------------------------------------------------- late rows
 
-REFRESH_MARTS = {
-    "mart_cohort_retention": "cohort_retention",
-    "mart_revenue_bridge": "revenue_bridge",
-    "mart_region_scorecard": "region_scorecard",
-    "mart_channel_efficiency": "channel_efficiency",
-    "mart_segment_performance": "segment_performance",
-    "mart_renewal_pipeline": "renewal_buckets",
-    "mart_at_risk_accounts": "at_risk_accounts",
-}
 MONTH_MARTS = {"mart_revenue_bridge", "mart_region_scorecard", "mart_segment_performance", "mart_renewal_pipeline"}
 
 
@@ -165,72 +170,72 @@ def _rescore(scorecard: DataFrame, dim: str, ratio: str) -> DataFrame:
 
 def refresh_with_late_rows(
     store: TableStore,
+    version: str,
     accounts: DataFrame,
-    step: int,
     panel_rows: DataFrame,
     invoice_rows: DataFrame,
     spend_rows: DataFrame,
+    previous: str | None = None,
     cfg: Thresholds = DEFAULT,
-) -> None:
-    """Append arriving rows (any months) to the state stored at ``step - 1`` and refresh every mart.
+    progress: Progress | None = None,
+) -> DataFrame:
+    """Add late rows (of any months) to the build ``previous``, by default the latest finished one, as ``version``.
 
-    Every row counts, repeats included, exactly as in a full build.  Step 0
-    starts from nothing, so it is a full build of its rows.
+    Every row counts, repeats included, exactly as in a full build with the
+    same ``accounts`` and thresholds.  A stopped refresh goes on where it
+    stopped; once it is finished, the same version adds nothing again.
+    Returns one row per stored table with its row count.
     """
-    spark = store.spark
-    prev = _version(step - 1) if step > 0 else None
-    v = _version(step)
-    acc = accounts.filter(F.col("account_id").isNotNull())
-    p_new = panel_rows.select(*PANEL_COLS).filter(is_valid_month("metric_month") & F.col("account_id").isNotNull())
-    inv_new = facts.invoice_monthly_exact(invoice_rows)
-    spend_new = marts.marketing_rollup_exact(spend_rows)
-    if prev is None:
-        inv_all, spend_all, fact_old = inv_new, spend_new, None
-    else:
-        inv_all = _sum_partials(
-            store.read("late_invoice_months", prev).unionByName(inv_new), ["account_id", "invoice_month"]
-        )
-        spend_all = _sum_partials(
-            store.read("late_spend_rollup", prev).unionByName(spend_new), ["spend_month", "region", "channel"]
-        )
-        fact_old = store.read("late_fact", prev, FACT_SCHEMA).select(*[f.name for f in FACT_SCHEMA.fields])
-    touched = (
-        p_new.select("account_id")
-        .unionByName(inv_new.select("account_id"))
-        .filter(F.col("account_id").isNotNull())
-        .distinct()
-    )
-    old_touched = None if fact_old is None else fact_old.join(touched, "account_id", "left_semi")
-    panel_touched = p_new.join(touched, "account_id", "left_semi")
-    if old_touched is not None:
-        panel_touched = old_touched.select(*PANEL_COLS).unionByName(panel_touched)
-    fact, rebuilt = _touched_rebuild(acc, fact_old, panel_touched, inv_all, touched)
-    store.write("late_invoice_months", v, inv_all)
-    store.write("late_spend_rollup", v, spend_all)
-    store.write("late_fact", v, fact, partition_by=["metric_month"])
-    fact = store.read("late_fact", v, FACT_SCHEMA).select(*[f.name for f in FACT_SCHEMA.fields])
-
-    if fact_old is None:
-        changed_months = None
-    else:
-        rebuilt_now = fact.join(touched, "account_id", "left_semi")
-        diff = rebuilt_now.exceptAll(old_touched).unionByName(old_touched.exceptAll(rebuilt_now))
-        # One value per calendar month: a bounded list, used as a partition filter.
-        changed_months = [r[0] for r in diff.select("metric_month").distinct().collect()]
-    spend_exact = spend_all
-    for table, attr in REFRESH_MARTS.items():
-        if changed_months is not None and table in MONTH_MARTS:
-            old = store.read(table, prev)
-            fresh = _mart(attr, fact.filter(F.col("metric_month").isin(changed_months)), acc, spend_exact, cfg)
-            merged = old.filter(~F.col("metric_month").isin(changed_months)).unionByName(fresh)
+    if store.lookup(BUILD_TABLE, version) is not None:
+        return stored_counts(store, version)
+    if previous is None:
+        latest = store.lookup(BUILD_TABLE)
+        if latest is None:
+            raise LookupError("late rows need a finished build to be added to")
+        previous = latest.version
+
+    def write(table: str, rows: DataFrame, partition_by: list[str] | None = None) -> None:
+        store_once(store, table, version, lambda: store.write(table, version, rows, partition_by=partition_by), progress)
+
+    known = load_accounts(accounts)
+    panel, invoices, spend = load_monthly_metrics(panel_rows), load_invoices(invoice_rows), load_marketing_spend(spend_rows)
+    write(QUARANTINE_TABLES["raw_accounts"], known.quarantine)
+    for source, late in [("raw_monthly_lifecycle_metrics", panel), ("raw_invoices", invoices), ("raw_marketing_spend", spend)]:
+        table = QUARANTINE_TABLES[source]
+        write(table, store.read(table, previous).unionByName(late.quarantine))
+
+    invoice_sums = facts.invoice_monthly_exact(invoices.accepted)
+    for table, late, keys in [
+        (INVOICE_SUMS, invoice_sums, ["account_id", "invoice_month"]),
+        (SPEND_SUMS, marts.marketing_rollup_exact(spend.accepted), ["spend_month", "region", "channel"]),
+    ]:
+        write(table, _sum_partials(store.read(table, previous).unionByName(late), keys))
+
+    touched = panel.accepted.select("account_id").unionByName(invoice_sums.select("account_id")).distinct()
+    before = stored_fact(store, previous)
+    before_touched = before.join(touched, "account_id", "left_semi")
+    panel_touched = before_touched.select(*PANEL_COLS).unionByName(panel.accepted.select(*PANEL_COLS))
+    fact, _ = _touched_rebuild(known.accepted, before, panel_touched, store.read(INVOICE_SUMS, version), touched)
+    write(FACT_TABLE, fact, ["metric_month"])
+
+    fact = stored_fact(store, version)
+    now_touched = fact.join(touched, "account_id", "left_semi")
+    diff = now_touched.exceptAll(before_touched).unionByName(before_touched.exceptAll(now_touched))
+    # One value per calendar month: a bounded list, used as a partition filter.
+    changed_months = [r[0] for r in diff.select("metric_month").distinct().collect()]
+    spend_sums = store.read(SPEND_SUMS, version)
+    for table, attr in STORED_TABLES.items():
+        if table in MONTH_MARTS:
+            fresh = _mart(attr, fact.filter(F.col("metric_month").isin(changed_months)), known.accepted, spend_sums, cfg)
+            rows = store.read(table, previous).filter(~F.col("metric_month").isin(changed_months)).unionByName(fresh)
             if table == "mart_region_scorecard":
-                merged = _rescore(merged, "region", "arr_retention_ratio")
+                rows = _rescore(rows, "region", "arr_retention_ratio")
             if table == "mart_segment_performance":
-                merged = _rescore(merged, "segment", "net_revenue_retention_proxy")
-            out = merged
-        else:
-            out = _mart(attr, fact, acc, spend_exact, cfg)
-        store.write(table, v, out)
+                rows = _rescore(rows, "segment", "net_revenue_retention_proxy")
+            write(table, rows)
+        elif table != FACT_TABLE:
+            write(table, _mart(attr, fact, known.accepted, spend_sums, cfg))
+    return publish(store, version, cfg, progress)
 
 
 def _mart(attr: str, fact: DataFrame, accounts: DataFrame, spend_exact: DataFrame, cfg: Thresholds) -> DataFrame:
@@ -264,11 +269,3 @@ def _channel_efficiency_from_rollup(accounts: DataFrame, fact: DataFrame, rollup
         )
         .orderBy(*keys)
     )
-
-
-def refreshed_counts(store: TableStore, step: int) -> DataFrame:
-    """(table_name, row_count) of the refreshed fact and marts at ``step``, from the commit log."""
-    v = _version(step)
-    names = {"late_fact": "vw_account_monthly_health", **{t: t for t in REFRESH_MARTS}}
-    rows = [(names[t], store.lookup(t, v).row_count) for t in names]
-    return store.spark.createDataFrame(rows, "table_name string, row_count bigint")

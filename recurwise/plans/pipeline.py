@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from recurwise.config import DEFAULT, Thresholds
 from recurwise.functions.ordering import spread_sort
-from recurwise.operators import facts, reports
+from recurwise.operators import facts, marts, reports
 from recurwise.plans.warehouse import MART_EXPORTS, STORED_TABLES, Warehouse
 from recurwise.sources import exports
 from recurwise.sources.loaders import (
@@ -40,7 +40,19 @@ Progress = Callable[[str], None]
 
 QUARANTINE_TABLES = {t: f"quarantine_{t}" for t in SOURCE_TABLES}
 SNAPSHOT_TABLE = "dashboard_snapshot_json"
-BUILD_TABLE = "_build"
+BUILD_TABLE = "finished_build"  # Spark would skip a log folder that begins with an underscore
+FACT_TABLE = "vw_account_monthly_health"
+# Sums that late rows are added to, so that a refresh doesn't read the sources again.
+INVOICE_SUMS, SPEND_SUMS = "sums_invoice_months", "sums_spend_months"
+
+MART_ORDER: dict[str, list[str]] = {
+    "mart_cohort_retention": ["cohort_month", "months_since_signup"],
+    "mart_revenue_bridge": ["metric_month"],
+    "mart_region_scorecard": ["metric_month", "region"],
+    "mart_channel_efficiency": ["cohort_month", "region", "acquisition_channel"],
+    "mart_segment_performance": ["metric_month", "segment"],
+    "mart_renewal_pipeline": ["metric_month", "region", "segment", "renewal_window"],
+}
 
 
 def warehouse_store(spark: SparkSession, name: str = "warehouse") -> TableStore:
@@ -106,12 +118,12 @@ FACT_SCHEMA = _fact_schema()
 
 def stored_fact(store: TableStore, version: str | None = None) -> DataFrame:
     """The stored exact-typed fact, read with its schema (no partition type inference)."""
-    return store.read("vw_account_monthly_health", version, schema=FACT_SCHEMA).select(
+    return store.read(FACT_TABLE, version, schema=FACT_SCHEMA).select(
         *[f.name for f in FACT_SCHEMA.fields]
     )
 
 
-def _step(store: TableStore, table: str, version: str, make: Callable[[], None], progress: Progress | None) -> None:
+def store_once(store: TableStore, table: str, version: str, make: Callable[[], None], progress: Progress | None) -> None:
     if store.lookup(table, version) is None:
         make()
     if progress is not None:
@@ -138,7 +150,7 @@ def build_from_sources(
         "raw_marketing_spend": load_marketing_spend(raw["raw_marketing_spend"]),
     }
     for t, q in QUARANTINE_TABLES.items():
-        _step(store, q, version, lambda t=t, q=q: store.write(q, version, loads[t].quarantine), progress)
+        store_once(store, q, version, lambda t=t, q=q: store.write(q, version, loads[t].quarantine), progress)
 
     sources = Sources(
         accounts=loads["raw_accounts"].accepted,
@@ -146,40 +158,40 @@ def build_from_sources(
         invoices=loads["raw_invoices"].accepted,
         spend=loads["raw_marketing_spend"].accepted,
     )
-    fact_name = "vw_account_monthly_health"
 
     def write_fact() -> None:
         h = facts.build_health(sources.accounts, sources.metrics, sources.invoices)
-        store.write(fact_name, version, h, partition_by=["metric_month"])
+        store.write(FACT_TABLE, version, h, partition_by=["metric_month"])
 
-    _step(store, fact_name, version, write_fact, progress)
+    store_once(store, FACT_TABLE, version, write_fact, progress)
+    for name, sums in [(INVOICE_SUMS, facts.invoice_monthly_exact(sources.invoices)), (SPEND_SUMS, marts.marketing_rollup_exact(sources.spend))]:
+        store_once(store, name, version, lambda name=name, sums=sums: store.write(name, version, sums), progress)
 
     wh = Warehouse(sources, cfg, fact=stored_fact(store, version))
     for table in STORED_TABLES:
-        if table == fact_name:
+        if table == FACT_TABLE:
             continue
-        _step(store, table, version, lambda table=table: store.write(table, version, wh.stored(table)), progress)
-
-    marts = {t: store.read(t, version) for t in STORED_TABLES if t != fact_name}
-    _mart_order = {
-        "mart_cohort_retention": ["cohort_month", "months_since_signup"],
-        "mart_revenue_bridge": ["metric_month"],
-        "mart_region_scorecard": ["metric_month", "region"],
-        "mart_channel_efficiency": ["cohort_month", "region", "acquisition_channel"],
-        "mart_segment_performance": ["metric_month", "segment"],
-        "mart_renewal_pipeline": ["metric_month", "region", "segment", "renewal_window"],
-        "mart_at_risk_accounts": None,
-    }
+        store_once(store, table, version, lambda table=table: store.write(table, version, wh.stored(table)), progress)
+
+    return publish(store, version, cfg, progress)
+
+
+def publish(store: TableStore, version: str, cfg: Thresholds = DEFAULT, progress: Progress | None = None) -> DataFrame:
+    """CSV files, dashboard document and SQL views of the fact and marts stored at ``version``, which is then finished.
+
+    Returns one row per stored table with its row count.
+    """
+    spark = store.spark
+    stored = {t: store.read(t, version) for t in STORED_TABLES if t != FACT_TABLE}
     for t in MART_EXPORTS:
         name = f"export_{t}_csv"
-        order = _mart_order[t]
-        if order is None:
-            # Sorted straight from the stored fact, whose copy ordinal spreads repeated copies over tasks.
-            df = wh.at_risk_accounts
+        if t in MART_ORDER:
+            df = stored[t].orderBy(*MART_ORDER[t])
         else:
-            df = marts[t].orderBy(*order)
+            # Sorted straight from the stored fact, whose copy ordinal spreads repeated copies over tasks.
+            df = marts.at_risk_accounts(stored_fact(store, version), cfg)
         n = store.lookup(t, version).row_count
-        _step(
+        store_once(
             store,
             name,
             version,
@@ -188,15 +200,15 @@ def build_from_sources(
         )
 
     snapshot = reports.dashboard_snapshot(
-        marts["mart_region_scorecard"],
-        marts["mart_segment_performance"],
-        marts["mart_cohort_retention"],
-        marts["mart_channel_efficiency"],
-        marts["mart_renewal_pipeline"],
-        marts["mart_at_risk_accounts"],
-        marts["mart_revenue_bridge"],
+        stored["mart_region_scorecard"],
+        stored["mart_segment_performance"],
+        stored["mart_cohort_retention"],
+        stored["mart_channel_efficiency"],
+        stored["mart_renewal_pipeline"],
+        stored["mart_at_risk_accounts"],
+        stored["mart_revenue_bridge"],
     )
-    _step(
+    store_once(
         store,
         SNAPSHOT_TABLE,
         version,

@@ -1,9 +1,10 @@
 """Incremental upsert (with a restart between batches), late-row refresh, and approximate counts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from recurwise.operators import approx, facts
-from recurwise.plans import incremental
+from recurwise.plans import incremental, pipeline
 from recurwise.plans.warehouse import STORED_TABLES, Warehouse
 from recurwise.sources.loaders import read_sources
 from recurwise.sources.schemas import SCHEMAS
@@ -38,30 +39,35 @@ def test_upsert_replaces_by_key_and_resumes(spark, scratch):
 def test_late_rows_refresh_equals_full_build(spark, scratch):
     src = fixture.sources(spark)
     late_keys = {("2024-12", "A1"), ("2024-11", "A2")}
-    early = [r for r in fixture.METRICS if r[:2] not in late_keys]
-    late = [r for r in fixture.METRICS if r[:2] in late_keys]
+    frames = lambda panel, invoices, spend: {
+        "raw_monthly_lifecycle_metrics": spark.createDataFrame(panel, PANEL),
+        "raw_invoices": spark.createDataFrame(invoices, INVOICES),
+        "raw_marketing_spend": spark.createDataFrame(spend, SCHEMAS["raw_marketing_spend"]),
+    }
+    early = frames([r for r in fixture.METRICS if r[:2] not in late_keys], fixture.INVOICES[:2], fixture.SPEND[:2])
+    late = frames([r for r in fixture.METRICS if r[:2] in late_keys], fixture.INVOICES[2:], fixture.SPEND[2:])
     store = TableStore(spark, f"{scratch}/store")
-    steps = [
-        (early, fixture.INVOICES[:2], fixture.SPEND[:2]),
-        (late, fixture.INVOICES[2:], fixture.SPEND[2:]),
-    ]
-    for i, (p, inv, sp) in enumerate(steps):
-        incremental.refresh_with_late_rows(
-            store,
-            src.accounts,
-            i,
-            spark.createDataFrame(p, PANEL),
-            spark.createDataFrame(inv, INVOICES),
-            spark.createDataFrame(sp, SCHEMAS["raw_marketing_spend"]),
-        )
+    with pytest.raises(LookupError):
+        incremental.refresh_with_late_rows(store, "v2", src.accounts, *late.values())
+    pipeline.build_from_sources(spark, {"raw_accounts": src.accounts, **early}, store, "v1")
+
+    def stop(name):
+        if name == "mart_revenue_bridge":
+            raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        incremental.refresh_with_late_rows(store, "v2", src.accounts, *late.values(), progress=stop)
+    assert store.lookup(pipeline.BUILD_TABLE).version == "v1"
+    for _ in range(2):  # finishes the stopped refresh, then has nothing left to add
+        store = TableStore(spark, f"{scratch}/store")
+        counts = {r.table_name: r.row_count for r in incremental.refresh_with_late_rows(store, "v2", src.accounts, *late.values()).collect()}
     wh = Warehouse(src)
     for table, attr in STORED_TABLES.items():
-        if table == "vw_account_monthly_health":
-            got = facts.present_health(store.read("late_fact", "00000001", incremental.FACT_SCHEMA).select(*[c for c, _ in facts.HEALTH_COLUMNS]))
-        else:
-            got = store.read(table, "00000001")
+        got = facts.present_health(pipeline.stored_fact(store)) if table == pipeline.FACT_TABLE else store.read(table)
         expected = getattr(wh, attr)
         assert not diff_rows(rows_of_spark(got.select(*expected.columns)), rows_of_spark(expected)), table
+        assert counts[table] == expected.count()
+    assert store.read("export_mart_revenue_bridge_csv", "v2").count() == counts["mart_revenue_bridge"]
 
 
 def test_approximate_counts_within_five_percent(spark, data_root):

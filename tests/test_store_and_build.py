@@ -64,6 +64,7 @@ def test_finished_versions_are_built_anew(spark, scratch):
     for version in ("a", "b"):
         store.write(pipeline.BUILD_TABLE, version, done, "json")
     assert pipeline.unfinished_version(store, "a") == "a-r2"
+    assert pipeline.unfinished_version(TableStore(spark, scratch), "a") == "a-r2"  # from the log as stored
     store.write("mart_revenue_bridge", "a-r2", done)  # begun, not finished
     assert pipeline.unfinished_version(store, "a") == "a-r2"
 
