@@ -1,15 +1,15 @@
 """Exactly-once change logs for ``foreachBatch`` sinks.
 
-A micro-batch writes the rows it changed as a version of a log table, named
-``<start>-<batch id>-<query id>``.  The query id belongs to the checkpoint, and
-``start`` counts the checkpoints that have fed the log, so a stream begun anew
-never takes its batches for those of an earlier one.  A batch replayed after a
-failure runs again, which restores the stream's state, but is not stored again
-when its version is already committed.  Folding the log keeps, per key, the row
-of the highest version: the current value.  At intervals the folded rows are
-stored as a version of their own, ``<newest version>-folded``, and reading
-starts from the last of those, so its cost follows the number of keys and not
-that of all batches.  One stream at a time feeds a log.
+A micro-batch sums up its own rows per key and adds the sums to a log table, as
+a version named ``<start>-<batch id>-<query id>``.  What is current is the sum
+over the log, so a batch costs what its own rows cost, however much has arrived
+before, and a late row needs no state kept for its month.  The query id belongs
+to the checkpoint, and ``start`` counts the checkpoints that have fed the log:
+a stream begun anew reads its source again from the start, so for the keys it
+meets only its own sums count.  A batch replayed after a failure is not added
+again when its version is already committed.  At intervals the current sums are
+stored as a version of their own, ``<newest version>-folded``, from which
+reading starts.  One stream at a time feeds a log.
 """
 
 from __future__ import annotations
@@ -25,10 +25,18 @@ from recurwise.sources.store import TableStore
 
 FOLDED = "-folded"
 FOLD_EVERY = 100  # batches
+START = "_start"
 
 
-def committer(store: TableStore, table: str, keys: list[str], fold_every: int = FOLD_EVERY) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch's rows to ``table`` exactly once."""
+def committer(
+    store: TableStore,
+    table: str,
+    schema: T.StructType,
+    keys: list[str],
+    sums: Callable[[DataFrame], DataFrame],
+    fold_every: int = FOLD_EVERY,
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function adding the ``sums`` of each batch's rows to ``table`` exactly once."""
 
     starts: dict[str, int] = {}
 
@@ -45,34 +53,46 @@ def committer(store: TableStore, table: str, keys: list[str], fold_every: int =
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         version = f"{start_of(query):06d}-{batch_id:012d}-{query}"
         if store.lookup(table, version) is None:
-            store.write(table, version, batch)
-        else:  # its rows are stored, but the stream's state is committed only if the batch runs
-            batch.write.format("noop").mode("overwrite").save()
-        if (batch_id + 1) % fold_every == 0:
-            fold(store, table, batch.schema, keys)
+            store.write(table, version, sums(batch).select(*schema.names, F.lit(start_of(query)).alias(START)))
+        if (batch_id + 1) % fold_every == 0 and _grown(store, table):
+            fold(store, table, schema, keys)
 
     return commit
 
 
 def live_versions(store: TableStore, table: str) -> list[str]:
-    """The versions that hold the current rows: the last folded one and what came after it."""
+    """The versions that make up the current sums: the last folded one and what came after it."""
     versions = sorted(v for v, _ in store.committed_paths(table))
     start = max((i for i, v in enumerate(versions) if v.endswith(FOLDED)), default=0)
     return versions[start:]
 
 
+def _grown(store: TableStore, table: str) -> bool:
+    """Whether as many rows came after the last folded version as it holds: then all folding together costs no more than twice the log."""
+    first, *later = [store.lookup(table, v).row_count for v in live_versions(store, table)]
+    return sum(later) >= first
+
+
 def fold(store: TableStore, table: str, schema: T.StructType, keys: list[str]) -> None:
-    """Store the current rows as one version, from which later reads start; nothing is deleted."""
-    rows = latest_per_key(store, table, schema, keys)
+    """Store the current sums as one version, from which later reads start; nothing is deleted."""
+    rows = _per_start(store, table, schema, keys)
     live = live_versions(store, table)
     if len(live) > 1:
-        store.write(table, live[-1] + FOLDED, rows.select(*schema.names))
+        store.write(table, live[-1] + FOLDED, rows)
 
 
-def latest_per_key(store: TableStore, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Current rows of a change log: the last written row of every key."""
+def _per_start(store: TableStore, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     store.refresh()
-    log = store.read_all(table, schema, live_versions(store, table))
+    log = store.read_all(table, T.StructType([*schema.fields, T.StructField(START, T.IntegerType())]), live_versions(store, table))
+    values = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in keys]
+    return log.groupBy(*keys, START).agg(*values).select(*schema.names, START)
+
+
+def current_sums(store: TableStore, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Current rows of a change log: the sums of every key."""
+    rows = _per_start(store, table, schema, keys)
+    if len({v[:6] for v, _ in store.committed_paths(table)}) < 2:
+        return rows.drop(START)
     values = [f.name for f in schema.fields if f.name not in keys]
-    folded = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_version")).alias("_row"))
-    return folded.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(START)).alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])

@@ -3,33 +3,42 @@
 Each ``start_*`` function takes a streaming DataFrame of raw source rows
 (declared schema), the store for its results and a checkpoint folder, and
 returns the started ``StreamingQuery``; ``read_*`` returns the current result
-as the matching batch query defines it.  Aggregations keep their running
-state in Spark's state store (no watermark, so late rows still update old
-months).  The revenue bridge and risk list need each account's previous row:
+as the matching batch query defines it.  Each micro-batch adds its sums to a
+change log, and reading adds these up (no watermark, so late rows still update
+old months).  The revenue bridge and risk list need each account's previous row:
 their stream counts distinct panel rows, and reading derives the rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from recurwise.config import DEFAULT, Thresholds
-from recurwise.functions.months import is_valid_month, month_of
+from recurwise.functions.months import is_valid_month
 from recurwise.functions.rounding import round_count_ratio, round_ratio
 from recurwise.operators import facts, marts
-from recurwise.sources.schemas import MONTHLY_METRICS
+from recurwise.sources.schemas import ACCOUNTS, MONTHLY_METRICS
 from recurwise.sources.store import TableStore
-from recurwise.streaming.changelog import committer, latest_per_key
+from recurwise.streaming.changelog import committer, current_sums
 
 
 def _start(
-    df: DataFrame, store: TableStore, table: str, checkpoint: str, available_now: bool, keys: list[str]
+    rows: DataFrame,
+    store: TableStore,
+    table: str,
+    checkpoint: str,
+    available_now: bool,
+    schema: T.StructType,
+    keys: list[str],
+    sums: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    w = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    w = w.foreachBatch(committer(store, table, keys))
+    w = rows.writeStream.option("checkpointLocation", checkpoint)
+    w = w.foreachBatch(committer(store, table, schema, keys, sums))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
@@ -86,22 +95,14 @@ INVOICE_STATE = T.StructType(
 def start_invoice_monthly(
     invoices: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    agg = (
-        invoices.filter(F.col("account_id").isNotNull() & F.col("invoice_date").isNotNull())
-        .groupBy(F.col("account_id"), month_of("invoice_date").alias("invoice_month"))
-        .agg(
-            F.sum("amount_usd").alias("amount"),
-            F.sum("discount_pct").alias("discount_sum"),
-            F.count("discount_pct").alias("discount_n"),
-            F.sum("days_to_pay").alias("days_sum"),
-            F.count("days_to_pay").alias("days_n"),
-        )
-    )
-    return _start(agg, store, "invoice_monthly_changes", checkpoint, available_now, INVOICE_KEYS)
+    def sums(batch: DataFrame) -> DataFrame:
+        return facts.invoice_monthly_exact(batch).withColumnRenamed("invoiced_amount_usd", "amount")
+
+    return _start(invoices, store, "invoice_monthly_changes", checkpoint, available_now, INVOICE_STATE, INVOICE_KEYS, sums)
 
 
 def read_invoice_monthly(store: TableStore) -> DataFrame:
-    cur = latest_per_key(store, "invoice_monthly_changes", INVOICE_STATE, INVOICE_KEYS)
+    cur = current_sums(store, "invoice_monthly_changes", INVOICE_STATE, INVOICE_KEYS)
     return cur.select(
         "account_id",
         "invoice_month",
@@ -129,11 +130,12 @@ SPEND_STATE = T.StructType(
 
 
 def start_marketing_rollup(spend: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(marts.marketing_rollup_exact(spend), store, "marketing_rollup_changes", checkpoint, available_now, SPEND_KEYS)
+    sums = marts.marketing_rollup_exact
+    return _start(spend, store, "marketing_rollup_changes", checkpoint, available_now, SPEND_STATE, SPEND_KEYS, sums)
 
 
 def read_marketing_rollup(store: TableStore) -> DataFrame:
-    cur = latest_per_key(store, "marketing_rollup_changes", SPEND_STATE, SPEND_KEYS)
+    cur = current_sums(store, "marketing_rollup_changes", SPEND_STATE, SPEND_KEYS)
     return cur.select(
         *SPEND_KEYS,
         F.round("spend_usd", 2).cast("double").alias("spend_usd"),
@@ -145,20 +147,11 @@ def read_marketing_rollup(store: TableStore) -> DataFrame:
 # ---------------------------------------------------------------- renewal buckets
 
 
-def _valid_known(panel: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Stream-static join: valid panel rows of known accounts with their attributes."""
-    acc = accounts.filter(F.col("account_id").isNotNull()).select(
-        "account_id", "account_name", "region", "segment", "acquisition_channel", "signup_date", "initial_arr_usd"
-    )
-    return panel.filter(is_valid_month("metric_month") & F.col("account_id").isNotNull()).join(acc, "account_id", "inner")
-
-
-BUCKET_PART_KEYS = marts.BUCKET_KEYS + ["account_id"]
+BUCKET_PART_KEYS = ["metric_month", "renewal_window", "account_id"]
+BUCKET_ACCOUNTS = T.StructType([ACCOUNTS[c] for c in ("account_id", "region", "segment")])
 BUCKET_STATE = T.StructType(
     [
         T.StructField("metric_month", T.StringType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("segment", T.StringType()),
         T.StructField("renewal_window", T.StringType()),
         T.StructField("account_id", T.StringType()),
         T.StructField("arr", T.DecimalType(28, 2)),
@@ -183,39 +176,44 @@ def start_renewal_buckets(
     cfg: Thresholds = DEFAULT,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Running per-(bucket, account) partial sums; the distinct account count is taken when folding.
+    """Sums per month, renewal window and account; the accounts are stored once, and joined on reading.
 
-    Streaming aggregation cannot count distinct values, so the state is kept
-    one level finer (the account inside its bucket) and the bucket's
-    accounts are counted from those rows.
+    A batch therefore costs what its rows cost and not a pass over all
+    accounts, and the accounts of a bucket can be counted from its rows.  After
+    a restart the accounts given last hold for all rows.
     """
-    rows = _valid_known(panel, accounts).withColumn(
-        "utilization_pct",
-        F.when(
-            F.col("seats_purchased") != 0,
-            round_count_ratio(F.col("active_seats"), F.col("seats_purchased"), 4),
-        ),
-    )
-    signals = marts.renewal_signals_exact(rows, cfg)
-    agg = signals.groupBy(*BUCKET_PART_KEYS).agg(
-        F.sum("arr_usd").alias("arr"),
-        F.sum("utilization_pct").alias("util_sum"),
-        F.count("utilization_pct").alias("util_n"),
-        F.sum("feature_adoption_pct").alias("adopt_sum"),
-        F.count("feature_adoption_pct").alias("adopt_n"),
-        F.sum("csat_score").alias("csat_sum"),
-        F.count("csat_score").alias("csat_n"),
-        F.sum("support_tickets").alias("tickets_sum"),
-        F.count("support_tickets").alias("tickets_n"),
-        F.sum("intervention_flag").alias("flags"),
-    )
-    return _start(agg, store, "renewal_bucket_changes", checkpoint, available_now, BUCKET_PART_KEYS)
+    known = accounts.filter(F.col("account_id").isNotNull()).select(*BUCKET_ACCOUNTS.names)
+    store.write("renewal_accounts", f"{len(store.committed_paths('renewal_accounts')) + 1:06d}", known)
+
+    def sums(batch: DataFrame) -> DataFrame:
+        active = facts.valid_panel(batch).filter(F.col("account_id").isNotNull() & (F.col("active_flag") == 1))
+        utilization = round_count_ratio(F.col("active_seats"), F.col("seats_purchased"), 4)
+        rows = active.withColumn("utilization_pct", F.when(F.col("seats_purchased") != 0, utilization)).withColumns(
+            {"renewal_window": marts.renewal_window(F.col("renewal_due_in_days"), cfg), "intervention_flag": marts.intervention_flag(cfg)}
+        )
+        return rows.groupBy(*BUCKET_PART_KEYS).agg(
+            F.sum("arr_usd").alias("arr"),
+            F.sum("utilization_pct").alias("util_sum"),
+            F.count("utilization_pct").alias("util_n"),
+            F.sum("feature_adoption_pct").alias("adopt_sum"),
+            F.count("feature_adoption_pct").alias("adopt_n"),
+            F.sum("csat_score").alias("csat_sum"),
+            F.count("csat_score").alias("csat_n"),
+            F.sum("support_tickets").alias("tickets_sum"),
+            F.count("support_tickets").alias("tickets_n"),
+            F.sum("intervention_flag").alias("flags"),
+        )
+
+    return _start(panel, store, "renewal_bucket_changes", checkpoint, available_now, BUCKET_STATE, BUCKET_PART_KEYS, sums)
 
 
 def read_renewal_buckets(store: TableStore) -> DataFrame:
-    cur = latest_per_key(store, "renewal_bucket_changes", BUCKET_STATE, BUCKET_PART_KEYS)
+    sums = current_sums(store, "renewal_bucket_changes", BUCKET_STATE, BUCKET_PART_KEYS)
+    latest = [v for v, _ in store.committed_paths("renewal_accounts")][-1:]
+    known = store.read_all("renewal_accounts", BUCKET_ACCOUNTS, latest)
+    cur = sums.join(known, "account_id")
     g = cur.groupBy(*marts.BUCKET_KEYS).agg(
-        F.count(F.lit(1)).alias("accounts_due"),
+        F.countDistinct("account_id").alias("accounts_due"),
         F.round(F.sum("arr"), 2).alias("_arr"),
         F.sum("util_sum").alias("_util_sum"),
         F.sum("util_n").alias("_util_n"),
@@ -250,7 +248,8 @@ def start_panel_counts(panel: DataFrame, store: TableStore, checkpoint: str, ava
     Copies are combined before the shuffle, so an account with a large share
     of all rows burdens no single task.
     """
-    return _start(facts.counted_panel(panel), store, "panel_count_changes", checkpoint, available_now, facts.PANEL_COLUMNS)
+    sums = facts.counted_panel
+    return _start(panel, store, "panel_count_changes", checkpoint, available_now, PANEL_STATE, facts.PANEL_COLUMNS, sums)
 
 
 def read_panel_health(store: TableStore, accounts: DataFrame) -> DataFrame:
@@ -258,7 +257,7 @@ def read_panel_health(store: TableStore, accounts: DataFrame) -> DataFrame:
 
     Previous-row values are worked out here, so a late row counts for the rows after it.
     """
-    rows = latest_per_key(store, "panel_count_changes", PANEL_STATE, facts.PANEL_COLUMNS)
+    rows = current_sums(store, "panel_count_changes", PANEL_STATE, facts.PANEL_COLUMNS)
     return facts.health_of_counted(accounts, rows, None, with_invoices=False)
 
 

@@ -119,3 +119,15 @@ def test_invoice_and_spend_streams(spark, scratch):
         arriving = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(f"{land}/b*/*.parquet")
         start(arriving, store, f"{scratch}/checkpoint-{table}").awaitTermination()
         assert not diff_rows(rows_of_spark(read(store)), rows_of_spark(batch(rows.unionByName(rows))))
+
+
+def test_batches_carry_no_running_state(spark, scratch):
+    src = fixture.sources(spark)
+    for i, rows in enumerate([fixture.METRICS[:4], fixture.METRICS[4:]]):
+        _land(spark, f"{scratch}/landing", rows, i)
+    src.invoices.coalesce(1).write.parquet(f"{scratch}/invoices/b0")
+    invoices = spark.readStream.schema(SCHEMAS["raw_invoices"]).parquet(f"{scratch}/invoices/b*/*.parquet")
+    store = TableStore(spark, f"{scratch}/store")
+    stream.start_invoice_monthly(invoices, store, f"{scratch}/ck1").awaitTermination()
+    stream.start_panel_counts(_stream(spark, f"{scratch}/landing"), store, f"{scratch}/ck2").awaitTermination()
+    assert not [c for c in ("ck1", "ck2") if os.path.exists(f"{scratch}/{c}/state")]
