@@ -145,8 +145,10 @@ class TableStore:
         if row_count is None:
             row_count = self.spark.read.schema(df.schema).format(fmt).options(**(options or {})).load(path).count()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        record = self.spark.createDataFrame([(table, version, path, fmt, int(row_count), now)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.commits_path}/{table}/{version}/{attempt}")
+        values = zip(COMMIT_SCHEMA.fields, (table, version, path, fmt, int(row_count), now))
+        # Made of literals, so that no Python process starts for a single row.
+        record = self.spark.range(1, numPartitions=1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in values])
+        record.write.mode("errorifexists").json(f"{self.commits_path}/{table}/{version}/{attempt}")
         commit = Commit(table, version, path, fmt, int(row_count))
         index = self._index()
         index.pop((table, version), None)

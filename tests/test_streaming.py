@@ -131,3 +131,16 @@ def test_batches_carry_no_running_state(spark, scratch):
     stream.start_invoice_monthly(invoices, store, f"{scratch}/ck1").awaitTermination()
     stream.start_panel_counts(_stream(spark, f"{scratch}/landing"), store, f"{scratch}/ck2").awaitTermination()
     assert not [c for c in ("ck1", "ck2") if os.path.exists(f"{scratch}/{c}/state")]
+
+
+def test_panel_stream_begun_anew_counts_no_row_twice(spark, scratch):
+    src = fixture.sources(spark)
+    land, store = f"{scratch}/landing", TableStore(spark, f"{scratch}/store")
+    _land(spark, land, fixture.METRICS[:4], 0)
+    stream.start_panel_counts(_stream(spark, land), store, f"{scratch}/first").awaitTermination()
+    fold(store, "panel_count_changes", stream.PANEL_STATE, facts.PANEL_COLUMNS)
+    _land(spark, land, fixture.METRICS[4:], 1)
+    stream.start_panel_counts(_stream(spark, land), store, f"{scratch}/second").awaitTermination()
+    fold(store, "panel_count_changes", stream.PANEL_STATE, facts.PANEL_COLUMNS)
+    expected = marts.revenue_bridge(facts.counted_health(src.accounts, src.metrics, src.invoices))
+    assert not diff_rows(rows_of_spark(stream.read_revenue_bridge(store, src.accounts)), rows_of_spark(expected))
