@@ -144,3 +144,14 @@ def test_panel_stream_begun_anew_counts_no_row_twice(spark, scratch):
     fold(store, "panel_count_changes", stream.PANEL_STATE, facts.PANEL_COLUMNS)
     expected = marts.revenue_bridge(facts.counted_health(src.accounts, src.metrics, src.invoices))
     assert not diff_rows(rows_of_spark(stream.read_revenue_bridge(store, src.accounts)), rows_of_spark(expected))
+
+
+def test_renewal_stream_takes_accounts_that_come_after_their_rows(spark, scratch):
+    src = fixture.sources(spark)
+    land, ckpt, store = f"{scratch}/landing", f"{scratch}/ckpt", TableStore(spark, f"{scratch}/store")
+    _land(spark, land, fixture.METRICS[:4], 0)
+    stream.start_renewal_buckets(_stream(spark, land), src.accounts.limit(0), store, ckpt).awaitTermination()
+    _land(spark, land, fixture.METRICS[4:], 1)
+    stream.start_renewal_buckets(_stream(spark, land), src.accounts, store, ckpt).awaitTermination()
+    expected = marts.renewal_buckets(facts.counted_health(src.accounts, src.metrics, src.invoices))
+    assert not diff_rows(rows_of_spark(stream.read_renewal_buckets(store)), rows_of_spark(expected))
