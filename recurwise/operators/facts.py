@@ -125,9 +125,10 @@ def counted_health(
     * copies collapse first, with map-side partial aggregation, so even a
       group of copies holding a large share of all rows reaches the shuffle
       as one row per task;
+    * invoice measures, aggregated per account and month, join while rows are
+      still narrow, without the account's names and labels;
     * the accounts join and the lag window share one exchange by account (an
-      account has one distinct row per month);
-    * invoice measures, aggregated per account and month, join afterwards.
+      account has one distinct row per month).
 
     ``_copy_no`` is the ordinal of the row's first copy; sorts use it as their
     last key so that a large group of copies still spreads over range
@@ -151,18 +152,19 @@ def health_of_counted(
         "initial_arr_usd",
     ).filter(F.col("account_id").isNotNull())
     w = Window.partitionBy("account_id").orderBy("metric_month", *_PANEL_VALUES)
-    rows = panel.join(acc, "account_id", "inner").select(
-        "*", F.lag("arr_usd").over(w).alias("_prev_arr"), F.lag("active_seats").over(w).alias("_prev_seats")
-    )
-    measures: list[str | Column] = []
+    measures: list[str] = []
     if with_invoices:
+        measures = ["invoiced_amount_usd", "avg_discount_pct", "avg_days_to_pay"]
         inv = invoice_monthly_exact(invoices).withColumnRenamed("invoice_month", "metric_month")
-        rows = rows.join(inv, ["account_id", "metric_month"], "left")
-        measures = [
+        panel = panel.join(inv, ["account_id", "metric_month"], "left").select(
+            *panel.columns,
             F.coalesce(F.col("invoiced_amount_usd"), F.lit(0).cast("decimal(28,2)")).alias("invoiced_amount_usd"),
             F.coalesce(_mean("discount_sum", "discount_n"), F.lit(0.0)).alias("avg_discount_pct"),
             F.coalesce(_mean("days_sum", "days_n"), F.lit(0.0)).alias("avg_days_to_pay"),
-        ]
+        )
+    rows = panel.join(acc, "account_id", "inner").select(
+        "*", F.lag("arr_usd").over(w).alias("_prev_arr"), F.lag("active_seats").over(w).alias("_prev_seats")
+    )
 
     def part(copies: Column, ordinal: int, prior_arr: str, prior_seats: str) -> Column:
         return F.struct(
