@@ -19,8 +19,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recurwise.config import DEFAULT, Thresholds
 from recurwise.functions.months import is_valid_month
@@ -46,6 +47,7 @@ from recurwise.sources.store import TableStore
 
 PANEL_KEY = ["metric_month", "account_id"]
 PANEL_COLS = [f.name for f in MONTHLY_METRICS.fields]
+TOUCHED = T.StructType([T.StructField("account_id", T.StringType())])
 
 
 def _version(i: int) -> str:
@@ -94,6 +96,19 @@ def _with_invoice_measures(fact: DataFrame, inv: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- keyed upsert
 
 
+KEYED_PANEL, KEYED_INVOICES, KEYED_TOUCHED, KEYED_FACT = "upsert_panel", "upsert_invoices", "upsert_touched", "upsert_fact"
+
+
+def _arrived(store: TableStore, table: str, schema: T.StructType, step: int) -> DataFrame:
+    """What batches up to ``step`` added to ``table``, with the batch in ``_version``."""
+    return store.read_all(table, schema, [_version(i) for i in range(step + 1)])
+
+
+def _newest(keys: list[str]) -> Column:
+    """The last batch that brought a row with these keys."""
+    return F.max("_version").over(Window.partitionBy(*keys))
+
+
 def upsert_batch(
     store: TableStore,
     accounts: DataFrame,
@@ -101,53 +116,48 @@ def upsert_batch(
     panel_batch: DataFrame,
     invoice_batch: DataFrame,
 ) -> None:
-    """Merge batch ``step`` into the keyed panel, invoices and fact stored at ``step - 1``."""
-    spark = store.spark
-    prev = _version(step - 1) if step > 0 else None
-    p_new = panel_batch.select(*PANEL_COLS).filter(is_valid_month("metric_month") & F.col("account_id").isNotNull())
-    p_new = p_new.dropDuplicates(PANEL_KEY)
-    i_new = invoice_batch.select(*[f.name for f in INVOICES.fields]).dropDuplicates(["invoice_id"])
-    if prev is None:
-        panel_old = spark.createDataFrame([], MONTHLY_METRICS)
-        inv_old = spark.createDataFrame([], INVOICES)
-        fact_old = None
-    else:
-        panel_old = store.read("upsert_panel", prev, MONTHLY_METRICS)
-        inv_old = store.read("upsert_invoices", prev, INVOICES)
-        fact_old = store.read("upsert_fact", prev, FACT_SCHEMA).select(*[f.name for f in FACT_SCHEMA.fields])
-    replaced = inv_old.join(i_new.select("invoice_id"), "invoice_id", "left_semi").select("account_id")
-    touched = (
-        p_new.select("account_id")
-        .unionByName(i_new.select("account_id"))
-        .unionByName(replaced)
-        .filter(F.col("account_id").isNotNull())
-        .distinct()
-    )
-    panel = panel_old.join(p_new.select(*PANEL_KEY), PANEL_KEY, "left_anti").unionByName(p_new)
-    invs = inv_old.join(i_new.select("invoice_id"), "invoice_id", "left_anti").unionByName(i_new)
-    inv_months = facts.invoice_monthly_exact(invs.join(touched, "account_id", "left_semi"))
-    fact, _ = _touched_rebuild(accounts, fact_old, panel.join(touched, "account_id", "left_semi"), inv_months, touched)
+    """Merge batch ``step`` into the keyed panel, invoices and fact stored by the batches before it.
+
+    Only what is new gets written: the batch's rows, the accounts they touch and
+    the fact rows of these accounts, which replace the ones stored before.
+    """
     v = _version(step)
-    store.write("upsert_panel", v, panel)
-    store.write("upsert_invoices", v, invs)
-    store.write("upsert_fact", v, fact, partition_by=["metric_month"])
+    p_new = panel_batch.select(*PANEL_COLS).filter(is_valid_month("metric_month") & F.col("account_id").isNotNull())
+    store.write(KEYED_PANEL, v, p_new.dropDuplicates(PANEL_KEY))
+    store.write(KEYED_INVOICES, v, invoice_batch.select(*INVOICES.names).dropDuplicates(["invoice_id"]))
+
+    invoices = _arrived(store, KEYED_INVOICES, INVOICES, step).withColumn("_newest", _newest(["invoice_id"]))
+    # Accounts of the new invoices, and of those that they replace.
+    billed = invoices.filter(F.col("_newest") == v).select("account_id")
+    touched = store.read(KEYED_PANEL, v, MONTHLY_METRICS).select("account_id").unionByName(billed)
+    store.write(KEYED_TOUCHED, v, touched.filter(F.col("account_id").isNotNull()).distinct())
+
+    panel = _arrived(store, KEYED_PANEL, MONTHLY_METRICS, step).withColumn("_newest", _newest(["account_id", "metric_month"]))
+    panel = panel.filter("_version = _newest").select(*PANEL_COLS, F.lit(1).alias("_n"))
+    known = accounts.join(store.read(KEYED_TOUCHED, v, TOUCHED), "account_id", "left_semi")
+    fact = facts.health_of_counted(known, panel, invoices.filter("_version = _newest"))
+    store.write(KEYED_FACT, v, fact.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]))
 
 
 def upsert_batches(
     store: TableStore, accounts: DataFrame, batches: Iterable[tuple[DataFrame, DataFrame]]
 ) -> DataFrame:
     """Apply every batch not yet committed, in order; return the stored fact with published types."""
-    done = _last_done(store, "upsert_fact")
+    done = _last_done(store, KEYED_FACT)
     last = done
     for i, (panel_batch, invoice_batch) in enumerate(batches):
         if i <= done:
             continue
         upsert_batch(store, accounts, i, panel_batch, invoice_batch)
         last = i
-    if last < 0:
-        return facts.present_health(store.spark.createDataFrame([], FACT_SCHEMA))
-    fact = store.read("upsert_fact", _version(last), FACT_SCHEMA).select(*[f.name for f in FACT_SCHEMA.fields])
-    return facts.present_health(fact)
+    return facts.present_health(keyed_fact(store, last))
+
+
+def keyed_fact(store: TableStore, step: int) -> DataFrame:
+    """The fact after batch ``step``: of every account the rows stored by the last batch that touched it."""
+    touched = _arrived(store, KEYED_TOUCHED, TOUCHED, step).groupBy("account_id").agg(F.max("_version").alias("_version"))
+    rows = _arrived(store, KEYED_FACT, FACT_SCHEMA, step)
+    return rows.join(touched, ["account_id", "_version"], "left_semi").select(*FACT_SCHEMA.names)
 
 
 # ---------------------------------------------------------------- late rows

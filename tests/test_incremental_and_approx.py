@@ -36,6 +36,27 @@ def test_upsert_replaces_by_key_and_resumes(spark, scratch):
     assert jan.prior_arr_usd == 1300.0
 
 
+def test_upsert_stores_only_what_a_batch_brings(spark, scratch):
+    src = fixture.sources(spark)
+    panel = lambda rows: spark.createDataFrame(rows, PANEL)
+    first = [r for r in fixture.METRICS if r[1] == "A1"]
+    moved = list(fixture.INVOICES[0])
+    moved[1] = "A2"  # re-sent for another account
+    batches = [
+        (src.metrics, src.invoices),
+        (panel(first[:1]), src.invoices.limit(0)),
+        (panel([]), spark.createDataFrame([tuple(moved)], INVOICES)),
+    ]
+    store = TableStore(spark, f"{scratch}/store")
+    got = incremental.upsert_batches(store, src.accounts, batches)
+    assert store.lookup("upsert_panel", "00000001").row_count == 1
+    assert store.lookup("upsert_invoices", "00000001").row_count == 0
+    assert {r[0] for r in store.read("upsert_fact", "00000001").select("account_id").collect()} == {"A1"}
+    keyed = src.metrics.dropDuplicates(["metric_month", "account_id"])
+    invoices = spark.createDataFrame([tuple(moved), *fixture.INVOICES[1:]], INVOICES)
+    assert not diff_rows(rows_of_spark(got), rows_of_spark(facts.account_monthly_health(src.accounts, keyed, invoices)))
+
+
 def test_late_rows_refresh_equals_full_build(spark, scratch):
     src = fixture.sources(spark)
     late_keys = {("2024-12", "A1"), ("2024-11", "A2")}
