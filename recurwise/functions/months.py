@@ -33,6 +33,12 @@ def month_index(col: Column | str) -> Column:
     return c.substr(1, 4).cast("bigint") * 12 + c.substr(6, 2).cast("bigint")
 
 
+def month_text(index: Column) -> Column:
+    """The ``YYYY-MM`` month of a month index (null for null)."""
+    year, month = F.floor((index - 1) / 12), F.pmod(index - 1, F.lit(12)) + 1
+    return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
+
+
 def date_month_index(col: Column | str) -> Column:
     """``12 * year + month`` of a date."""
     c = F.col(col) if isinstance(col, str) else col

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurwise.functions.copies import COPIES, ORDINAL, expand
-from recurwise.functions.months import date_month_index, is_valid_month, month_of
+from recurwise.functions.months import date_month_index, is_valid_month, month_index, month_of, month_text
 from recurwise.functions.rounding import round_count_ratio
 
 # Published column order and types of the account-month fact.
@@ -103,6 +103,13 @@ def counted_panel(metrics: DataFrame) -> DataFrame:
     return panel.groupBy(*PANEL_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
 
 
+def last_rows_before(panel: DataFrame, month: Column) -> DataFrame:
+    """Of each account the last panel row before ``month``, counted once: what previous-row values of that month come from."""
+    row = F.struct("metric_month", *_PANEL_VALUES)  # compares like the order that previous rows are taken in
+    last = panel.filter(F.col("metric_month") < month).groupBy("account_id").agg(F.max(row).alias("_last"))
+    return last.select("account_id", "_last.*", F.lit(1).cast("bigint").alias("_n"))
+
+
 def counted_health(
     accounts: DataFrame,
     metrics: DataFrame,
@@ -218,16 +225,17 @@ def latest_fact_month(accounts: DataFrame, metrics: DataFrame) -> Column:
     Fact rows are the valid panel rows of known accounts, so this reads two
     panel columns, keeps each account's largest valid month (map-side
     combine: one row per account and task), keeps known accounts and takes
-    the global maximum.
+    the global maximum.  Months are compared as numbers, since Spark would
+    sort all rows to find the largest text.
     """
     per_account = (
         valid_panel(metrics)
         .filter(F.col("account_id").isNotNull())
         .groupBy("account_id")
-        .agg(F.max("metric_month").alias("metric_month"))
+        .agg(F.max(month_index("metric_month")).alias("_month"))
     )
     known = accounts.select("account_id").filter(F.col("account_id").isNotNull())
-    return per_account.join(known, "account_id", "left_semi").agg(F.max("metric_month")).scalar()
+    return per_account.join(known, "account_id", "left_semi").agg(month_text(F.max("_month"))).scalar()
 
 
 def present_health(health: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Exactly-once change logs for ``foreachBatch`` sinks.
 
-A micro-batch sums up its own rows per key and adds the sums to a log table, as
+A micro-batch adds what its own rows contribute to each key to a log table (summed
+up, or a record per row where few rows share a key, which spares a shuffle), as
 a version named ``<start>-<batch id>-<query id>``.  What is current is the sum
 over the log, so a batch costs what its own rows cost, however much has arrived
 before, and a late row needs no state kept for its month.  The query id belongs
@@ -81,9 +82,14 @@ def fold(store: TableStore, table: str, schema: T.StructType, keys: list[str]) -
         store.write(table, live[-1] + FOLDED, rows)
 
 
+def logged(store: TableStore, table: str, schema: T.StructType) -> DataFrame:
+    """What batches added since the last folded version, and that version, not summed up: every key at least once."""
+    return store.read_all(table, T.StructType([*schema.fields, T.StructField(START, T.IntegerType())]), live_versions(store, table))
+
+
 def _per_start(store: TableStore, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     store.refresh()
-    log = store.read_all(table, T.StructType([*schema.fields, T.StructField(START, T.IntegerType())]), live_versions(store, table))
+    log = logged(store, table, schema)
     values = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in keys]
     return log.groupBy(*keys, START).agg(*values).select(*schema.names, START)
 

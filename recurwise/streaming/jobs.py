@@ -24,7 +24,7 @@ from recurwise.functions.rounding import round_count_ratio, round_ratio
 from recurwise.operators import facts, marts
 from recurwise.sources.schemas import ACCOUNTS, MONTHLY_METRICS
 from recurwise.sources.store import TableStore
-from recurwise.streaming.changelog import committer, current_sums
+from recurwise.streaming.changelog import committer, current_sums, logged
 
 
 def _start(
@@ -243,13 +243,16 @@ PANEL_STATE = T.StructType([*[MONTHLY_METRICS[c] for c in facts.PANEL_COLUMNS],
 
 
 def start_panel_counts(panel: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep every distinct panel row with the number of its copies.
+    """Keep every valid panel row, each counting as one; reading adds up the copies.
 
-    Copies are combined before the shuffle, so an account with a large share
-    of all rows burdens no single task.
+    A batch only filters and writes.  Copies are combined before the shuffle of
+    a reader, so an account with a large share of all rows burdens no single task.
     """
-    sums = facts.counted_panel
-    return _start(panel, store, "panel_count_changes", checkpoint, available_now, PANEL_STATE, facts.PANEL_COLUMNS, sums)
+
+    def rows(batch: DataFrame) -> DataFrame:
+        return facts.valid_panel(batch).filter(F.col("account_id").isNotNull()).withColumn("_n", F.lit(1).cast("bigint"))
+
+    return _start(panel, store, "panel_count_changes", checkpoint, available_now, PANEL_STATE, facts.PANEL_COLUMNS, rows)
 
 
 def read_panel_health(store: TableStore, accounts: DataFrame) -> DataFrame:
@@ -266,4 +269,9 @@ def read_revenue_bridge(store: TableStore, accounts: DataFrame) -> DataFrame:
 
 
 def read_at_risk_accounts(store: TableStore, accounts: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
-    return marts.at_risk_accounts(read_panel_health(store, accounts), cfg)
+    """The latest month's list, from that month's rows and each account's last row before it."""
+    counts = current_sums(store, "panel_count_changes", PANEL_STATE, facts.PANEL_COLUMNS)
+    log = logged(store, "panel_count_changes", PANEL_STATE)
+    latest = facts.latest_fact_month(accounts, log)
+    rows = counts.filter(F.col("metric_month") == latest).unionByName(facts.last_rows_before(log, latest))
+    return marts.at_risk_accounts(facts.health_of_counted(accounts, rows, None, with_invoices=False), cfg, latest)

@@ -155,3 +155,23 @@ def test_renewal_stream_takes_accounts_that_come_after_their_rows(spark, scratch
     stream.start_renewal_buckets(_stream(spark, land), src.accounts, store, ckpt).awaitTermination()
     expected = marts.renewal_buckets(facts.counted_health(src.accounts, src.metrics, src.invoices))
     assert not diff_rows(rows_of_spark(stream.read_renewal_buckets(store)), rows_of_spark(expected))
+
+
+def test_risk_list_takes_previous_seats_over_gaps_and_other_rows_of_a_month(spark, scratch):
+    src = fixture.sources(spark)
+    first = next(r for r in fixture.METRICS if r[1] == "A1")
+
+    def row(month, seats, active=1):  # made up for the test
+        return (month, "A1", first[2], active, 100, seats, *first[6:])
+
+    rows = [row("2031-03", 10), row("2031-03", 10), row("2030-11", 90), row("2030-11", 70), row("2030-02", 99)]
+    land, store = f"{scratch}/landing", TableStore(spark, f"{scratch}/store")
+    for i, part in enumerate([rows[:3], fixture.METRICS + rows[3:]]):
+        _land(spark, land, part, i)
+    stream.start_panel_counts(_stream(spark, land), store, f"{scratch}/ckpt").awaitTermination()
+    panel = spark.createDataFrame(fixture.METRICS + rows, SCHEMAS[TABLE])
+    got = stream.read_at_risk_accounts(store, src.accounts)
+    assert not diff_rows(rows_of_spark(got), rows_of_spark(marts.at_risk_accounts(facts.counted_health(src.accounts, panel, src.invoices))))
+    # The list needs no window over all months: older rows are reduced to one per account first.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "max(struct(metric_month" in plan
