@@ -17,7 +17,7 @@ from recurwise.config import DEFAULT, Thresholds
 from recurwise.functions.copies import count_columns, expand, first_copies, number, total
 from recurwise.functions.months import date_month_index, is_valid_month, month_index, month_of
 from recurwise.functions.ordering import spread_sort
-from recurwise.functions.rounding import round_decimal, round_ratio, round_ratio_decimal
+from recurwise.functions.rounding import round_count_ratio, round_decimal, round_ratio, round_ratio_decimal
 
 # ---------------------------------------------------------------- cohorts
 
@@ -384,25 +384,80 @@ BUCKET_KEYS = ["metric_month", "region", "segment", "renewal_window"]
 def renewal_buckets(health: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
     """Renewal planning buckets per month, region, segment and window (active rows only)."""
     signals = renewal_signals_exact(health, cfg)
-    return (
-        signals.groupBy(*BUCKET_KEYS)
-        .agg(
+    return _present_buckets(
+        signals.groupBy(*BUCKET_KEYS).agg(
             F.countDistinct("account_id").alias("accounts_due"),
             F.round(total(signals, "arr_usd"), 2).alias("_arr"),
             *_engagement_sums(signals),
             total(signals, "intervention_flag").alias("intervention_accounts"),
         )
-        .select(
-            *BUCKET_KEYS,
-            F.col("accounts_due").cast("bigint").alias("accounts_due"),
-            F.col("_arr").cast("double").alias("arr_due_usd"),
-            *_engagement_means(),
-            F.col("intervention_accounts").cast("bigint").alias("intervention_accounts"),
-        )
-        .orderBy(*BUCKET_KEYS)
     )
 
 
+def _present_buckets(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        *BUCKET_KEYS,
+        F.col("accounts_due").cast("bigint").alias("accounts_due"),
+        F.col("_arr").cast("double").alias("arr_due_usd"),
+        *_engagement_means(),
+        F.col("intervention_accounts").cast("bigint").alias("intervention_accounts"),
+    ).orderBy(*BUCKET_KEYS)
+
+
+BUCKET_PART_KEYS = ["metric_month", "renewal_window", "account_id"]
+BUCKET_PART_SUMS = ["arr", "util_sum", "util_n", "adopt_sum", "adopt_n", "csat_sum", "csat_n", "tickets_sum", "tickets_n", "flags"]
+
+
+def bucket_parts(panel: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
+    """What each active panel row adds to the sums of its month, renewal window and account."""
+    rows = panel.filter(is_valid_month("metric_month") & F.col("account_id").isNotNull() & (F.col("active_flag") == 1))
+    utilization = round_count_ratio(F.col("active_seats"), F.col("seats_purchased"), 4)
+    rows = rows.withColumn("utilization_pct", F.when(F.col("seats_purchased") != 0, utilization))
+
+    def known(value: str) -> Column:
+        return F.col(value).isNotNull().cast("bigint")
+
+    return rows.select(
+        "metric_month",
+        renewal_window(F.col("renewal_due_in_days"), cfg).alias("renewal_window"),
+        "account_id",
+        F.col("arr_usd").alias("arr"),
+        F.col("utilization_pct").alias("util_sum"),
+        known("utilization_pct").alias("util_n"),
+        F.col("feature_adoption_pct").alias("adopt_sum"),
+        known("feature_adoption_pct").alias("adopt_n"),
+        F.col("csat_score").alias("csat_sum"),
+        known("csat_score").alias("csat_n"),
+        F.col("support_tickets").alias("tickets_sum"),
+        known("support_tickets").alias("tickets_n"),
+        intervention_flag(cfg).alias("flags"),
+    )
+
+
+def buckets_of_parts(parts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``renewal_buckets`` from ``bucket_parts`` summed up, one row per month, renewal window and account.
+
+    An account is then in a bucket once, so that accounts are counted without
+    a set of all of them; an account listed repeatedly counts with its first
+    row of each region and segment.
+    """
+    labels = F.struct("region", "segment")
+    before = F.lag(labels).over(Window.partitionBy("account_id").orderBy("region", "segment"))
+    known = accounts.filter(F.col("account_id").isNotNull()).select(
+        "account_id", "region", "segment", (~labels.eqNullSafe(before)).cast("bigint").alias("_new")
+    )
+    names = ["_arr", "_util_sum", "_util_n", "_adopt_sum", "_adopt_n", "_csat_sum", "_csat_n", "_tickets_sum", "_tickets_n", "intervention_accounts"]
+    sums = [F.sum(c).alias(name) for c, name in zip(BUCKET_PART_SUMS, names)]
+    buckets = parts.join(known, "account_id").groupBy(*BUCKET_KEYS).agg(F.sum("_new").alias("accounts_due"), *sums)
+    return _present_buckets(buckets.withColumn("_arr", F.round("_arr", 2)))
+
+
+def renewal_buckets_of_panel(accounts: DataFrame, panel: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
+    """``renewal_buckets`` straight from panel rows, as they need neither invoices nor previous rows."""
+    parts = bucket_parts(panel, cfg).groupBy(*BUCKET_PART_KEYS).agg(*[F.sum(c).alias(c) for c in BUCKET_PART_SUMS])
+    return buckets_of_parts(parts, accounts)
+
+
 def risk_points(cfg: Thresholds = DEFAULT) -> dict[str, Column]:
     """The parts that add up to the risk score, exact decimals.  Only null tickets make a part null; other nulls add 0."""
     prior = F.coalesce(F.col("prior_active_seats"), F.lit(0)).cast("decimal(20,0)")

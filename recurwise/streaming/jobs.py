@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recurwise.config import DEFAULT, Thresholds
 from recurwise.functions.months import is_valid_month
-from recurwise.functions.rounding import round_count_ratio, round_ratio
 from recurwise.operators import facts, marts
 from recurwise.sources.schemas import ACCOUNTS, MONTHLY_METRICS
 from recurwise.sources.store import TableStore
@@ -147,7 +146,6 @@ def read_marketing_rollup(store: TableStore) -> DataFrame:
 # ---------------------------------------------------------------- renewal buckets
 
 
-BUCKET_PART_KEYS = ["metric_month", "renewal_window", "account_id"]
 BUCKET_ACCOUNTS = T.StructType([ACCOUNTS[c] for c in ("account_id", "region", "segment")])
 BUCKET_STATE = T.StructType(
     [
@@ -176,65 +174,25 @@ def start_renewal_buckets(
     cfg: Thresholds = DEFAULT,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Sums per month, renewal window and account; the accounts are stored once, and joined on reading.
+    """What each row adds to its month, renewal window and account; the accounts are stored once, and joined on reading.
 
-    A batch therefore costs what its rows cost and not a pass over all
-    accounts, and the accounts of a bucket can be counted from its rows.  After
-    a restart the accounts given last hold for all rows.
+    A batch therefore only filters and writes its rows, without a shuffle or a
+    pass over all accounts.  After a restart the accounts given last hold for
+    all rows.
     """
     known = accounts.filter(F.col("account_id").isNotNull()).select(*BUCKET_ACCOUNTS.names)
     store.write("renewal_accounts", f"{len(store.committed_paths('renewal_accounts')) + 1:06d}", known)
 
-    def sums(batch: DataFrame) -> DataFrame:
-        active = facts.valid_panel(batch).filter(F.col("account_id").isNotNull() & (F.col("active_flag") == 1))
-        utilization = round_count_ratio(F.col("active_seats"), F.col("seats_purchased"), 4)
-        rows = active.withColumn("utilization_pct", F.when(F.col("seats_purchased") != 0, utilization)).withColumns(
-            {"renewal_window": marts.renewal_window(F.col("renewal_due_in_days"), cfg), "intervention_flag": marts.intervention_flag(cfg)}
-        )
-        return rows.groupBy(*BUCKET_PART_KEYS).agg(
-            F.sum("arr_usd").alias("arr"),
-            F.sum("utilization_pct").alias("util_sum"),
-            F.count("utilization_pct").alias("util_n"),
-            F.sum("feature_adoption_pct").alias("adopt_sum"),
-            F.count("feature_adoption_pct").alias("adopt_n"),
-            F.sum("csat_score").alias("csat_sum"),
-            F.count("csat_score").alias("csat_n"),
-            F.sum("support_tickets").alias("tickets_sum"),
-            F.count("support_tickets").alias("tickets_n"),
-            F.sum("intervention_flag").alias("flags"),
-        )
-
-    return _start(panel, store, "renewal_bucket_changes", checkpoint, available_now, BUCKET_STATE, BUCKET_PART_KEYS, sums)
+    def parts(batch: DataFrame) -> DataFrame:
+        return marts.bucket_parts(batch, cfg).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BUCKET_STATE])
+
+    return _start(panel, store, "renewal_bucket_changes", checkpoint, available_now, BUCKET_STATE, marts.BUCKET_PART_KEYS, parts)
 
 
 def read_renewal_buckets(store: TableStore) -> DataFrame:
-    sums = current_sums(store, "renewal_bucket_changes", BUCKET_STATE, BUCKET_PART_KEYS)
+    sums = current_sums(store, "renewal_bucket_changes", BUCKET_STATE, marts.BUCKET_PART_KEYS)
     latest = [v for v, _ in store.committed_paths("renewal_accounts")][-1:]
-    known = store.read_all("renewal_accounts", BUCKET_ACCOUNTS, latest)
-    cur = sums.join(known, "account_id")
-    g = cur.groupBy(*marts.BUCKET_KEYS).agg(
-        F.countDistinct("account_id").alias("accounts_due"),
-        F.round(F.sum("arr"), 2).alias("_arr"),
-        F.sum("util_sum").alias("_util_sum"),
-        F.sum("util_n").alias("_util_n"),
-        F.sum("adopt_sum").alias("_adopt_sum"),
-        F.sum("adopt_n").alias("_adopt_n"),
-        F.sum("csat_sum").alias("_csat_sum"),
-        F.sum("csat_n").alias("_csat_n"),
-        F.sum("tickets_sum").alias("_tickets_sum"),
-        F.sum("tickets_n").alias("_tickets_n"),
-        F.sum("flags").alias("intervention_accounts"),
-    )
-    return g.select(
-        *marts.BUCKET_KEYS,
-        F.col("accounts_due").cast("bigint").alias("accounts_due"),
-        F.col("_arr").cast("double").alias("arr_due_usd"),
-        round_ratio(F.col("_util_sum"), F.col("_util_n"), 4, num_scale=4).alias("avg_utilization_pct"),
-        round_ratio(F.col("_adopt_sum"), F.col("_adopt_n"), 4, num_scale=4).alias("avg_feature_adoption_pct"),
-        round_ratio(F.col("_csat_sum"), F.col("_csat_n"), 2, num_scale=2).alias("avg_csat_score"),
-        round_ratio(F.col("_tickets_sum"), F.col("_tickets_n"), 2).alias("avg_support_tickets"),
-        F.col("intervention_accounts").cast("bigint").alias("intervention_accounts"),
-    ).orderBy(*marts.BUCKET_KEYS)
+    return marts.buckets_of_parts(sums, store.read_all("renewal_accounts", BUCKET_ACCOUNTS, latest))
 
 
 # ---------------------------------------------------------------- counted panel (bridge, risk)
