@@ -122,6 +122,8 @@ class Warehouse:
 
     @cached_property
     def renewal_buckets(self) -> DataFrame:
+        if self.fact is None:
+            return marts.renewal_buckets_of_panel(self.sources.accounts, self.sources.metrics, self.cfg)
         return marts.renewal_buckets(self.health, self.cfg)
 
     @cached_property

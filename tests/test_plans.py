@@ -2,10 +2,14 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from recurwise.operators import facts, marts
 from recurwise.plans import jobs
 from recurwise.plans.warehouse import Warehouse
 from recurwise.sources.loaders import Sources, read_sources
 
+import fixture
 from compare import diff_rows, rows_of_spark
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -33,3 +37,14 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     a, b = Warehouse(src), Warehouse(shuffled)
     for attr in ["account_monthly_health", "revenue_bridge", "region_scorecard", "renewal_buckets", "at_risk_accounts"]:
         assert not diff_rows(rows_of_spark(getattr(a, attr)), rows_of_spark(getattr(b, attr))), attr
+
+
+def test_renewal_buckets_of_panel_rows_count_an_account_listed_twice_once(spark):
+    src = fixture.sources(spark)
+    moved = src.accounts.limit(1).withColumn("region", F.lit("Moved"))  # made up for the test
+    accounts = src.accounts.unionByName(src.accounts).unionByName(moved)
+    panel = src.metrics.unionByName(src.metrics.limit(3))
+    direct = marts.renewal_buckets_of_panel(accounts, panel)
+    assert not diff_rows(rows_of_spark(direct), rows_of_spark(marts.renewal_buckets(facts.counted_health(accounts, panel, src.invoices))))
+    # Accounts are counted without a set of all of them.
+    assert "distinct" not in Warehouse(src).renewal_buckets._jdf.queryExecution().optimizedPlan().toString()
