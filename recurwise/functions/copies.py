@@ -37,16 +37,19 @@ def number(df: DataFrame, value: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col(COPIES))), F.lit(0))
 
 
-def expand(df: DataFrame) -> DataFrame:
+def expand(df: DataFrame, gather: list[str] | None = None) -> DataFrame:
     """Every row as often as it counts; ``_copy_no`` tells the copies apart.
 
     Needs ``account_id``, ``metric_month`` and ``_copy_no`` beside the count.
+    The shuffle that spreads the chunks can bring rows with equal ``gather``
+    columns together, in tasks of even size, for a table partitioned by them.
     """
     if COPIES not in df.columns:
         return df
     first = F.col("_chunk") * CHUNK
     chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(COPIES) - 1) / CHUNK))))
-    rows = chunks.repartition("account_id", "metric_month", "_chunk").withColumn(
+    spread = chunks.hint("rebalance", *gather, "_chunk") if gather else chunks.repartition("account_id", "metric_month", "_chunk")
+    rows = spread.withColumn(
         "_row", F.explode(F.sequence(first, F.least(first + CHUNK, F.col(COPIES)) - 1))
     )
     return rows.withColumn(ORDINAL, F.col(ORDINAL) + F.col("_row")).drop(COPIES, "_chunk", "_row")

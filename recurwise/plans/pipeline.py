@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recurwise.config import DEFAULT, Thresholds
+from recurwise.functions.copies import expand
 from recurwise.functions.ordering import spread_sort
 from recurwise.operators import facts, marts, reports
 from recurwise.plans.warehouse import MART_EXPORTS, STORED_TABLES, Warehouse
@@ -160,8 +161,9 @@ def build_from_sources(
     )
 
     def write_fact() -> None:
-        h = facts.build_health(sources.accounts, sources.metrics, sources.invoices)
-        store.write(FACT_TABLE, version, h, partition_by=["metric_month"])
+        # Copies are written out by the shuffle that gathers each month's rows, so the wide rows move once.
+        h = expand(facts.counted_health(sources.accounts, sources.metrics, sources.invoices), gather=["metric_month"])
+        store.write(FACT_TABLE, version, h, partition_by=["metric_month"], gathered=True)
 
     store_once(store, FACT_TABLE, version, write_fact, progress)
     for name, sums in [(INVOICE_SUMS, facts.invoice_monthly_exact(sources.invoices)), (SPEND_SUMS, marts.marketing_rollup_exact(sources.spend))]:

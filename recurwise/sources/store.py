@@ -129,15 +129,17 @@ class TableStore:
         options: dict[str, str] | None = None,
         partition_by: list[str] | None = None,
         row_count: int | None = None,
+        gathered: bool = False,
     ) -> Commit:
         """Write ``df`` as a new attempt of ``table`` at ``version`` and commit it.
 
         Rows of a partition are brought together first, in tasks of even size,
         so it gets as many files as its size asks for and not one per task.
+        ``gathered`` says that the rows of ``df`` are brought together already.
         """
         attempt = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table}/version={version}/attempt={attempt}"
-        rows = df.hint("rebalance", *partition_by) if partition_by else df
+        rows = df.hint("rebalance", *partition_by) if partition_by and not gathered else df
         writer = rows.write.format(fmt).options(**(options or {})).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

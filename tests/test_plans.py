@@ -4,6 +4,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from recurwise.functions.copies import expand
 from recurwise.operators import facts, marts
 from recurwise.plans import jobs
 from recurwise.plans.warehouse import Warehouse
@@ -48,3 +49,12 @@ def test_renewal_buckets_of_panel_rows_count_an_account_listed_twice_once(spark)
     assert not diff_rows(rows_of_spark(direct), rows_of_spark(marts.renewal_buckets(facts.counted_health(accounts, panel, src.invoices))))
     # Accounts are counted without a set of all of them.
     assert "distinct" not in Warehouse(src).renewal_buckets._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_copies_are_written_out_by_the_shuffle_that_gathers_months(spark):
+    src = fixture.sources(spark)
+    counted = facts.counted_health(src.accounts, src.metrics.unionByName(src.metrics), src.invoices)
+    gathered = expand(counted, gather=["metric_month"])
+    assert not diff_rows(rows_of_spark(gathered), rows_of_spark(expand(counted)))
+    plan = gathered._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RebalancePartitions") == 1 and "RepartitionByExpression" not in plan
