@@ -37,6 +37,15 @@ def number(df: DataFrame, value: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col(COPIES))), F.lit(0))
 
 
+def by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows with equal ``keys`` in one task each, so that whatever groups, joins or orders them by these keys shuffles no more.
+
+    There are as many tasks as the session shuffles into, also for small
+    tables: tasks merged up to a target size would each hold much more.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def expand(df: DataFrame, gather: list[str] | None = None) -> DataFrame:
     """Every row as often as it counts; ``_copy_no`` tells the copies apart.
 

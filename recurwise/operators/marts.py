@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurwise.config import DEFAULT, Thresholds
-from recurwise.functions.copies import count_columns, expand, first_copies, number, total
+from recurwise.functions.copies import by_key, count_columns, expand, first_copies, number, total
 from recurwise.functions.months import date_month_index, is_valid_month, month_index, month_of
 from recurwise.functions.ordering import spread_sort
 from recurwise.functions.rounding import round_count_ratio, round_decimal, round_ratio, round_ratio_decimal
@@ -454,7 +454,7 @@ def buckets_of_parts(parts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def renewal_buckets_of_panel(accounts: DataFrame, panel: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
     """``renewal_buckets`` straight from panel rows, as they need neither invoices nor previous rows."""
-    parts = bucket_parts(panel, cfg).groupBy(*BUCKET_PART_KEYS).agg(*[F.sum(c).alias(c) for c in BUCKET_PART_SUMS])
+    parts = by_key(bucket_parts(panel, cfg), "account_id").groupBy(*BUCKET_PART_KEYS).agg(*[F.sum(c).alias(c) for c in BUCKET_PART_SUMS])
     return buckets_of_parts(parts, accounts)
 
 

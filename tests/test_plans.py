@@ -58,3 +58,13 @@ def test_copies_are_written_out_by_the_shuffle_that_gathers_months(spark):
     assert not diff_rows(rows_of_spark(gathered), rows_of_spark(expand(counted)))
     plan = gathered._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RebalancePartitions") == 1 and "RepartitionByExpression" not in plan
+
+
+@pytest.mark.parametrize("name", ["renewal_buckets"])
+def test_tasks_stay_small_however_little_is_shuffled(spark, name):
+    src = fixture.sources(spark)
+    found = {
+        "renewal_buckets": lambda: marts.renewal_buckets_of_panel(src.accounts, src.metrics),
+    }[name]()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan  # Spark merges the parts of other shuffles up to a target size
