@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recurwise.functions.copies import by_key
 from recurwise.functions.months import month_of
 
 
@@ -127,39 +128,43 @@ def duplicate_account_months(metrics: DataFrame) -> DataFrame:
 def orphan_source_rows(accounts: DataFrame, metrics: DataFrame, invoices: DataFrame) -> DataFrame:
     """Panel and invoice rows with unknown accounts, and invoices billed for months without a panel row.
 
-    Rows are counted per account (or account-month) before any join, with
-    map-side partial aggregation, so an account that holds a large share of
-    all invoices enters each join as a handful of rows instead of a hot key.
+    Rows are counted per account (or account-month) before any join,
+    so that an account that holds a large share of all invoices enters each
+    join as a handful of rows instead of a hot key.  Invoices and panel meet by
+    account and month, in small tasks; only what has no panel row goes on.
     """
     known = accounts.select("account_id").filter(F.col("account_id").isNotNull()).distinct()
-    panel_counts = (
-        metrics.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
-    )
     inv = invoices.filter(F.col("account_id").isNotNull())
-    inv_counts = inv.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
-    unknown_panel = panel_counts.join(known, "account_id", "left_anti").select(
+
+    def unknown(rows: DataFrame) -> DataFrame:
+        counts = by_key(rows.select("account_id"), "account_id").groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
+        # Spark would move an anti join below the count, where every row takes part in it.
+        return counts.join(known.withColumn("_known", F.lit(True)), "account_id", "left").filter(F.col("_known").isNull())
+
+    unknown_panel = unknown(metrics.filter(F.col("account_id").isNotNull())).select(
         F.lit("raw_monthly_lifecycle_metrics").alias("source_table"),
         F.lit("unknown_account").alias("issue"),
         "account_id",
         F.col("n").cast("bigint").alias("row_count"),
     )
-    unknown_inv = inv_counts.join(known, "account_id", "left_anti").select(
+    unknown_inv = unknown(inv).select(
         F.lit("raw_invoices").alias("source_table"),
         F.lit("unknown_account").alias("issue"),
         "account_id",
         F.col("n").cast("bigint").alias("row_count"),
     )
+    key = ["account_id", "metric_month"]
     inv_months = (
-        inv.filter(F.col("invoice_date").isNotNull())
-        .groupBy("account_id", month_of("invoice_date").alias("metric_month"))
+        by_key(inv.filter(F.col("invoice_date").isNotNull()).select("account_id", month_of("invoice_date").alias("metric_month")), *key)
+        .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(known, "account_id", "left_semi")
     )
-    panel_months = metrics.select("account_id", "metric_month").filter(F.col("account_id").isNotNull()).distinct()
+    panel_months = by_key(metrics.select(*key).filter(F.col("account_id").isNotNull()), *key).distinct()
     no_panel = (
-        inv_months.join(panel_months, ["account_id", "metric_month"], "left_anti")
+        inv_months.join(panel_months, key, "left_anti")
         .groupBy("account_id")
         .agg(F.sum("n").cast("bigint").alias("row_count"))
+        .join(known, "account_id", "left_semi")
         .select(
             F.lit("raw_invoices").alias("source_table"),
             F.lit("no_panel_month").alias("issue"),

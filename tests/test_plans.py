@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recurwise.functions.copies import expand
-from recurwise.operators import facts, marts
+from recurwise.operators import checks, facts, marts
 from recurwise.plans import jobs
 from recurwise.plans.warehouse import Warehouse
 from recurwise.sources.loaders import Sources, read_sources
@@ -60,11 +60,12 @@ def test_copies_are_written_out_by_the_shuffle_that_gathers_months(spark):
     assert plan.count("RebalancePartitions") == 1 and "RepartitionByExpression" not in plan
 
 
-@pytest.mark.parametrize("name", ["renewal_buckets"])
+@pytest.mark.parametrize("name", ["renewal_buckets", "orphan_source_rows"])
 def test_tasks_stay_small_however_little_is_shuffled(spark, name):
     src = fixture.sources(spark)
     found = {
         "renewal_buckets": lambda: marts.renewal_buckets_of_panel(src.accounts, src.metrics),
+        "orphan_source_rows": lambda: checks.orphan_source_rows(src.accounts, src.metrics, src.invoices),
     }[name]()
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan  # Spark merges the parts of other shuffles up to a target size
