@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recurwise.functions.copies import COPIES, ORDINAL, expand
+from recurwise.functions.copies import COPIES, ORDINAL, by_key, expand
 from recurwise.functions.months import date_month_index, is_valid_month, month_index, month_of, month_text
 from recurwise.functions.rounding import round_count_ratio
 
@@ -77,6 +77,17 @@ def invoice_monthly(invoices: DataFrame) -> DataFrame:
     )
 
 
+def invoices_by_account(sums: DataFrame) -> DataFrame:
+    """Per account its monthly invoice measures (see ``invoice_monthly_exact``), as a map from month to measures."""
+    measures = F.struct(
+        "invoiced_amount_usd",
+        _mean("discount_sum", "discount_n").alias("avg_discount_pct"),
+        _mean("days_sum", "days_n").alias("avg_days_to_pay"),
+    )
+    months = F.collect_list(F.struct("invoice_month", measures.alias("measures")))
+    return sums.groupBy("account_id").agg(F.map_from_entries(months).alias("_billed"))
+
+
 def valid_panel(metrics: DataFrame) -> DataFrame:
     """Panel rows whose month is a well-formed ``YYYY-MM``."""
     return metrics.filter(is_valid_month("metric_month"))
@@ -97,6 +108,16 @@ _PANEL_VALUES = [
 PANEL_COLUMNS = ["account_id", "metric_month", *_PANEL_VALUES]
 
 
+def panel_by_account(metrics: DataFrame) -> DataFrame:
+    """Panel rows with each account's in one task, for a fact that is derived from the whole panel.
+
+    Counting copies, joining and taking previous rows then need no shuffle of
+    their own.  Copies are counted as they are read, so a large group of them
+    takes its task time but no memory.
+    """
+    return by_key(valid_panel(metrics).filter(F.col("account_id").isNotNull()).select(*PANEL_COLUMNS), "account_id")
+
+
 def counted_panel(metrics: DataFrame) -> DataFrame:
     """Distinct panel rows with a valid month and an account, and in ``_n`` how often each comes."""
     panel = valid_panel(metrics).filter(F.col("account_id").isNotNull())
@@ -115,6 +136,7 @@ def counted_health(
     metrics: DataFrame,
     invoices: DataFrame | None,
     with_invoices: bool = True,
+    invoice_sums: DataFrame | None = None,
 ) -> DataFrame:
     """The exact-typed account-month fact, identical rows counted in ``_copies``.
 
@@ -129,24 +151,27 @@ def counted_health(
     Plan shape, chosen so that each source is read once and no task ever holds
     a hot group:
 
-    * copies collapse first, with map-side partial aggregation, so even a
-      group of copies holding a large share of all rows reaches the shuffle
-      as one row per task;
-    * invoice measures, aggregated per account and month, join while rows are
-      still narrow, without the account's names and labels;
-    * the accounts join and the lag window share one exchange by account (an
-      account has one distinct row per month).
+    * copies are counted first, so no later step sees a large group of them;
+    * both joins and the lag window share one exchange by account (an account
+      has one distinct row per month), which ``panel_by_account`` lets the
+      counting share as well;
+    * invoice measures, aggregated per account and month, join as one row per
+      account.  Callers that have them stored pass ``invoice_sums``.
 
     ``_copy_no`` is the ordinal of the row's first copy; sorts use it as their
     last key so that a large group of copies still spreads over range
     partitions.  Everything is deterministic: no row ids, no dependence on
     task order.
     """
-    return health_of_counted(accounts, counted_panel(metrics), invoices, with_invoices)
+    return health_of_counted(accounts, counted_panel(metrics), invoices, with_invoices, invoice_sums)
 
 
 def health_of_counted(
-    accounts: DataFrame, panel: DataFrame, invoices: DataFrame | None, with_invoices: bool = True
+    accounts: DataFrame,
+    panel: DataFrame,
+    invoices: DataFrame | None,
+    with_invoices: bool = True,
+    invoice_sums: DataFrame | None = None,
 ) -> DataFrame:
     """``counted_health`` from panel rows that are counted already (see ``counted_panel``)."""
     acc = accounts.select(
@@ -162,12 +187,13 @@ def health_of_counted(
     measures: list[str] = []
     if with_invoices:
         measures = ["invoiced_amount_usd", "avg_discount_pct", "avg_days_to_pay"]
-        inv = invoice_monthly_exact(invoices).withColumnRenamed("invoice_month", "metric_month")
-        panel = panel.join(inv, ["account_id", "metric_month"], "left").select(
+        billed = invoices_by_account(invoice_monthly_exact(invoices) if invoice_sums is None else invoice_sums)
+        month = F.try_element_at("_billed", F.col("metric_month"))
+        panel = panel.join(billed, "account_id", "left").select(
             *panel.columns,
-            F.coalesce(F.col("invoiced_amount_usd"), F.lit(0).cast("decimal(28,2)")).alias("invoiced_amount_usd"),
-            F.coalesce(_mean("discount_sum", "discount_n"), F.lit(0.0)).alias("avg_discount_pct"),
-            F.coalesce(_mean("days_sum", "days_n"), F.lit(0.0)).alias("avg_days_to_pay"),
+            F.coalesce(month["invoiced_amount_usd"], F.lit(0).cast("decimal(28,2)")).alias("invoiced_amount_usd"),
+            F.coalesce(month["avg_discount_pct"], F.lit(0.0)).alias("avg_discount_pct"),
+            F.coalesce(month["avg_days_to_pay"], F.lit(0.0)).alias("avg_days_to_pay"),
         )
     rows = panel.join(acc, "account_id", "inner").select(
         "*", F.lag("arr_usd").over(w).alias("_prev_arr"), F.lag("active_seats").over(w).alias("_prev_seats")

@@ -19,6 +19,17 @@ from recurwise.functions.months import date_month_index, is_valid_month, month_i
 from recurwise.functions.ordering import spread_sort
 from recurwise.functions.rounding import round_count_ratio, round_decimal, round_ratio, round_ratio_decimal
 
+
+def accounts_where(condition: str) -> Column:
+    """Number of distinct accounts among the rows that meet ``condition``.
+
+    With a filter of its own the count is planned apart from the sums beside
+    it: these are added up per group before the shuffle, instead of moving
+    once per account.
+    """
+    return F.expr(f"count(distinct account_id) filter (where {condition})")
+
+
 # ---------------------------------------------------------------- cohorts
 
 
@@ -168,7 +179,7 @@ def scorecard(health: DataFrame, dim: str, ratio_name: str, cfg: Thresholds = DE
     rows), never over account rows.
     """
     agg = health.groupBy("metric_month", dim).agg(
-        F.countDistinct(F.when(F.col("active_flag") == 1, F.col("account_id"))).alias("active_accounts"),
+        accounts_where("active_flag = 1").alias("active_accounts"),
         F.round(total(health, "arr_usd"), 2).alias("_arr"),
         *_engagement_sums(health),
         F.round(
@@ -386,7 +397,7 @@ def renewal_buckets(health: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
     signals = renewal_signals_exact(health, cfg)
     return _present_buckets(
         signals.groupBy(*BUCKET_KEYS).agg(
-            F.countDistinct("account_id").alias("accounts_due"),
+            accounts_where("account_id is not null").alias("accounts_due"),
             F.round(total(signals, "arr_usd"), 2).alias("_arr"),
             *_engagement_sums(signals),
             total(signals, "intervention_flag").alias("intervention_accounts"),

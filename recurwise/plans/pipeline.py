@@ -162,12 +162,14 @@ def build_from_sources(
 
     def write_fact() -> None:
         # Copies are written out by the shuffle that gathers each month's rows, so the wide rows move once.
-        h = expand(facts.counted_health(sources.accounts, sources.metrics, sources.invoices), gather=["metric_month"])
+        sums = store.read(INVOICE_SUMS, version)
+        panel = facts.panel_by_account(sources.metrics)
+        h = expand(facts.counted_health(sources.accounts, panel, None, invoice_sums=sums), gather=["metric_month"])
         store.write(FACT_TABLE, version, h, partition_by=["metric_month"], gathered=True)
 
-    store_once(store, FACT_TABLE, version, write_fact, progress)
     for name, sums in [(INVOICE_SUMS, facts.invoice_monthly_exact(sources.invoices)), (SPEND_SUMS, marts.marketing_rollup_exact(sources.spend))]:
         store_once(store, name, version, lambda name=name, sums=sums: store.write(name, version, sums), progress)
+    store_once(store, FACT_TABLE, version, write_fact, progress)
 
     wh = Warehouse(sources, cfg, fact=stored_fact(store, version))
     for table in STORED_TABLES:

@@ -1,5 +1,7 @@
 """Plan properties: batch queries stay JVM-side, and results do not depend on input partitioning."""
 
+import re
+
 import pytest
 
 from pyspark.sql import functions as F
@@ -60,6 +62,29 @@ def test_copies_are_written_out_by_the_shuffle_that_gathers_months(spark):
     assert plan.count("RebalancePartitions") == 1 and "RepartitionByExpression" not in plan
 
 
+def exchanges(df, *keys):
+    """How often the physical plan shuffles by exactly these columns, and how often in all."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    found = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    return sum([re.sub(r"#\d+L?", "", f) == ", ".join(keys) for f in found]), len(found)
+
+
+def test_panel_and_stored_invoice_sums_move_once_each_to_make_the_fact(spark):
+    src = fixture.sources(spark)
+    sums = facts.invoice_monthly_exact(src.invoices).localCheckpoint()
+    panel = src.metrics.unionByName(src.metrics.limit(3))
+    fact = facts.counted_health(src.accounts.hint("merge"), facts.panel_by_account(panel), None, invoice_sums=sums)
+    assert exchanges(fact, "account_id") == (3, 3)  # panel, sums and accounts
+    assert not diff_rows(rows_of_spark(expand(fact)), rows_of_spark(facts.build_health(src.accounts, panel, src.invoices)))
+
+
+@pytest.mark.parametrize("mart", [marts.region_scorecard, marts.segment_performance, marts.renewal_buckets])
+def test_sums_are_added_up_before_accounts_are_counted(spark, mart):
+    src = fixture.sources(spark)
+    plan = mart(facts.counted_health(src.accounts, src.metrics, None, with_invoices=False))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" in plan  # else all sums of a group move once per account
+
+
 @pytest.mark.parametrize("name", ["renewal_buckets", "orphan_source_rows"])
 def test_tasks_stay_small_however_little_is_shuffled(spark, name):
     src = fixture.sources(spark)
