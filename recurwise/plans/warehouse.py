@@ -190,6 +190,8 @@ class Warehouse:
         """
         shared_dir(self.sources.accounts.sparkSession)
         if self.fact is None and len(names) > 1:
+            s = self.sources  # no mart reads invoice measures
+            self.health = facts.counted_health(s.accounts, facts.panel_by_account(s.metrics), None, with_invoices=False)
             self.persist_fact()
             owned = True
         else:
@@ -199,6 +201,7 @@ class Warehouse:
         if owned and self.fact is not None:
             self.fact.unpersist()
             self.fact = None
+            del self.health  # derived anew, with invoices, if a table still asks for it
         return self
 
     def stored(self, table: str) -> DataFrame:

@@ -94,3 +94,10 @@ def test_tasks_stay_small_however_little_is_shuffled(spark, name):
     }[name]()
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan  # Spark merges the parts of other shuffles up to a target size
+
+
+def test_materialized_marts_leave_the_fact_whole(spark):
+    src = fixture.sources(spark)
+    made = Warehouse(src).materialize("revenue_bridge", "region_scorecard")
+    for table in ["revenue_bridge", "region_scorecard", "account_monthly_health"]:
+        assert not diff_rows(rows_of_spark(getattr(made, table)), rows_of_spark(getattr(Warehouse(src), table))), table
