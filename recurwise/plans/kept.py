@@ -38,7 +38,8 @@ def keep_snapshots(sources: Sources, store: TableStore, cfg: Thresholds = DEFAUL
     A stored month stays as it was published, whatever rows arrive later.
     """
     shared_dir(store.spark)
-    health = facts.counted_health(sources.accounts, sources.metrics, None, with_invoices=False).checkpoint()
+    panel = facts.panel_by_account(sources.metrics)
+    health = facts.counted_health(sources.accounts, panel, None, with_invoices=False).checkpoint()
     found = history.monthly_snapshots(sources.accounts, health, sources.spend, cfg)
     known = _stored(store, SNAPSHOTS, found.schema)
     new = found.join(known.select(history.SNAPSHOT), history.SNAPSHOT, "left_anti")
