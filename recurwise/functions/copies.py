@@ -18,6 +18,10 @@ ORDINAL = "_copy_no"
 # task, so a huge group of copies never lands in one.
 CHUNK = 100_000
 
+# Rows per task when rows are brought together by key.  Up to MANY_TASKS Spark writes each task's rows to
+# a file of its own; beyond that it sorts them in memory first, so then tasks grow before their number does.
+TASK_ROWS, MOST_TASK_ROWS, MANY_TASKS = 200_000, 1_000_000, 200
+
 
 def count_columns(df: DataFrame) -> list[str]:
     """The bookkeeping columns that a projection has to keep."""
@@ -40,10 +44,14 @@ def number(df: DataFrame, value: str) -> Column:
 def by_key(df: DataFrame, *keys: str) -> DataFrame:
     """Rows with equal ``keys`` in one task each, so that whatever groups, joins or orders them by these keys shuffles no more.
 
-    There are as many tasks as the session shuffles into, also for small
-    tables: tasks merged up to a target size would each hold much more.
+    There are at least as many tasks as the session shuffles into, also for
+    small tables: tasks merged up to a target size would each hold much more.
+    Larger tables get more of them, so that a task's memory doesn't grow with
+    the table; their rows are counted for this.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    rows = df.count()
+    tasks = max(min(rows // TASK_ROWS, MANY_TASKS), rows // MOST_TASK_ROWS)
+    return df.repartition(max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 def expand(df: DataFrame, gather: list[str] | None = None) -> DataFrame:

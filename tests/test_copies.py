@@ -20,6 +20,14 @@ def test_expand_writes_every_copy_in_chunks(spark, monkeypatch):
     assert got == [("a", "2024-01", n) for n in range(8)] + [("b", "2024-02", n) for n in range(3)]
 
 
+def test_larger_tables_are_gathered_in_more_tasks(spark, monkeypatch):
+    for name, value in [("TASK_ROWS", 5), ("MOST_TASK_ROWS", 20), ("MANY_TASKS", 30)]:
+        monkeypatch.setattr(copies, name, value)
+    session = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = {n: copies.by_key(spark.range(n), "id").rdd.getNumPartitions() for n in (0, 100, 400, 1000)}
+    assert tasks == {0: session, 100: 20, 400: 30, 1000: 50}
+
+
 @pytest.mark.parametrize(
     "mart", ["revenue_bridge", "region_scorecard", "segment_performance", "renewal_buckets", "risk_scores", "arr_movements",
              "renewal_signals", "cohort_retention", "revenue_retention"],
