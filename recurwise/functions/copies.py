@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 COPIES = "_copies"
 ORDINAL = "_copy_no"
+ALONE = "_alone"  # set where an account has no other row in the month, copies of this one aside
 
 # Copies are written out in chunks of this many rows, each chunk in its own
 # task, so a huge group of copies never lands in one.
@@ -54,18 +55,28 @@ def by_key(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
-def expand(df: DataFrame, gather: list[str] | None = None) -> DataFrame:
+def may_hold_large_groups(df: DataFrame, *keys: str) -> bool:
+    """False only if no more than ``CHUNK`` rows agree in ``keys``; rows are counted by a hash, which moves next to nothing."""
+    part = F.pmod(F.xxhash64(*keys), F.lit(1 << 14)).alias("part")
+    return (df.groupBy(part).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0) > CHUNK
+
+
+def expand(df: DataFrame, gather: list[str] | None = None, in_place: bool = False) -> DataFrame:
     """Every row as often as it counts; ``_copy_no`` tells the copies apart.
 
     Needs ``account_id``, ``metric_month`` and ``_copy_no`` beside the count.
     The shuffle that spreads the chunks can bring rows with equal ``gather``
-    columns together, in tasks of even size, for a table partitioned by them.
+    columns together, in tasks of even size.  ``in_place`` saves the shuffle
+    where no group of copies is large.
     """
     if COPIES not in df.columns:
         return df
     first = F.col("_chunk") * CHUNK
     chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(COPIES) - 1) / CHUNK))))
-    spread = chunks.hint("rebalance", *gather, "_chunk") if gather else chunks.repartition("account_id", "metric_month", "_chunk")
+    if in_place:
+        spread = chunks
+    else:
+        spread = chunks.hint("rebalance", *gather, "_chunk") if gather else chunks.repartition("account_id", "metric_month", "_chunk")
     rows = spread.withColumn(
         "_row", F.explode(F.sequence(first, F.least(first + CHUNK, F.col(COPIES)) - 1))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recurwise.functions.copies import COPIES, ORDINAL, by_key, expand
+from recurwise.functions.copies import ALONE, COPIES, ORDINAL, by_key, expand
 from recurwise.functions.months import date_month_index, is_valid_month, month_index, month_of, month_text
 from recurwise.functions.rounding import round_count_ratio
 
@@ -160,8 +160,9 @@ def counted_health(
 
     ``_copy_no`` is the ordinal of the row's first copy; sorts use it as their
     last key so that a large group of copies still spreads over range
-    partitions.  Everything is deterministic: no row ids, no dependence on
-    task order.
+    partitions.  ``_alone`` marks rows whose account has no other row in the
+    month, which lets accounts be counted without comparing them.  Everything
+    is deterministic: no row ids, no dependence on task order.
     """
     return health_of_counted(accounts, counted_panel(metrics), invoices, with_invoices, invoice_sums)
 
@@ -195,8 +196,12 @@ def health_of_counted(
             F.coalesce(month["avg_discount_pct"], F.lit(0.0)).alias("avg_discount_pct"),
             F.coalesce(month["avg_days_to_pay"], F.lit(0.0)).alias("avg_days_to_pay"),
         )
+    month = F.col("metric_month")
     rows = panel.join(acc, "account_id", "inner").select(
-        "*", F.lag("arr_usd").over(w).alias("_prev_arr"), F.lag("active_seats").over(w).alias("_prev_seats")
+        "*",
+        F.lag("arr_usd").over(w).alias("_prev_arr"),
+        F.lag("active_seats").over(w).alias("_prev_seats"),
+        (~month.eqNullSafe(F.lag(month).over(w)) & ~month.eqNullSafe(F.lead(month).over(w))).alias(ALONE),
     )
 
     def part(copies: Column, ordinal: int, prior_arr: str, prior_seats: str) -> Column:
@@ -231,6 +236,7 @@ def health_of_counted(
         "csat_score",
         "renewal_due_in_days",
         *measures,
+        ALONE,
         F.inline(F.when(F.col("_n") > 1, F.array(first, others)).otherwise(F.array(first))),
     )
 

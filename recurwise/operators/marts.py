@@ -14,20 +14,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurwise.config import DEFAULT, Thresholds
-from recurwise.functions.copies import by_key, count_columns, expand, first_copies, number, total
+from recurwise.functions.copies import ALONE, ORDINAL, by_key, count_columns, expand, first_copies, number, total
 from recurwise.functions.months import date_month_index, is_valid_month, month_index, month_of
 from recurwise.functions.ordering import spread_sort
 from recurwise.functions.rounding import round_count_ratio, round_decimal, round_ratio, round_ratio_decimal
 
 
-def accounts_where(condition: str) -> Column:
-    """Number of distinct accounts among the rows that meet ``condition``.
+def accounts_where(rows: DataFrame, condition: str) -> Column:
+    """Number of distinct accounts among the rows of a month (and maybe more keys) that meet ``condition``.
 
-    With a filter of its own the count is planned apart from the sums beside
-    it: these are added up per group before the shuffle, instead of moving
-    once per account.
+    An account that is alone in its month is counted by its first copy; only
+    accounts with several rows in a month are compared.  With a filter of its
+    own that count is planned apart from the sums beside it: these are added up
+    per group before the shuffle, instead of moving once per account.
     """
-    return F.expr(f"count(distinct account_id) filter (where {condition})")
+    if not {ALONE, ORDINAL} <= set(rows.columns):
+        return F.expr(f"count(distinct account_id) filter (where {condition})")
+    several = f"({condition}) and not coalesce({ALONE}, false)"
+    compared = F.expr(f"count(distinct case when {several} then account_id end) filter (where {several})")
+    return compared + F.expr(f"count_if(({condition}) and {ALONE} and {ORDINAL} = 0)")
+
+
+def _alone(rows: DataFrame) -> list[str]:
+    """What a projection has to keep for ``accounts_where``, beside the columns for copies."""
+    return [ALONE] if ALONE in rows.columns else []
 
 
 # ---------------------------------------------------------------- cohorts
@@ -48,11 +58,11 @@ def cohort_retention(health: DataFrame) -> DataFrame:
     does not grow with the number of accounts, so they are broadcast.
     """
     base = health.filter(F.col("signup_date").isNotNull()).select(
-        month_of("signup_date").alias("cohort_month"), "metric_month", "account_id", "active_flag"
+        month_of("signup_date").alias("cohort_month"), "metric_month", "account_id", "active_flag", *count_columns(health), *_alone(health)
     )
     sizes = base.groupBy("cohort_month").agg(F.countDistinct("account_id").alias("cohort_size"))
     retained = base.groupBy("cohort_month", "metric_month").agg(
-        F.countDistinct(F.when(F.col("active_flag") == 1, F.col("account_id"))).alias("retained_accounts")
+        accounts_where(base, "active_flag = 1").alias("retained_accounts")
     )
     return (
         retained.join(F.broadcast(sizes), "cohort_month", "inner")
@@ -179,7 +189,7 @@ def scorecard(health: DataFrame, dim: str, ratio_name: str, cfg: Thresholds = DE
     rows), never over account rows.
     """
     agg = health.groupBy("metric_month", dim).agg(
-        accounts_where("active_flag = 1").alias("active_accounts"),
+        accounts_where(health, "active_flag = 1").alias("active_accounts"),
         F.round(total(health, "arr_usd"), 2).alias("_arr"),
         *_engagement_sums(health),
         F.round(
@@ -366,6 +376,7 @@ def renewal_signals_exact(health: DataFrame, cfg: Thresholds = DEFAULT) -> DataF
         renewal_window(F.col("renewal_due_in_days"), cfg).alias("renewal_window"),
         intervention_flag(cfg).alias("intervention_flag"),
         *count_columns(health),
+        *_alone(health),
     )
 
 
@@ -397,7 +408,7 @@ def renewal_buckets(health: DataFrame, cfg: Thresholds = DEFAULT) -> DataFrame:
     signals = renewal_signals_exact(health, cfg)
     return _present_buckets(
         signals.groupBy(*BUCKET_KEYS).agg(
-            accounts_where("account_id is not null").alias("accounts_due"),
+            accounts_where(signals, "account_id is not null").alias("accounts_due"),
             F.round(total(signals, "arr_usd"), 2).alias("_arr"),
             *_engagement_sums(signals),
             total(signals, "intervention_flag").alias("intervention_accounts"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recurwise.config import DEFAULT, Thresholds
-from recurwise.functions.copies import expand
+from recurwise.functions.copies import ALONE, ORDINAL, expand, may_hold_large_groups
 from recurwise.functions.ordering import spread_sort
 from recurwise.operators import facts, marts, reports
 from recurwise.plans.warehouse import MART_EXPORTS, STORED_TABLES, Warehouse
@@ -109,9 +109,9 @@ def _fact_schema() -> T.StructType:
         avg_days_to_pay=T.DoubleType(),
         prior_arr_usd=T.DecimalType(18, 2),
         prior_active_seats=T.LongType(),
-        _copy_no=T.LongType(),
     )
-    return T.StructType([T.StructField(c, f[c]) for c in [c for c, _ in facts.HEALTH_COLUMNS] + ["_copy_no"]])
+    f |= {ORDINAL: T.LongType(), ALONE: T.BooleanType()}
+    return T.StructType([T.StructField(c, f[c]) for c in [c for c, _ in facts.HEALTH_COLUMNS] + [ORDINAL, ALONE]])
 
 
 FACT_SCHEMA = _fact_schema()
@@ -124,6 +124,15 @@ def stored_fact(store: TableStore, version: str | None = None) -> DataFrame:
     )
 
 
+def store_fact(store: TableStore, version: str, counted: DataFrame, large_groups: bool) -> None:
+    """Store the fact with a row per panel row, each account's rows together as they were derived.
+
+    Its wide rows are only moved to spread large groups of copies over tasks.
+    """
+    rows = expand(counted, gather=["account_id"]) if large_groups else expand(counted, in_place=True)
+    store.write(FACT_TABLE, version, rows.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]))
+
+
 def store_once(store: TableStore, table: str, version: str, make: Callable[[], None], progress: Progress | None) -> None:
     if store.lookup(table, version) is None:
         make()
@@ -161,11 +170,9 @@ def build_from_sources(
     )
 
     def write_fact() -> None:
-        # Copies are written out by the shuffle that gathers each month's rows, so the wide rows move once.
-        sums = store.read(INVOICE_SUMS, version)
         panel = facts.panel_by_account(sources.metrics)
-        h = expand(facts.counted_health(sources.accounts, panel, None, invoice_sums=sums), gather=["metric_month"])
-        store.write(FACT_TABLE, version, h, partition_by=["metric_month"], gathered=True)
+        counted = facts.counted_health(sources.accounts, panel, None, invoice_sums=store.read(INVOICE_SUMS, version))
+        store_fact(store, version, counted, may_hold_large_groups(sources.metrics, "account_id", "metric_month"))
 
     for name, sums in [(INVOICE_SUMS, facts.invoice_monthly_exact(sources.invoices)), (SPEND_SUMS, marts.marketing_rollup_exact(sources.spend))]:
         store_once(store, name, version, lambda name=name, sums=sums: store.write(name, version, sums), progress)

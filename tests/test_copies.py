@@ -20,6 +20,13 @@ def test_expand_writes_every_copy_in_chunks(spark, monkeypatch):
     assert got == [("a", "2024-01", n) for n in range(8)] + [("b", "2024-02", n) for n in range(3)]
 
 
+def test_large_groups_of_copies_are_noticed(spark, monkeypatch):
+    monkeypatch.setattr(copies, "CHUNK", 30)
+    assert not copies.may_hold_large_groups(spark.range(0), "id")
+    assert not copies.may_hold_large_groups(spark.range(300), "id")
+    assert copies.may_hold_large_groups(spark.range(300).selectExpr("id div 100 as id"), "id")
+
+
 def test_larger_tables_are_gathered_in_more_tasks(spark, monkeypatch):
     for name, value in [("TASK_ROWS", 5), ("MOST_TASK_ROWS", 20), ("MANY_TASKS", 30)]:
         monkeypatch.setattr(copies, name, value)

@@ -62,6 +62,16 @@ def test_copies_are_written_out_by_the_shuffle_that_gathers_months(spark):
     assert plan.count("RebalancePartitions") == 1 and "RepartitionByExpression" not in plan
 
 
+def test_accounts_alone_in_their_month_are_counted_without_moving_them(spark):
+    src = fixture.sources(spark)
+    other = src.metrics.limit(2).withColumn("arr_usd", F.col("arr_usd") + 1)  # made up: a second, different row of a month
+    panel = src.metrics.unionByName(src.metrics.limit(3)).unionByName(other)
+    fact = expand(facts.counted_health(src.accounts, panel, src.invoices), in_place=True)
+    assert {r[0] for r in fact.select("_alone").distinct().collect()} == {True, False}
+    for mart in (marts.region_scorecard, marts.segment_performance, marts.renewal_buckets, marts.cohort_retention):
+        assert not diff_rows(rows_of_spark(mart(fact)), rows_of_spark(mart(fact.drop("_alone")))), mart
+
+
 def exchanges(df, *keys):
     """How often the physical plan shuffles by exactly these columns, and how often in all."""
     plan = df._jdf.queryExecution().executedPlan().toString()

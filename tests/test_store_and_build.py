@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from recurwise.functions import copies
 from recurwise.plans import pipeline
 from recurwise.plans.warehouse import STORED_TABLES, Warehouse
 from recurwise.sources import exports
@@ -57,6 +58,21 @@ def test_stopped_build_restarts_to_same_outputs(spark, scratch):
     assert spark.table("mart_revenue_bridge").count() == 3
 
 
+def test_build_is_the_same_with_large_groups_of_copies(spark, scratch, monkeypatch):
+    src = fixture.sources(spark)
+    raw = {"raw_accounts": src.accounts, "raw_monthly_lifecycle_metrics": src.metrics.unionByName(src.metrics.limit(3)),
+           "raw_invoices": src.invoices, "raw_marketing_spend": src.spend}
+    store, moved = TableStore(spark, scratch), []
+    expand = pipeline.expand
+    monkeypatch.setattr(pipeline, "expand", lambda rows, **how: moved.append("in_place" not in how) or expand(rows, **how))
+    pipeline.build_from_sources(spark, raw, store, "small")
+    monkeypatch.setattr(copies, "CHUNK", 1)
+    pipeline.build_from_sources(spark, raw, store, "large")
+    assert moved == [False, True]  # wide rows of the fact are only moved to spread large groups
+    small, large = (rows_of_spark(pipeline.stored_fact(store, v)) for v in ("small", "large"))
+    assert small and not diff_rows(small, large)
+
+
 def test_finished_versions_are_built_anew(spark, scratch):
     store = TableStore(spark, scratch)
     done = spark.createDataFrame([("a",)], "version string")
