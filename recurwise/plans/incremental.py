@@ -6,11 +6,11 @@ invoice id).  ``refresh_with_late_rows`` adds late panel, invoice and spend
 rows to a full build in the warehouse store, as a new version whose fact,
 marts and exports are what a full rebuild would give.
 
-Both recompute only the accounts a batch touches: an account's previous-row
-values depend on its own rows alone, so its fact rows are rebuilt from its
-full history while every other account's rows are carried over unchanged.
-Month-keyed marts are recomputed only for the months whose fact rows
-changed; the fact is partitioned by month, so those reads prune partitions.
+An upsert recomputes only the accounts a batch touches: an account's
+previous-row values depend on its own rows alone.  A refresh writes a whole new
+fact anyway, so it derives all of it from the panel columns of the old one,
+which moves far less than joining and copying its wide rows.  Month-keyed marts
+are recomputed only for the months whose fact rows changed.
 Every step writes a new ``TableStore`` version; a stopped run restarts from
 the last committed batch without losing or repeating one.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recurwise.config import DEFAULT, Thresholds
+from recurwise.functions.copies import ORDINAL, by_key, may_hold_large_groups
 from recurwise.functions.months import is_valid_month
 from recurwise.functions.rounding import round_ratio
 from recurwise.operators import facts, marts
@@ -36,6 +37,7 @@ from recurwise.plans.pipeline import (
     SPEND_SUMS,
     Progress,
     publish,
+    store_fact,
     store_once,
     stored_counts,
     stored_fact,
@@ -59,40 +61,6 @@ def _last_done(store: TableStore, table: str) -> int:
     return max(done) if done else -1
 
 
-def _touched_rebuild(
-    accounts: DataFrame, fact_old: DataFrame | None, panel_touched: DataFrame, invoice_months: DataFrame, touched: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """(new fact, rebuilt rows of touched accounts)."""
-    rebuilt = facts.build_health(accounts.join(touched, "account_id", "left_semi"), panel_touched, None, with_invoices=False)
-    inv = invoice_months.withColumnRenamed("invoice_month", "metric_month")
-    rebuilt = _with_invoice_measures(rebuilt, inv.join(touched, "account_id", "left_semi"))
-    if fact_old is None:
-        return rebuilt, rebuilt
-    kept = fact_old.join(touched, "account_id", "left_anti")
-    return kept.unionByName(rebuilt), rebuilt
-
-
-def _with_invoice_measures(fact: DataFrame, inv: DataFrame) -> DataFrame:
-    out = fact.join(inv, ["account_id", "metric_month"], "left")
-
-    def mean(s: str, n: str):
-        return F.when(F.col(n) > 0, F.col(s).cast("double") / F.col(n))
-
-    cols = [f.name for f in FACT_SCHEMA.fields]
-    return out.select(
-        *[
-            F.coalesce(F.col("invoiced_amount_usd"), F.lit(0).cast("decimal(28,2)")).alias(c)
-            if c == "invoiced_amount_usd"
-            else F.coalesce(mean("discount_sum", "discount_n"), F.lit(0.0)).alias(c)
-            if c == "avg_discount_pct"
-            else F.coalesce(mean("days_sum", "days_n"), F.lit(0.0)).alias(c)
-            if c == "avg_days_to_pay"
-            else F.col(c)
-            for c in cols
-        ]
-    ).select([F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields])
-
-
 # ---------------------------------------------------------------- keyed upsert
 
 
@@ -178,6 +146,26 @@ def _rescore(scorecard: DataFrame, dim: str, ratio: str) -> DataFrame:
     return scorecard.withColumn(ratio, round_ratio(arr, prev, 4, num_scale=2, den_scale=2))
 
 
+def _panel_with_late_rows(fact: DataFrame, late: DataFrame) -> DataFrame:
+    """Panel rows behind ``fact``, with their copy ordinal, and late ones, which have none yet."""
+    late = late.select(*facts.PANEL_COLUMNS, F.lit(None).cast("bigint").alias(ORDINAL))
+    return fact.select(*facts.PANEL_COLUMNS, ORDINAL).unionByName(late)
+
+
+def _changed_months(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Months whose fact rows differ.
+
+    Compared by number of rows and two sums of 64-bit row hashes, so that no row is moved.  A hash passes
+    nulls over, so each value comes with its place.
+    """
+    rows = before.withColumn("_sign", F.lit(-1)).unionByName(now.withColumn("_sign", F.lit(1)))
+    values = [x for i, c in enumerate(now.columns) for x in (F.lit(i), F.col(c))]
+    hashes = [F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)") for seed in (1, 2)]
+    differences = [F.sum(F.col("_sign")), *[F.sum(F.when(F.col("_sign") > 0, h).otherwise(-h)) for h in hashes]]
+    sums = rows.groupBy("metric_month").agg(*[d.alias(f"_d{i}") for i, d in enumerate(differences)])
+    return sums.filter("_d0 != 0 or _d1 != 0 or _d2 != 0").select("metric_month")
+
+
 def refresh_with_late_rows(
     store: TableStore,
     version: str,
@@ -204,8 +192,8 @@ def refresh_with_late_rows(
             raise LookupError("late rows need a finished build to be added to")
         previous = latest.version
 
-    def write(table: str, rows: DataFrame, partition_by: list[str] | None = None) -> None:
-        store_once(store, table, version, lambda: store.write(table, version, rows, partition_by=partition_by), progress)
+    def write(table: str, rows: DataFrame) -> None:
+        store_once(store, table, version, lambda: store.write(table, version, rows), progress)
 
     known = load_accounts(accounts)
     panel, invoices, spend = load_monthly_metrics(panel_rows), load_invoices(invoice_rows), load_marketing_spend(spend_rows)
@@ -221,18 +209,20 @@ def refresh_with_late_rows(
     ]:
         write(table, _sum_partials(store.read(table, previous).unionByName(late), keys))
 
-    touched = panel.accepted.select("account_id").unionByName(invoice_sums.select("account_id")).distinct()
     before = stored_fact(store, previous)
-    before_touched = before.join(touched, "account_id", "left_semi")
-    panel_touched = before_touched.select(*PANEL_COLS).unionByName(panel.accepted.select(*PANEL_COLS))
-    fact, _ = _touched_rebuild(known.accepted, before, panel_touched, store.read(INVOICE_SUMS, version), touched)
-    write(FACT_TABLE, fact, ["metric_month"])
 
+    def write_fact() -> None:
+        rows = _panel_with_late_rows(before, panel.accepted)
+        # The last ordinal tells how many copies there were, also where an account listed twice doubled the fact's rows.
+        copies = F.coalesce(F.max(ORDINAL) + 1, F.lit(0)) + F.count_if(F.col(ORDINAL).isNull())
+        counted = by_key(rows, "account_id").groupBy(*facts.PANEL_COLUMNS).agg(copies.alias("_n"))
+        fact = facts.health_of_counted(known.accepted, counted, None, invoice_sums=store.read(INVOICE_SUMS, version))
+        store_fact(store, version, fact, may_hold_large_groups(rows, "account_id", "metric_month"))
+
+    store_once(store, FACT_TABLE, version, write_fact, progress)
     fact = stored_fact(store, version)
-    now_touched = fact.join(touched, "account_id", "left_semi")
-    diff = now_touched.exceptAll(before_touched).unionByName(before_touched.exceptAll(now_touched))
-    # One value per calendar month: a bounded list, used as a partition filter.
-    changed_months = [r[0] for r in diff.select("metric_month").distinct().collect()]
+    # One value per calendar month: a bounded list, used as a filter.
+    changed_months = [r[0] for r in _changed_months(before, fact).collect()]
     spend_sums = store.read(SPEND_SUMS, version)
     for table, attr in STORED_TABLES.items():
         if table in MONTH_MARTS:

@@ -91,6 +91,28 @@ def test_late_rows_refresh_equals_full_build(spark, scratch):
     assert store.read("export_mart_revenue_bridge_csv", "v2").count() == counts["mart_revenue_bridge"]
 
 
+def test_changed_months_are_found_without_moving_rows(spark):
+    old = spark.createDataFrame([("2024-01", 1, None), ("2024-02", 1, 2), ("2024-03", 5, 5), ("2024-04", 1, 1)], "metric_month string, a int, b int")
+    new = spark.createDataFrame([("2024-01", None, 1), ("2024-02", 1, 2), ("2024-03", 5, 5), ("2024-03", 5, 5)], old.schema)
+    changed = incremental._changed_months(old, new)
+    assert {r[0] for r in changed.collect()} == {"2024-01", "2024-03", "2024-04"}
+    plan = changed._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Aggregate") == 1
+
+
+def test_late_rows_leave_copies_and_accounts_listed_twice_right(spark, scratch):
+    src = fixture.sources(spark)
+    accounts = src.accounts.unionByName(src.accounts.limit(1))
+    early = {"raw_accounts": accounts, "raw_monthly_lifecycle_metrics": src.metrics.unionByName(src.metrics.limit(3)),
+             "raw_invoices": src.invoices, "raw_marketing_spend": src.spend}
+    late = src.metrics.limit(2)
+    store = TableStore(spark, scratch)
+    pipeline.build_from_sources(spark, early, store, "v1")
+    incremental.refresh_with_late_rows(store, "v2", accounts, late, src.invoices.limit(0), src.spend.limit(0))
+    expected = facts.build_health(accounts, early["raw_monthly_lifecycle_metrics"].unionByName(late), src.invoices)
+    assert not diff_rows(rows_of_spark(facts.present_health(pipeline.stored_fact(store))), rows_of_spark(facts.present_health(expected)))
+
+
 def test_approximate_counts_within_five_percent(spark, data_root):
     wh = Warehouse(read_sources(spark, f"{data_root}/sf0.01"))
     est = approx.approx_region_active_accounts(wh.health).alias("e")
